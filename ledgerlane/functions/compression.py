@@ -8,9 +8,6 @@ in one batch.
 
 from __future__ import annotations
 
-import gzip
-import zlib
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,19 +17,28 @@ from pyspark.sql.types import BinaryType
 GZIP_MAGIC = bytes([0x1F, 0x8B])
 
 
-def _gunzip_one(data):
-    if data is None:
-        return None
-    try:
-        return gzip.decompress(bytes(data))
-    except (OSError, EOFError, zlib.error):
-        return None
+def _build_gunzip():
+    # Built inside a function so the UDF ships by value: executors need no
+    # copy of this package to run it.
+    def gunzip_series(content: pd.Series) -> pd.Series:
+        import gzip
+        import zlib
+
+        def one(data):
+            if data is None:
+                return None
+            try:
+                return gzip.decompress(bytes(data))
+            except (OSError, EOFError, zlib.error):
+                return None
+
+        return content.map(one)
+
+    return pandas_udf(gunzip_series, BinaryType())
 
 
-@pandas_udf(BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
-    """Decompressed bytes of gzip data; null when the bytes are not valid gzip."""
-    return content.map(_gunzip_one)
+gunzip = _build_gunzip()
+gunzip.__doc__ = "Decompressed bytes of gzip data; null when the bytes are not valid gzip."
 
 
 def starts_with_bytes(content: Column, prefix: bytes) -> Column:
