@@ -125,13 +125,14 @@ def record_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(files: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -> DataFrame:
     """Typed records of CSV files, with malformed-row diagnostics.
 
     ``files`` needs content, file_name, schema_names and schema_types.
-    Output: the kept columns, record_no, the OUTPUT_SCHEMA columns (fileName
-    is the URI-encoded stem of file_name), plus ``n_fields``, ``n_schema``
-    and ``bad_value`` for the malformed-row judgement.
+    Output: the kept columns, record_no, the ``output_schema`` columns
+    (fileName is the URI-encoded stem of file_name; columns the file's schema
+    lacks are null), plus ``n_fields``, ``n_schema`` and ``bad_value`` for the
+    malformed-row judgement.
     """
     lines = record_lines(files)
     keep = [c for c in lines.columns if c not in ("line", "schema_names", "schema_types")]
@@ -148,8 +149,9 @@ def parse_records(files: DataFrame) -> DataFrame:
         & (F.element_at(fields, i) != F.lit(""))
         & ~value_ok(F.element_at(fields, i), F.element_at(types, i)),
     )
+    record_fields = [f for f in output_schema.fields if f.name != "fileName"]
     raw_cols = []
-    for name in RECORD_COLUMNS:
+    for name in [f.name for f in record_fields]:
         pos = F.array_position(names, F.lit(name)).cast("int")
         raw_cols.append(F.when(pos > 0, F.nullif(F.try_element_at(fields, pos), F.lit(""))).alias(f"_r_{name}"))
         raw_cols.append(F.when(pos > 0, F.try_element_at(types, pos)).alias(f"_t_{name}"))
@@ -162,8 +164,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     )
     typed = [
         typed_value(F.col(f"_r_{f.name}"), F.col(f"_t_{f.name}"), f.dataType.simpleString()).alias(f.name)
-        for f in OUTPUT_SCHEMA.fields
-        if f.name != "fileName"
+        for f in record_fields
     ]
     return raw.select(
         *keep,
