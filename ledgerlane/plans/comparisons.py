@@ -47,7 +47,7 @@ def landing_line_sets(t: Tables) -> DataFrame:
     drops = top_level_file_drops(t.landing_drops).where(~is_hidden_name(F.col("rel_path")))
     files = landing_files(drops, t.ingest_runs, keep_content=True).where(F.col("size") > 0)
     lines = split_lines(decoded_text(F.col("content"), F.col("file_name")))
-    body = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda l: l != F.lit(""))
+    body = F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), F.lit(""))
     tails = F.array_distinct(F.transform(body, lambda l: F.regexp_extract(l, r"^[^,]*,(.*)$", 1)))
     return files.select("config_id", "drop_id", "checksum", tails.alias("lines"))
 

@@ -71,13 +71,46 @@ def split_lines(text: Column) -> Column:
     return F.split(text, _LINE_BREAK, -1)
 
 
+_MARK = "\uffff"
+
+
 def split_fields(line: Column) -> Column:
-    """Fields of one line: commas outside double quotes separate, quotes are removed."""
+    """Fields of one line: commas outside double quotes separate, quotes are removed.
+
+    Separator commas are first replaced by a marker (on the reversed line,
+    so that an unbalanced quote opens a field running to the end of the
+    line), quotes are dropped, and the line is split at the markers: plain
+    string functions, no per-element lambdas.  Lines without quotes split
+    directly; the rare line that already holds the marker character takes
+    the element-wise path.
+    """
     plain = F.split(line, ",", -1)
+    marked = F.reverse(F.regexp_replace(F.reverse(line), _COMMA_OUTSIDE_QUOTES_REVERSED, _MARK))
+    quoted = F.split(F.replace(marked, F.lit('"'), F.lit("")), _MARK, -1)
     reversed_parts = F.split(F.reverse(line), _COMMA_OUTSIDE_QUOTES_REVERSED, -1)
-    quoted = F.transform(F.reverse(reversed_parts), lambda p: F.reverse(p))
-    fields = F.when(F.instr(line, '"') > 0, quoted).otherwise(plain)
-    return F.transform(fields, lambda f: F.replace(f, F.lit('"'), F.lit("")))
+    careful = F.transform(
+        F.transform(F.reverse(reversed_parts), lambda p: F.reverse(p)),
+        lambda f: F.replace(f, F.lit('"'), F.lit("")),
+    )
+    return (
+        F.when(F.instr(line, '"') == 0, plain)
+        .when(F.instr(line, _MARK) == 0, quoted)
+        .otherwise(careful)
+    )
+
+
+def spread_files(files: DataFrame, key: str = "drop_id") -> DataFrame:
+    """Spread files over at least the cluster's parallelism before per-file work.
+
+    A scan of a few large row groups yields fewer tasks than cores; large
+    inputs already arrive in many partitions and are left as they are.
+    """
+    if files.isStreaming:
+        return files
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target, key)
+    return files
 
 
 def value_ok(field: Column, type_name: Column) -> Column:
@@ -116,9 +149,7 @@ def record_lines(files: DataFrame) -> DataFrame:
     """
     keep = [c for c in files.columns if c != "content"]
     lines = split_lines(decoded_text(F.col("content"), F.col("file_name")))
-    body = F.filter(
-        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda l: l != F.lit("")
-    )
+    body = F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), F.lit(""))
     with_body = files.select(*keep, body.alias("_body"))
     return with_body.select(*keep, F.posexplode("_body").alias("_pos", "line")).select(
         *keep, (F.col("_pos") + 1).cast("int").alias("record_no"), "line"
@@ -134,7 +165,7 @@ def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -
     lacks are null), plus ``n_fields``, ``n_schema`` and ``bad_value`` for the
     malformed-row judgement.
     """
-    lines = record_lines(files)
+    lines = record_lines(spread_files(files) if "drop_id" in files.columns else files)
     keep = [c for c in lines.columns if c not in ("line", "schema_names", "schema_types")]
     names, types = F.col("schema_names"), F.col("schema_types")
     # Stage 1: fields of the line.  Stage 2: each output column's raw text and
@@ -143,7 +174,7 @@ def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -
     staged = lines.select(*keep, "schema_names", "schema_types", split_fields(F.col("line")).alias("_f"))
     fields = F.col("_f")
     n_check = F.least(F.size(fields), F.size(names))
-    bad_value = F.exists(
+    generic_bad = F.exists(
         F.sequence(F.lit(1), F.greatest(n_check, F.lit(1))),
         lambda i: (i <= n_check)
         & (F.element_at(fields, i) != F.lit(""))
@@ -155,13 +186,22 @@ def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -
         pos = F.array_position(names, F.lit(name)).cast("int")
         raw_cols.append(F.when(pos > 0, F.nullif(F.try_element_at(fields, pos), F.lit(""))).alias(f"_r_{name}"))
         raw_cols.append(F.when(pos > 0, F.try_element_at(types, pos)).alias(f"_t_{name}"))
+    covered = F.size(F.array_except(names, F.array(*[F.lit(f.name) for f in record_fields]))) == 0
     raw = staged.select(
         *keep,
         *raw_cols,
         F.size(fields).alias("n_fields"),
         F.size(names).alias("n_schema"),
-        bad_value.alias("bad_value"),
+        covered.alias("_covered"),
+        F.when(~covered, generic_bad).alias("_generic_bad"),
     )
+    # When every schema column is an output column, each field is checked in
+    # its own column expression (generated code); otherwise element-wise.
+    per_column_bad = F.lit(False)
+    for f in record_fields:
+        r, t = F.col(f"_r_{f.name}"), F.col(f"_t_{f.name}")
+        per_column_bad = per_column_bad | (r.isNotNull() & ~F.coalesce(value_ok(r, t), F.lit(True)))
+    bad_value = F.when(F.col("_covered"), per_column_bad).otherwise(F.col("_generic_bad"))
     typed = [
         typed_value(F.col(f"_r_{f.name}"), F.col(f"_t_{f.name}"), f.dataType.simpleString()).alias(f.name)
         for f in record_fields
@@ -172,7 +212,7 @@ def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -
         encoded_stem(F.col("file_name")).alias("fileName"),
         "n_fields",
         "n_schema",
-        "bad_value",
+        bad_value.alias("bad_value"),
     )
 
 
