@@ -71,3 +71,116 @@ def sequential_replay(data_dir: str, streaming: bool = False) -> list[tuple]:
             if streaming:
                 waiting.clear()
     return out
+
+
+# --- CSV records, the slow and obvious way ------------------------------------
+
+import gzip
+import json
+import math
+import re
+import zlib
+
+TYPE_NAMES = ("Integer", "String", "Double", "Boolean")
+_INT = re.compile(r"[+-]?[0-9]+")
+_NUM = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+_INF = re.compile(r"[+-]?(Inf|Infinity)")
+
+
+def schema_of(body: str):
+    try:
+        pairs = json.loads(body, object_pairs_hook=lambda p: ("obj", p))
+    except ValueError:
+        return None
+    if not (isinstance(pairs, tuple) and pairs[0] == "obj"):
+        return None
+    items = pairs[1]
+    names = [n for n, _ in items]
+    if not items or len(set(names)) != len(names):
+        return None
+    if any(not isinstance(t, str) or t not in TYPE_NAMES for _, t in items):
+        return None
+    return items
+
+
+def split_fields(line: str) -> list[str]:
+    fields, cur, inside = [], [], False
+    for ch in line:
+        if ch == '"':
+            inside = not inside
+        elif ch == "," and not inside:
+            fields.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    fields.append("".join(cur))
+    return fields
+
+
+def typed(field, type_name):
+    if field is None or field == "":
+        return None
+    if type_name == "Integer":
+        if _INT.fullmatch(field):
+            v = int(field)
+            return v if -(2**31) <= v < 2**31 else None
+        return None
+    if type_name == "Double":
+        if _NUM.fullmatch(field):
+            return float(field)
+        if field == "NaN":
+            return math.nan
+        if _INF.fullmatch(field):
+            return -math.inf if field.startswith("-") else math.inf
+        return None
+    if type_name == "Boolean":
+        return {"true": True, "false": False}.get(field.lower())
+    return field
+
+
+def ok(field, type_name):
+    return field == "" or typed(field, type_name) is not None
+
+
+def file_text(name: str, data: bytes) -> str:
+    if name.endswith(".gz"):
+        try:
+            data = gzip.decompress(data)
+        except (OSError, EOFError, zlib.error):
+            pass
+    return data.decode("utf-8", "replace")
+
+
+def records_of(name: str, data: bytes, schema):
+    """(record_no, values by column name, n_fields, malformed) for each record of a file."""
+    lines = re.split(r"\r\n|\r|\n", file_text(name, data))
+    body = [l for l in lines[1:] if l != ""]
+    out = []
+    for no, line in enumerate(body, start=1):
+        fields = split_fields(line)
+        values = {}
+        bad = False
+        for i, (col, t) in enumerate(schema):
+            f = fields[i] if i < len(fields) else None
+            values[col] = typed(f, t)
+            if f is not None and not ok(f, t):
+                bad = True
+        out.append((no, values, len(fields), bad or len(fields) != len(schema)))
+    return out
+
+
+def parseable_files(data_dir: str):
+    """(drop_id, config_id, rel_path, bytes, schema) of landing files the record jobs read."""
+    feeds = load(data_dir, "feed_configs")
+    schemas = load(data_dir, "schema_files").sort_values("schema_id").drop_duplicates("file_path")
+    by_path = {r.file_path: schema_of(r.body) for r in schemas.itertuples()}
+    files = landing(data_dir)
+    out = []
+    for f in files.itertuples():
+        if f.rel_path.startswith(("_", ".")):
+            continue
+        feed = feeds[feeds.config_id == f.config_id].iloc[0]
+        schema = by_path.get(feed.schema_file)
+        if schema:
+            out.append((f.drop_id, f.config_id, f.rel_path, bytes(f.content or b""), schema))
+    return out
