@@ -50,15 +50,27 @@ class LandingStreamIngest:
             return None
         return spark.read.parquet(path).where(F.col("batch_id") < batch_id).select(*cols)
 
+    def _base(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Distinct stored checksums and names, written once under the state folder.
+
+        Later micro-batches read these small distinct tables instead of
+        de-duplicating the whole stored ledger again.
+        """
+        seen_dir, names_dir = f"{self.state_dir}/base_seen", f"{self.state_dir}/base_names"
+        if not fsutil.exists(f"{seen_dir}/_SUCCESS"):
+            self.stored_ledger.distinct().write.mode("overwrite").parquet(seen_dir)
+        if not fsutil.exists(f"{names_dir}/_SUCCESS"):
+            self.stored_destination.distinct().write.mode("overwrite").parquet(names_dir)
+        return spark.read.parquet(seen_dir), spark.read.parquet(names_dir)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger_part = f"{self.ledger_dir}/batch_id={batch_id}"
         if not fsutil.exists(f"{ledger_part}/_SUCCESS"):
-            ledger = self.stored_ledger
+            ledger, destination = self._base(spark)
             earlier = self._earlier(spark, self.ledger_dir, batch_id, ["config_id", "Cheksum"])
             if earlier is not None:
                 ledger = ledger.unionByName(earlier)
-            destination = self.stored_destination
             moved = self._earlier(spark, self.destination_dir, batch_id, ["config_id", "rel_path"])
             if moved is not None:
                 destination = destination.unionByName(moved)
@@ -71,7 +83,7 @@ class LandingStreamIngest:
                 F.col("file_name").alias("File"), F.col("checksum").alias("Cheksum"), "outcome",
                 state_text(F.col("outcome")).alias("State"), message_text(F.col("outcome")).alias("Message"),
                 "size",
-            )
+            ).persist()
             accepted = (
                 batch.join(audit.where(F.col("outcome") == ACCEPTED).select("drop_id"), "drop_id")
                 .select("config_id", F.col("file_name").alias("rel_path"), "drop_id", "run_id",
@@ -80,6 +92,7 @@ class LandingStreamIngest:
             # Destination first, ledger partition last: the ledger's commit marks the batch done.
             accepted.write.mode("overwrite").parquet(f"{self.destination_dir}/batch_id={batch_id}")
             audit.write.mode("overwrite").parquet(ledger_part)
+            audit.unpersist()
         if "source_path" in batch.columns:
             done = spark.read.parquet(f"{self.destination_dir}/batch_id={batch_id}")
             move_files(done.select("source_path", "target_path")).count()
