@@ -39,18 +39,42 @@ def _same_value(a: DataFrame, b: DataFrame):
 def shared_records(records: DataFrame) -> DataFrame:
     """Per pair of files of one feed: size of the multiset intersection of their records.
 
-    ``records`` needs config_id, drop_id and the record columns.
+    ``records`` needs config_id, drop_id, content_key (equal keys parse to
+    equal records) and the record columns.  Overlaps are computed once per
+    pair of distinct contents, so a file resent many times does not multiply
+    the work; identical contents share all their records.  The pairs are
+    then expanded to the files carrying each content.
     """
-    counts = record_value_counts(records, ["config_id", "drop_id"])
+    files = records.select("config_id", "content_key", "drop_id").distinct()
+    representative = files.groupBy("config_id", "content_key").agg(F.min("drop_id").alias("drop_id"))
+    one_each = records.join(representative, ["config_id", "content_key", "drop_id"], "left_semi")
+    counts = record_value_counts(one_each, ["config_id", "content_key"])
     a = counts.alias("a")
     b = counts.alias("b")
-    cond = (F.col("a.config_id") == F.col("b.config_id")) & (F.col("a.drop_id") < F.col("b.drop_id"))
-    pairs = a.join(b, cond & _same_value(a, b))
-    return pairs.groupBy(
+    cond = (F.col("a.config_id") == F.col("b.config_id")) & (F.col("a.content_key") < F.col("b.content_key"))
+    by_content = a.join(b, cond & _same_value(a, b)).groupBy(
         F.col("a.config_id").alias("config_id"),
-        F.col("a.drop_id").alias("drop_a"),
-        F.col("b.drop_id").alias("drop_b"),
+        F.col("a.content_key").alias("key_a"),
+        F.col("b.content_key").alias("key_b"),
     ).agg(F.sum(F.least(F.col("a.n"), F.col("b.n"))).cast("bigint").alias("n_shared"))
+    totals = counts.groupBy("config_id", "content_key").agg(F.sum("n").cast("bigint").alias("n_shared"))
+    fa = files.select("config_id", F.col("content_key").alias("key_a"), F.col("drop_id").alias("d1"))
+    fb = files.select("config_id", F.col("content_key").alias("key_b"), F.col("drop_id").alias("d2"))
+    across = by_content.join(fa, ["config_id", "key_a"]).join(fb, ["config_id", "key_b"])
+    same = (
+        fa.join(fb.withColumnRenamed("key_b", "key_a"), ["config_id", "key_a"])
+        .where(F.col("d1") < F.col("d2"))
+        .join(totals.withColumnRenamed("content_key", "key_a"), ["config_id", "key_a"])
+    )
+    pairs = across.select("config_id", "d1", "d2", "n_shared").unionByName(
+        same.select("config_id", "d1", "d2", "n_shared")
+    )
+    return pairs.select(
+        "config_id",
+        F.least("d1", "d2").alias("drop_a"),
+        F.greatest("d1", "d2").alias("drop_b"),
+        "n_shared",
+    )
 
 
 def version_diff(records: DataFrame, versions: DataFrame) -> DataFrame:

@@ -38,10 +38,12 @@ def feed_schemas(t: Tables) -> DataFrame:
 def parseable_landing_files(t: Tables) -> DataFrame:
     """Top-level, non-hidden landing files of feeds with a valid schema, with their bytes."""
     drops = top_level_file_drops(t.landing_drops).where(~is_hidden_name(F.col("rel_path")))
+    body = content_bytes(F.col("content"))
     files = drops_with_feed(
         drops.select(
-            "drop_id", "run_id", F.col("rel_path").alias("file_name"),
-            content_bytes(F.col("content")).alias("content"),
+            "drop_id", "run_id", F.col("rel_path").alias("file_name"), body.alias("content"),
+            # what the parse depends on: the bytes, and whether the name marks them as gzip
+            F.concat(F.md5(body), F.when(F.col("rel_path").endswith(".gz"), "z").otherwise("p")).alias("content_key"),
         ),
         t.ingest_runs,
     )
