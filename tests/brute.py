@@ -41,15 +41,25 @@ def landing(data_dir: str) -> pd.DataFrame:
 
 
 def sequential_replay(data_dir: str, streaming: bool = False) -> list[tuple]:
+    """Walk every feed's runs in order over the stored tables (see ``sequential_walk``)."""
+    files = landing(data_dir)
+    return sequential_walk(
+        load(data_dir, "ingest_runs"),
+        files[["drop_id", "run_id", "rel_path", "checksum", "size"]],
+        load(data_dir, "trace_log"),
+        load(data_dir, "destination_entries"),
+        streaming,
+    )
+
+
+def sequential_walk(runs, files, ledger, dest, streaming: bool = False) -> list[tuple]:
     """Walk every feed's runs in order, judging, moving and logging as the ingest does.
 
-    With ``streaming`` each drop is judged once, at its own run, and
-    rejected files do not stay for later runs.
+    ``files`` are the top-level landing files (drop_id, run_id, rel_path,
+    checksum, size).  With ``streaming`` each drop is judged once, at its own
+    run, and rejected files do not stay for later runs.
     """
-    runs = load(data_dir, "ingest_runs").sort_values(["config_id", "started_at", "run_id"])
-    files = landing(data_dir)
-    ledger = load(data_dir, "trace_log")
-    dest = load(data_dir, "destination_entries")
+    runs = runs.sort_values(["config_id", "started_at", "run_id"])
     out = []
     for config_id, feed_runs in runs.groupby("config_id", sort=False):
         seen = set(ledger[ledger.config_id == config_id].Cheksum)
@@ -60,8 +70,7 @@ def sequential_replay(data_dir: str, streaming: bool = False) -> list[tuple]:
                 waiting[f.rel_path] = {"drop_id": f.drop_id, "checksum": f.checksum, "size": f.size}
             judged = []
             for name, f in sorted(waiting.items()):
-                o = outcome(name in names, f["checksum"] in seen)
-                judged.append((name, f, o))
+                judged.append((name, f, outcome(name in names, f["checksum"] in seen)))
             for name, f, o in judged:
                 out.append((run.run_id, config_id, name, f["drop_id"], f["checksum"], f["size"], o))
                 if o == "ACCEPTED":
