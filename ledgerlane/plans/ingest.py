@@ -35,6 +35,7 @@ from ledgerlane.functions.times import format_ledger_time
 from ledgerlane.operators.classify import SEEN_ALL, classify
 from ledgerlane.operators.moves import move_files
 from ledgerlane.session import checkpoint_root
+from ledgerlane.sources.checksum_index import ChecksumIndex
 from ledgerlane.sources.files import list_directories, regular_files, with_checksum
 from ledgerlane.sources.ledger import LEDGER_COLUMNS, CsvLedger, TableLedger
 
@@ -67,6 +68,7 @@ class IngestRun:
     destination_label: str | None = None
     seen: str = SEEN_ALL
     dedupe_within_run: bool = False
+    index: ChecksumIndex | None = None
 
     @property
     def run_dir(self) -> str:
@@ -93,7 +95,12 @@ class IngestRun:
         destination = list_directories(spark, [self.destination_dir.rstrip("/")]).select(
             F.lit(0).alias("config_id"), F.col("file_name").alias("rel_path")
         )
-        ledger = self.ledger.read(spark).select(F.lit(0).alias("config_id"), "Cheksum", "State")
+        if self.index is not None:
+            self.index.build(self.ledger.read(spark))
+            known = self.index.as_ledger(spark)
+        else:
+            known = self.ledger.read(spark)
+        ledger = known.select(F.lit(0).alias("config_id"), "Cheksum", "State")
         if self.dedupe_within_run:
             files = files.withColumn("run_id", F.lit(0))
         judged = classify(files, ledger, destination, seen=self.seen,
@@ -133,19 +140,23 @@ class IngestRun:
         fsutil.touch(f"{self.run_dir}/_COMPLETE")
 
     def finish(self) -> DataFrame:
-        """Move, log and mark; the decisions must already be recorded."""
+        """Move, log, index and mark; the decisions must already be recorded."""
         self.move()
         self.log()
+        if self.index is not None:
+            self.index.merge(self.run_token, self.decisions())
         self.complete()
         return self.decisions()
 
 
 def recover(spark: SparkSession, ledger: CsvLedger | TableLedger, journal_dir: str,
-            source_dir: str, destination_dir: str) -> list[str]:
+            source_dir: str, destination_dir: str, index: ChecksumIndex | None = None) -> list[str]:
     """Finish every run the journal shows as decided but not complete; returns their tokens."""
     finished = []
     for token in fsutil.subdirectories(journal_dir):
-        run = IngestRun(spark, source_dir, destination_dir, ledger, journal_dir, token)
+        if not token.startswith("run-"):
+            continue
+        run = IngestRun(spark, source_dir, destination_dir, ledger, journal_dir, token, index=index)
         if run.decided() and not run.completed():
             run.finish()
             finished.append(token)
@@ -168,18 +179,23 @@ def ingest(
     destination_label: str | None = None,
     seen: str = SEEN_ALL,
     dedupe_within_run: bool = False,
+    use_index: bool = True,
 ) -> DataFrame:
     """Run one deduplicating ingest and return its audit rows with the outcome code.
 
     ``source_label``/``destination_label`` are the directory texts written
     into the ledger (default: the directories themselves), for feeds whose
     configured paths differ from the mount the cluster reads.  A missing or
-    empty landing directory gives no rows and no error.
+    empty landing directory gives no rows and no error.  With ``use_index``
+    (the default) seen checksums are looked up in the ledger's checksum
+    index (built from the ledger on first use, kept in the journal folder)
+    instead of the ledger rows.
     """
     journal = journal_dir or default_journal(spark, ledger)
-    recover(spark, ledger, journal, source_dir, destination_dir)
+    index = ChecksumIndex(f"{journal}/_checksum_index") if use_index else None
+    recover(spark, ledger, journal, source_dir, destination_dir, index)
     run = IngestRun(spark, source_dir, destination_dir, ledger, journal, run_token or new_run_token(),
-                    source_label, destination_label, seen, dedupe_within_run)
+                    source_label, destination_label, seen, dedupe_within_run, index)
     if not run.decided():
         run.decide()
     if not run.completed():

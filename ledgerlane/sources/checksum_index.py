@@ -1,0 +1,77 @@
+"""A keyed index of the checksums a ledger has seen, so decisions need not scan the ledger.
+
+The ledger repeats a rejected file's row on every run, so it grows much
+faster than its set of distinct checksums.  The index keeps one row per
+(checksum, accepted) per run that added it, in an append-only Parquet
+dataset with one partition per ingest run:
+
+    <index>/base/            built once from the ledger
+    <index>/run=<token>/     checksums logged by one run
+
+Merging a run writes (or rewrites) only that run's partition, so merging
+the same run twice changes nothing.  A lookup reads the index's distinct
+checksums, never the ledger rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+from ledgerlane import fsutil
+from ledgerlane.functions.outcomes import ACCEPTED_STATE
+
+INDEX_SCHEMA = StructType([StructField("checksum", StringType()), StructField("accepted", BooleanType())])
+
+
+def _entries(ledger_rows: DataFrame) -> DataFrame:
+    return (
+        ledger_rows.select(
+            F.col("Cheksum").alias("checksum"),
+            (F.col("State") == F.lit(ACCEPTED_STATE)).alias("accepted"),
+        )
+        .groupBy("checksum")
+        .agg(F.max(F.coalesce(F.col("accepted"), F.lit(False))).alias("accepted"))
+    )
+
+
+class ChecksumIndex:
+    """The checksum index of one ledger, stored under ``path``."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    @property
+    def base_dir(self) -> str:
+        return f"{self.path}/base"
+
+    def ready(self) -> bool:
+        return fsutil.exists(f"{self.base_dir}/_SUCCESS")
+
+    def build(self, ledger_rows: DataFrame) -> None:
+        """Build the base from the whole ledger, once."""
+        if not self.ready():
+            _entries(ledger_rows).write.mode("overwrite").parquet(self.base_dir)
+
+    def merge(self, token: str, run_rows: DataFrame) -> None:
+        """Add the checksums one run logged; repeating the merge of a run rewrites the same partition."""
+        _entries(run_rows).write.mode("overwrite").parquet(f"{self.path}/run={token}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Distinct (checksum, accepted) over the base and every merged run."""
+        parts = [spark.read.schema(INDEX_SCHEMA).parquet(self.base_dir)]
+        for name in fsutil.subdirectories(self.path):
+            if name.startswith("run=") and fsutil.exists(f"{self.path}/{name}/_SUCCESS"):
+                parts.append(spark.read.schema(INDEX_SCHEMA).parquet(f"{self.path}/{name}"))
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows.groupBy("checksum").agg(F.max("accepted").alias("accepted"))
+
+    def as_ledger(self, spark: SparkSession) -> DataFrame:
+        """The index shaped as the ledger columns a decision reads (Cheksum, State)."""
+        return self.read(spark).select(
+            F.col("checksum").alias("Cheksum"),
+            F.when(F.col("accepted"), F.lit(ACCEPTED_STATE)).otherwise(F.lit("")).alias("State"),
+        )

@@ -164,3 +164,29 @@ def test_move_never_overwrites(spark, area):
         move_files(pairs).collect()
     with open(f"{area}/dst/a", "rb") as f:
         assert f.read() == Y
+
+
+def test_checksum_index_gives_the_ledger_decisions(spark, area):
+    results = {}
+    for use_index in (True, False):
+        root = os.path.join(area, f"index-{use_index}")
+        src, dst, ledger = setup(spark, root, {}, {"keep.csv": X}, [md5(b"old"), md5(b"old")])
+        rows = []
+        for wave in ({"a": X, "b": b"old"}, {"c": X, "a": Y}, {"e": Y}):
+            make_tree(src, wave)
+            rows.append(outcomes(ingest(spark, src, dst, ledger, use_index=use_index)))
+        results[use_index] = rows
+    assert results[True] == results[False]
+
+
+def test_checksum_index_merge_is_repeatable(spark, area):
+    from ledgerlane.sources.checksum_index import ChecksumIndex
+
+    ledger = ledger_rows(spark, [md5(X)])
+    index = ChecksumIndex(os.path.join(area, "index"))
+    index.build(ledger)
+    run = ledger_rows(spark, [md5(Y), md5(X)])
+    index.merge("run-1", run)
+    once = sorted(tuple(r) for r in index.read(spark).collect())
+    index.merge("run-1", run)
+    assert sorted(tuple(r) for r in index.read(spark).collect()) == once == sorted([(md5(X), False), (md5(Y), False)])
