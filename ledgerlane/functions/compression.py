@@ -55,7 +55,7 @@ def is_gzip_data(content: Column) -> Column:
 def maybe_gunzip(content: Column, is_gz: Column) -> Column:
     """Decompress where ``is_gz`` holds (falling back to the stored bytes), else unchanged.
 
-    Only the rows that need it reach the Python worker's work; the rest pass
-    through as they are.
+    The UDF's input is null for every other row, so only gzip bytes cross
+    into the Python worker; the rest pass through in the JVM.
     """
-    return F.when(is_gz, F.coalesce(gunzip(content), content)).otherwise(content)
+    return F.coalesce(gunzip(F.when(is_gz, content)), content)

@@ -45,10 +45,10 @@ def shared_records(records: DataFrame) -> DataFrame:
     the work; identical contents share all their records.  The pairs are
     then expanded to the files carrying each content.
     """
-    files = records.select("config_id", "content_key", "drop_id").distinct()
+    per_file = materialize(record_value_counts(records, ["config_id", "content_key", "drop_id"]))
+    files = per_file.select("config_id", "content_key", "drop_id").distinct()
     representative = files.groupBy("config_id", "content_key").agg(F.min("drop_id").alias("drop_id"))
-    one_each = records.join(representative, ["config_id", "content_key", "drop_id"], "left_semi")
-    counts = record_value_counts(one_each, ["config_id", "content_key"])
+    counts = per_file.join(representative, ["config_id", "content_key", "drop_id"], "left_semi").drop("drop_id")
     a = counts.alias("a")
     b = counts.alias("b")
     cond = (F.col("a.config_id") == F.col("b.config_id")) & (F.col("a.content_key") < F.col("b.content_key"))
@@ -77,13 +77,12 @@ def shared_records(records: DataFrame) -> DataFrame:
     )
 
 
-def version_diff(records: DataFrame, versions: DataFrame) -> DataFrame:
+def version_diff(counts: DataFrame, versions: DataFrame) -> DataFrame:
     """Records added and removed by each new version of a file, as multisets.
 
-    ``versions``: drop_id, prev_drop_id (only pairs to compare).  ``records``:
-    drop_id and the record columns.
+    ``versions``: drop_id, prev_drop_id (only pairs to compare).  ``counts``:
+    ``record_value_counts(records, ["drop_id"])``.
     """
-    counts = record_value_counts(records, ["drop_id"])
     new = counts.join(versions.select("drop_id", "prev_drop_id"), "drop_id")
     old = counts.withColumnRenamed("drop_id", "prev_drop_id").withColumnRenamed("n", "n_old")
     old = old.join(versions.select("drop_id", "prev_drop_id"), "prev_drop_id")
@@ -118,14 +117,20 @@ def near_duplicates(line_sets: DataFrame, min_similarity: float = 0.75, slack: f
     """Pairs of files of one feed whose line sets have Jaccard similarity >= ``min_similarity``.
 
     ``line_sets``: config_id, drop_id, checksum, lines (array of distinct
-    strings, non-empty).  Candidates come from MinHash LSH with a distance
+    strings).  Candidates come from MinHash LSH with a distance
     threshold widened by ``slack``; the reported similarity is exact on the
     hashed line sets, then filtered at ``min_similarity``.
     """
     from pyspark.ml.feature import HashingTF, MinHashLSH
 
     tf = HashingTF(inputCol="lines", outputCol="features", numFeatures=num_features, binary=True)
-    vec = tf.transform(line_sets.where(F.size("lines") > 0))
+    # An empty set gets one marker line of its own, so it can be hashed yet
+    # matches nothing (a filter on the set would be pushed down and make the
+    # optimizer build every set twice).
+    marker = F.array(F.concat(F.lit("\u0000empty:"), F.col("drop_id").cast("string")))
+    vec = tf.transform(
+        line_sets.withColumn("lines", F.when(F.size("lines") > 0, F.col("lines")).otherwise(marker))
+    )
     lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_hash_tables, seed=seed)
     model = lsh.fit(vec)
     max_distance = min(1.0, 1.0 - min_similarity + slack)

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from ledgerlane.functions.names import is_hidden_name
 from ledgerlane.operators.ordering import with_previous
-from ledgerlane.operators.similarity import lineage_families, near_duplicates, shared_records, version_diff
+from ledgerlane.operators.similarity import (
+    lineage_families,
+    near_duplicates,
+    record_value_counts,
+    shared_records,
+    version_diff,
+)
+from ledgerlane.session import materialize
 from ledgerlane.plans.records import parsed_landing_records
 from ledgerlane.sources.landing import content_bytes, feed_files, landing_files, top_level_file_drops
-from ledgerlane.sources.records import decoded_text, split_lines
+from ledgerlane.sources.records import decoded_text, split_lines, spread_files
 from ledgerlane.sources.tables import Tables
 
 
@@ -30,13 +37,14 @@ def record_diff_between_versions(spark: SparkSession, data_dir: str) -> DataFram
         files, ["config_id", "file_name"], ["started_at", "run_id", "drop_id"], ["drop_id", "checksum"]
     )
     records = parsed_landing_records(spark, data_dir)
-    with_records = records.select("drop_id").distinct()
+    counts = materialize(record_value_counts(records, ["drop_id"]))
+    with_records = counts.select("drop_id").distinct()
     versions = (
         ordered.where(F.col("prev_drop_id").isNotNull() & (F.col("prev_checksum") != F.col("checksum")))
         .join(with_records, "drop_id", "left_semi")
         .select("drop_id", "prev_drop_id", F.col("file_name").alias("rel_path"))
     )
-    diff = version_diff(records, versions)
+    diff = version_diff(counts, versions)
     return versions.join(diff, ["drop_id", "prev_drop_id"]).select(
         "drop_id", "prev_drop_id", "rel_path", "n_added", "n_removed"
     )
@@ -44,7 +52,7 @@ def record_diff_between_versions(spark: SparkSession, data_dir: str) -> DataFram
 
 def landing_line_sets(t: Tables) -> DataFrame:
     """Per visible, non-empty landing file: its distinct record lines, each cut after the first comma."""
-    drops = top_level_file_drops(t.landing_drops).where(~is_hidden_name(F.col("rel_path")))
+    drops = spread_files(top_level_file_drops(t.landing_drops).where(~is_hidden_name(F.col("rel_path"))))
     files = landing_files(drops, t.ingest_runs, keep_content=True).where(F.col("size") > 0)
     lines = split_lines(decoded_text(F.col("content"), F.col("file_name")))
     body = F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), F.lit(""))

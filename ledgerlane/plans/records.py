@@ -18,6 +18,7 @@ from ledgerlane.sources.records import (
     is_malformed,
     parse_records,
     split_fields,
+    spread_files,
     split_lines,
 )
 from ledgerlane.sources.schema import schema_by_path
@@ -37,7 +38,7 @@ def feed_schemas(t: Tables) -> DataFrame:
 
 def parseable_landing_files(t: Tables) -> DataFrame:
     """Top-level, non-hidden landing files of feeds with a valid schema, with their bytes."""
-    drops = top_level_file_drops(t.landing_drops).where(~is_hidden_name(F.col("rel_path")))
+    drops = spread_files(top_level_file_drops(t.landing_drops).where(~is_hidden_name(F.col("rel_path"))))
     body = content_bytes(F.col("content"))
     files = drops_with_feed(
         drops.select(

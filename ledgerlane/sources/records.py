@@ -102,8 +102,10 @@ def split_fields(line: Column) -> Column:
 def spread_files(files: DataFrame, key: str = "drop_id") -> DataFrame:
     """Spread files over at least the cluster's parallelism before per-file work.
 
-    A scan of a few large row groups yields fewer tasks than cores; large
-    inputs already arrive in many partitions and are left as they are.
+    Call it on a plain scan (filters and projections, no exchange): its
+    partition count is then known from planning alone.  A scan of a few large
+    row groups yields fewer tasks than cores; large inputs already arrive in
+    many partitions and are left as they are.
     """
     if files.isStreaming:
         return files
@@ -151,7 +153,10 @@ def record_lines(files: DataFrame) -> DataFrame:
     lines = split_lines(decoded_text(F.col("content"), F.col("file_name")))
     body = F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), F.lit(""))
     with_body = files.select(*keep, body.alias("_body"))
-    return with_body.select(*keep, F.posexplode("_body").alias("_pos", "line")).select(
+    # The outer form keeps the optimizer from adding a "non-empty array"
+    # filter that it would push below shuffles, decoding every file twice.
+    exploded = with_body.select(*keep, F.posexplode_outer("_body").alias("_pos", "line"))
+    return exploded.where(F.col("line").isNotNull()).select(
         *keep, (F.col("_pos") + 1).cast("int").alias("record_no"), "line"
     )
 
@@ -165,7 +170,7 @@ def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -
     lacks are null), plus ``n_fields``, ``n_schema`` and ``bad_value`` for the
     malformed-row judgement.
     """
-    lines = record_lines(spread_files(files) if "drop_id" in files.columns else files)
+    lines = record_lines(files)
     keep = [c for c in lines.columns if c not in ("line", "schema_names", "schema_types")]
     names, types = F.col("schema_names"), F.col("schema_types")
     # Stage 1: fields of the line.  Stage 2: each output column's raw text and
