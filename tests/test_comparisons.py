@@ -129,3 +129,26 @@ def test_checksum_index_merge_is_idempotent(spark, small_dir):
     a = sorted(tuple(r) for r in once.select(*cols).collect())
     assert a == sorted(tuple(r) for r in twice.select(*cols).collect())
     assert a == sorted(tuple(r) for r in by_run.select(*cols).collect())
+
+
+def test_record_diff_between_versions(spark, data_dir):
+    files = landing(data_dir).sort_values(["config_id", "started_at", "run_id", "drop_id"])
+    parsed = {d: (n, data, schema) for d, _, n, data, schema in parseable_files(data_dir)}
+    want = {}
+    previous = {}
+    for f in files.itertuples():
+        key = (f.config_id, f.rel_path)
+        prev = previous.get(key)
+        previous[key] = f
+        if f.drop_id not in parsed or prev is None or prev.checksum == f.checksum:
+            continue
+        name, data, schema = parsed[f.drop_id]
+        new = Counter(_key(v) for _, v, _, _ in records_of(name, data, schema))
+        if not new:
+            continue
+        pname, pdata, pschema = parsed.get(prev.drop_id, (prev.rel_path, bytes(prev.content or b""), schema))
+        old = Counter(_key(v) for _, v, _, _ in records_of(pname, pdata, pschema))
+        want[f.drop_id] = (prev.drop_id, f.rel_path, sum((new - old).values()), sum((old - new).values()))
+    got = {r["drop_id"]: (r["prev_drop_id"], r["rel_path"], r["n_added"], r["n_removed"])
+           for r in comparisons.record_diff_between_versions(spark, data_dir).collect()}
+    assert got == want
