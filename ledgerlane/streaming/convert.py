@@ -18,9 +18,10 @@ from ledgerlane.streaming.landing import LandingStreamIngest
 def start_accepted_conversion(spark: SparkSession, handler: LandingStreamIngest, feed_schemas: DataFrame,
                               output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Convert every file the streaming ingest accepts, appending (config_id, fileName) partitions."""
-    schema = spark.read.parquet(handler.destination_dir).schema
-    accepted = spark.readStream.schema(schema).parquet(handler.destination_dir)
-    files = accepted.select("config_id", "drop_id", "content", accepted["rel_path"].alias("file_name"))
+    schema = spark.read.parquet(handler.batches_dir).schema
+    rows = spark.readStream.schema(schema).parquet(handler.batches_dir)
+    accepted = rows.where(rows["outcome"] == "ACCEPTED")
+    files = accepted.select("config_id", "drop_id", "content", accepted["File"].alias("file_name"))
     files = files.where(~(files.file_name.startswith("_") | files.file_name.startswith(".")))
     records = parse_records(files.join(feed_schemas, "config_id")).select("config_id", *output_columns())
     writer = (

@@ -1,18 +1,19 @@
 """Streaming ingest: each micro-batch of newly arrived landing files is judged and logged.
 
-State lives in two Parquet tables under ``state_dir``, one partition per
+State lives in one Parquet dataset under ``state_dir``, one partition per
 micro-batch:
 
-* ``ledger/batch_id=N``       audit rows appended by micro-batch N
-* ``destination/batch_id=N``  files accepted by micro-batch N (with bytes)
-
-Micro-batch N is judged against the stored ledger and destination plus the
-partitions of batches *before* N only, and skips its own writes when a
-committed partition already exists.  A micro-batch replayed after a crash
-therefore reaches the same decisions and writes nothing twice, so a
-restarted stream neither skips nor repeats a drop.  Files of one run do not
-see each other's checksums; a batch holding several runs orders them as the
-batch job does.
+* ``batches/batch_id=N``  the audit rows of micro-batch N, with the bytes of
+  the files it accepted (the destination's new files)
+
+The ledger is the stored ledger plus every partition's audit rows; the
+destination is the stored destination plus every partition's accepted
+files.  Micro-batch N is judged against the partitions of batches *before*
+N only, and skips its write when a committed partition already exists.  A
+micro-batch replayed after a crash therefore reaches the same decisions and
+writes nothing twice, so a restarted stream neither skips nor repeats a
+drop.  Files of one run do not see each other's checksums; a batch holding
+several runs orders them as the batch job does.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlane import fsutil
 from ledgerlane.functions.outcomes import ACCEPTED, message_text, state_text
+from ledgerlane.operators.classify import classify
 from ledgerlane.operators.moves import move_files
 from ledgerlane.operators.replay import first_judgments
 
@@ -36,19 +38,12 @@ class LandingStreamIngest:
         self.state_dir = state_dir.rstrip("/")
         self.stored_ledger = stored_ledger.select("config_id", "Cheksum")
         self.stored_destination = stored_destination.select("config_id", "rel_path")
+        self._base_frames: tuple[DataFrame, DataFrame] | None = None
+        self._batch_schema = None
 
     @property
-    def ledger_dir(self) -> str:
-        return f"{self.state_dir}/ledger"
-
-    @property
-    def destination_dir(self) -> str:
-        return f"{self.state_dir}/destination"
-
-    def _earlier(self, spark: SparkSession, path: str, batch_id: int, cols: list[str]) -> DataFrame | None:
-        if not fsutil.exists(path):
-            return None
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id).select(*cols)
+    def batches_dir(self) -> str:
+        return f"{self.state_dir}/batches"
 
     def _base(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Distinct stored checksums and names, written once under the state folder.
@@ -56,45 +51,56 @@ class LandingStreamIngest:
         Later micro-batches read these small distinct tables instead of
         de-duplicating the whole stored ledger again.
         """
-        seen_dir, names_dir = f"{self.state_dir}/base_seen", f"{self.state_dir}/base_names"
-        if not fsutil.exists(f"{seen_dir}/_SUCCESS"):
-            self.stored_ledger.distinct().write.mode("overwrite").parquet(seen_dir)
-        if not fsutil.exists(f"{names_dir}/_SUCCESS"):
-            self.stored_destination.distinct().write.mode("overwrite").parquet(names_dir)
-        return spark.read.parquet(seen_dir), spark.read.parquet(names_dir)
+        if self._base_frames is None:
+            seen_dir, names_dir = f"{self.state_dir}/base_seen", f"{self.state_dir}/base_names"
+            if not fsutil.exists(f"{seen_dir}/_SUCCESS"):
+                self.stored_ledger.distinct().write.mode("overwrite").parquet(seen_dir)
+            if not fsutil.exists(f"{names_dir}/_SUCCESS"):
+                self.stored_destination.distinct().write.mode("overwrite").parquet(names_dir)
+            self._base_frames = (
+                spark.read.schema(self.stored_ledger.schema).parquet(seen_dir),
+                spark.read.schema(self.stored_destination.schema).parquet(names_dir),
+            )
+        return self._base_frames
+
+    def _earlier(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Committed partitions of batches before ``batch_id`` (schema read once)."""
+        if not fsutil.exists(self.batches_dir):
+            return None
+        if self._batch_schema is None:
+            self._batch_schema = spark.read.parquet(self.batches_dir).schema
+        return spark.read.schema(self._batch_schema).parquet(self.batches_dir).where(F.col("batch_id") < batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger_part = f"{self.ledger_dir}/batch_id={batch_id}"
-        if not fsutil.exists(f"{ledger_part}/_SUCCESS"):
+        part = f"{self.batches_dir}/batch_id={batch_id}"
+        if not fsutil.exists(f"{part}/_SUCCESS"):
             ledger, destination = self._base(spark)
-            earlier = self._earlier(spark, self.ledger_dir, batch_id, ["config_id", "Cheksum"])
+            earlier = self._earlier(spark, batch_id)
             if earlier is not None:
-                ledger = ledger.unionByName(earlier)
-            moved = self._earlier(spark, self.destination_dir, batch_id, ["config_id", "rel_path"])
-            if moved is not None:
-                destination = destination.unionByName(moved)
-            judged = first_judgments(
-                batch.select("drop_id", "run_id", "config_id", "file_name", "checksum", "size"),
-                batch_run_order(batch), ledger, destination,
-            )
-            audit = judged.select(
+                ledger = ledger.unionByName(earlier.select("config_id", "Cheksum"))
+                destination = destination.unionByName(
+                    earlier.where(F.col("outcome") == ACCEPTED).select("config_id", F.col("File").alias("rel_path"))
+                )
+            files = batch.select("drop_id", "run_id", "config_id", "file_name", "checksum", "size")
+            if batch.select("run_id").distinct().limit(2).count() <= 1:
+                # one run: every file is judged against the same snapshot
+                judged = classify(files, ledger, destination)
+            else:
+                judged = first_judgments(files, batch_run_order(batch), ledger, destination)
+            extra = [c for c in ("content", "source_path", "target_path") if c in batch.columns]
+            accepted = F.col("outcome") == ACCEPTED
+            rows = judged.join(batch.select("drop_id", *extra), "drop_id").select(
                 "drop_id", "run_id", "config_id",
                 F.col("file_name").alias("File"), F.col("checksum").alias("Cheksum"), "outcome",
                 state_text(F.col("outcome")).alias("State"), message_text(F.col("outcome")).alias("Message"),
                 "size",
-            ).persist()
-            accepted = (
-                batch.join(audit.where(F.col("outcome") == ACCEPTED).select("drop_id"), "drop_id")
-                .select("config_id", F.col("file_name").alias("rel_path"), "drop_id", "run_id",
-                        *[c for c in ("content", "source_path", "target_path") if c in batch.columns])
+                # only accepted files' bytes are kept: they are the destination's new files
+                *[F.when(accepted, F.col(c)).alias(c) for c in extra],
             )
-            # Destination first, ledger partition last: the ledger's commit marks the batch done.
-            accepted.write.mode("overwrite").parquet(f"{self.destination_dir}/batch_id={batch_id}")
-            audit.write.mode("overwrite").parquet(ledger_part)
-            audit.unpersist()
+            rows.write.mode("overwrite").parquet(part)
         if "source_path" in batch.columns:
-            done = spark.read.parquet(f"{self.destination_dir}/batch_id={batch_id}")
+            done = spark.read.parquet(part).where(F.col("outcome") == ACCEPTED)
             move_files(done.select("source_path", "target_path")).count()
 
 
@@ -122,7 +128,7 @@ def start_landing_ingest(arrivals: DataFrame, handler: LandingStreamIngest, chec
 
 def audit_rows(spark: SparkSession, handler: LandingStreamIngest) -> DataFrame:
     """Every audit row the streaming ingest has committed."""
-    return spark.read.parquet(handler.ledger_dir).select(*AUDIT_COLUMNS)
+    return spark.read.parquet(handler.batches_dir).select(*AUDIT_COLUMNS)
 
 
 def start_outcome_counts(spark: SparkSession, handler: LandingStreamIngest, counts_dir: str,
@@ -133,8 +139,8 @@ def start_outcome_counts(spark: SparkSession, handler: LandingStreamIngest, coun
     neither loses nor double counts a row; each trigger replaces the
     snapshot table in ``counts_dir``.
     """
-    schema = spark.read.parquet(handler.ledger_dir).schema
-    rows = spark.readStream.schema(schema).parquet(handler.ledger_dir)
+    schema = spark.read.parquet(handler.batches_dir).schema
+    rows = spark.readStream.schema(schema).parquet(handler.batches_dir)
     counts = rows.groupBy("config_id", "outcome").agg(F.count(F.lit(1)).alias("n_files"))
 
     def snapshot(df: DataFrame, batch_id: int) -> None:
