@@ -17,7 +17,7 @@ from ledgerlane.operators.similarity import (
 )
 from ledgerlane.session import materialize
 from ledgerlane.plans.records import parsed_landing_records
-from ledgerlane.sources.landing import content_bytes, feed_files, landing_files, top_level_file_drops
+from ledgerlane.sources.landing import feed_files, landing_files, top_level_file_drops
 from ledgerlane.sources.records import decoded_text, split_lines, spread_files
 from ledgerlane.sources.tables import Tables
 

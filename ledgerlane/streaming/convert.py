@@ -39,5 +39,5 @@ def converted_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """Rows committed by the streaming conversion (read through the sink's metadata log)."""
     from ledgerlane.plans.convert import read_back_schema
 
-    schema = read_back_schema("", with_feed=True)
+    schema = read_back_schema(with_feed=True)
     return spark.read.schema(schema).parquet(output_dir).select("config_id", *output_columns())
