@@ -19,8 +19,8 @@ pair is left within the distance.
 
 Texts are lower-cased in A-Z only.  Texts with fewer words than a shingle have
 one shingle, all their words; null texts and texts without words have the
-fingerprint zero, and are linked like any others.  Rows with equal ids are
-separate rows of one node; a null id never names a group that has another.
+fingerprint zero, and are linked like any others.  Rows that share an id are
+told apart by their texts; a null id names a group only if it has no other.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlane.llm.rows import pick
 from ledgerlane.llm.textspans import Texts, slices
 from ledgerlane.operators.components import connected_components
 from ledgerlane.session import materialize
@@ -41,7 +42,6 @@ SHINGLE = 3
 DISTANCE = 2
 BANDS = 8
 _VOTES = 1 << 16
-_LAST = np.iinfo(np.int64).max
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -71,7 +71,9 @@ def _fingerprints(shingle: int):
                 data = _LOWER[texts.data].tobytes()
                 bounds = texts.offsets.tolist()
                 made = [_fingerprint(data[a:b].split(), shingle) for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(made, pa.int64())], ["doc_id", "bits"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(made, pa.int64())], ["doc_id", "text_hash", "bits"]
+                )
 
     return run
 
@@ -132,12 +134,12 @@ def linked(files: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.ndarr
 
 
 def _compare(distance: int, masks: list[int]):
-    """Links of sorted (choice, key, bits, node) rows; files may span batches, so the last one waits for more rows."""
+    """Links of sorted (choice, key, bits) rows; files may span batches, so the last one waits for more rows."""
     masks = np.array(masks, dtype=np.uint64)
 
     def links(table: pa.Table) -> pa.RecordBatch:
-        choice, key, bits, node = (table.column(c).to_numpy() for c in ("choice", "key", "bits", "node"))
-        bits = bits.view(np.uint64)
+        choice, key, bits = (table.column(c).to_numpy() for c in ("choice", "key", "bits"))
+        signed, bits = bits, bits.view(np.uint64)
         ends = np.flatnonzero((choice[1:] != choice[:-1]) | (key[1:] != key[:-1]))
         files = np.zeros(len(key), dtype=np.int64)
         files[ends + 1] = 1
@@ -147,7 +149,7 @@ def _compare(distance: int, masks: list[int]):
         for k in range(len(masks) - 1, -1, -1):
             first[(apart & masks[k]) == 0] = k
         own = first == choice[a]
-        return pa.RecordBatch.from_arrays([pa.array(node[a[own]]), pa.array(node[b[own]])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(signed[a[own]]), pa.array(signed[b[own]])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
@@ -179,31 +181,42 @@ def _signed(number: int) -> int:
     return number - (1 << 64) if number >> 63 else number
 
 
-def fingerprint_links(nodes: DataFrame, distance: int = DISTANCE, bands: int = BANDS) -> DataFrame:
-    """(a, b): every pair of ``nodes`` (bits, node) whose fingerprints differ in 1 to ``distance`` bits, once."""
+def fingerprint_links(prints: DataFrame, distance: int = DISTANCE, bands: int = BANDS) -> DataFrame:
+    """(a, b): every pair of the distinct fingerprints ``prints`` (bits) that differ in at most ``distance`` bits, once."""
     masks = _band_masks(distance, bands)
-    filed = nodes.select(
-        "bits", "node", F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(_signed(m))) for m in masks])).alias("choice", "key")
-    )
+    keys = F.array(*[F.col("bits").bitwiseAND(F.lit(_signed(m))) for m in masks])
+    filed = prints.select("bits", F.posexplode(keys).alias("choice", "key"))
     ordered = filed.repartition("choice", "key").sortWithinPartitions("choice", "key", "bits")
     return ordered.mapInArrow(_compare(distance, masks), "a long, b long")
 
 
 def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """(doc_id, bits, component_id) of every row of ``documents`` (doc_id, text and any others).
+    """The group of every row of ``documents`` (doc_id, text and any others).
 
-    ``component_id`` is the smallest id that links lead to, the row's own included.
+    Returns doc_id, ``text_hash`` (which tells rows of one id apart), the
+    fingerprint ``bits``, ``component_id`` (the smallest id that links lead
+    to, the row's own included) and ``kept``, true for the row of that id.
     """
     prints = materialize(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(_fingerprints(shingle), "doc_id long, bits long")
+        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+        .mapInArrow(_fingerprints(shingle), "doc_id long, text_hash long, bits long")
+    )
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = materialize(prints.groupBy("bits").agg(F.min(row).alias("first")))
+    links = connected_components(fingerprint_links(distinct.select("bits"), distance))
+    roots = distinct.join(links.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("root")
     )
-    nodes = materialize(prints.groupBy("bits").agg(F.coalesce(F.min("doc_id"), F.lit(int(_LAST))).alias("node")))
-    groups = connected_components(fingerprint_links(nodes, distance))
-    named = nodes.join(groups, "node", "left").select(
-        "bits", F.nullif(F.coalesce("component", "node"), F.lit(int(_LAST))).alias("component_id")
+    groups = roots.groupBy("root").agg(F.min("first").alias("first"))
+    named = roots.drop("first").join(groups, "root").select("bits", "first")
+    return prints.join(named, "bits").select(
+        "doc_id", "text_hash", "bits", F.col("first.doc_id").alias("component_id"), (row == F.col("first")).alias("kept")
     )
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group: that of the smallest id."""
+    return pick(documents, group_near_duplicates(documents).where("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

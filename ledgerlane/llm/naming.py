@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlane.llm.rows import pick
 from ledgerlane.session import materialize
 
 BLOCK_CHARS = 1 << 15
@@ -108,13 +109,7 @@ def find_copies(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each text: that of the smallest id."""
-    kept = find_copies(documents).where("kept").groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("_times"))
-    keyed = documents.withColumn("_hash", F.xxhash64(_normalised(F.col("text"))))
-    kept = kept.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    same = keyed["doc_id"].cast("long").eqNullSafe(kept["_id"]) & (keyed["_hash"] == kept["_hash"])
-    found = keyed.join(kept, same).select(*documents.columns, "_times")
-    repeated = found.where("_times > 1").dropDuplicates(["doc_id", "text"])
-    return found.where("_times = 1").unionByName(repeated).drop("_times")
+    return pick(documents, find_copies(documents).where("kept"), _normalised(F.col("text")))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,10 @@ def test_links_are_all_pairs_within_distance(spark):
         for _ in range(80):
             base ^= 1 << rng.randrange(64)
             bits.add(base)
-    nodes = [(fingerprints._signed(b), k) for k, b in enumerate(sorted(bits))]
+    nodes = {fingerprints._signed(b): k for k, b in enumerate(sorted(bits))}
     for distance in (1, 2, 3):
-        frame = spark.createDataFrame(nodes, "bits long, node long")
-        got = [tuple(sorted(r)) for r in fingerprints.fingerprint_links(frame, distance).collect()]
+        frame = spark.createDataFrame([(b,) for b in nodes], "bits long")
+        got = [tuple(sorted(nodes[b] for b in r)) for r in fingerprints.fingerprint_links(frame, distance).collect()]
         expected = {
             (i, j) for i, a in enumerate(sorted(bits)) for j, b in enumerate(sorted(bits))
             if i < j and (a ^ b).bit_count() <= distance
@@ -72,4 +72,6 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, bits int")
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in fingerprints.group_near_duplicates(frame).collect())
     assert got == [(0, 0), (0, 9), (4, 4), (5, 4), (7, 4), (9, 9), (9, 9)]
+    left = sorted((r.doc_id or 0, (r.text or "").lower()) for r in fingerprints.drop_near_duplicates(frame.union(frame)).collect())
+    assert left == [(0, "zzz"), (4, ""), (9, "one two")]
     assert fingerprints.group_near_duplicates(frame.limit(0)).count() == 0
