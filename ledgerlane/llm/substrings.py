@@ -12,8 +12,10 @@ and its words are cut from the document.
 The reference is indexed in blocks by the hash of each stretch.  A task first
 settles the repeats among its own documents and sends only what its smallest
 document holds, so a passage that millions of documents share reaches its
-block once per task.  The number of blocks follows the size of the corpus, so
-that each fits a task's memory.
+block once per task.  Overlapping stretches mostly have the same smallest hash of
+three words, which picks the block, so a passage goes to few blocks in runs that
+pack well.  The number of blocks follows the size of the corpus, so that each
+fits a task's memory.
 
 Null texts count as empty and lose nothing.  Documents of fewer words than
 ``length`` stay as they are.  Rows that repeat an id are judged each by its own
@@ -31,10 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlane.llm.textspans import Texts, runs_of_words, slices, word_owner
+from ledgerlane.llm.textspans import Texts, runs_of_words, scramble, slices, span_hashes, word_owner
 
 LENGTH = 13
 BLOCK_BYTES = 16 << 20
+MIN_BLOCKS = 64
 _LAST = np.iinfo(np.int64).max
 _INDEX_SCHEMA = "block int, ids binary, tags binary, counts binary, at binary, hashes binary"
 _FOUND_SCHEMA = "id long, tag int, at binary"
@@ -52,6 +55,16 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
 
+def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = np.minimum(values[:-step], values[step:])
+        have += step
+    return values
+
+
 def _smallest_holder(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each entry, the smallest id among the entries with its hash."""
     order = np.argsort(hashes, kind="stable")
@@ -78,9 +91,14 @@ def _index(length: int, blocks: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = Texts(part.column("text"))
-                at, hashes = runs_of_words(texts.word_hashes(), texts.first, length)
+                words = texts.word_hashes()
+                at, hashes = runs_of_words(words, texts.first, length)
                 if not len(at):
                     continue
+                near = min(3, length)
+                begins = np.arange(len(words) - near + 1)
+                anchors = _sliding_min(span_hashes(words, begins, begins + near), length - near + 1)[at]
+                block = (scramble(anchors) % np.uint64(blocks)).astype(np.int32)
                 ids = part.column("id").fill_null(_LAST).to_numpy()
                 tags = part.column("tag").to_numpy()
                 owner = word_owner(texts.first)[at]
@@ -88,9 +106,8 @@ def _index(length: int, blocks: int):
                 repeated = ids[owner] > _smallest_holder(hashes, ids[owner])
                 rows = []
                 if repeated.any():
-                    rows.append(_row(int(hashes[0] % np.uint64(blocks)), ids, tags, owner[repeated], at[repeated], b""))
-                owner, at, hashes = owner[~repeated], at[~repeated], hashes[~repeated]
-                block = (hashes % np.uint64(blocks)).astype(np.int32)
+                    rows.append(_row(int(block[0]), ids, tags, owner[repeated], at[repeated], b""))
+                owner, at, hashes, block = (x[~repeated] for x in (owner, at, hashes, block))
                 order = np.argsort(block, kind="stable")
                 for own in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
                     rows.append(_row(int(block[own[0]]), ids, tags, owner[own], at[own], hashes[own].tobytes()))
@@ -167,7 +184,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, block_bytes: int
     tag = F.hash("text")
     source = documents.select(F.col("doc_id").cast("long").alias("id"), tag.alias("tag"), F.col("text"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    index = source.mapInArrow(_index(length, 1 + size // block_bytes), _INDEX_SCHEMA)
+    index = source.mapInArrow(_index(length, max(MIN_BLOCKS, 1 + size // block_bytes)), _INDEX_SCHEMA)
     found = index.groupBy("block").applyInArrow(_look_up, _FOUND_SCHEMA)
     by_document = found.groupBy("id", "tag").agg(F.collect_list("at").alias("_at"))
 
