@@ -26,9 +26,10 @@ from ledgerlane.functions.outcomes import (
 from ledgerlane.functions.times import format_ledger_time, parse_ledger_time
 from ledgerlane.functions.values import (
     is_decimal_text,
-    decimal_value,
+    cents_value,
     digits_only,
     normalise_message,
+    number_value,
 )
 
 __all__ = [
@@ -37,5 +38,5 @@ __all__ = [
     "ACCEPTED", "NAME_EXISTS", "CHECKSUM_EXISTS", "NAME_AND_CHECKSUM_EXIST",
     "OUTCOMES", "REJECTIONS", "ACCEPTED_STATE", "outcome_code", "outcome_from_texts",
     "state_text", "message_text", "format_ledger_time", "parse_ledger_time",
-    "is_decimal_text", "decimal_value", "digits_only", "normalise_message",
+    "is_decimal_text", "cents_value", "number_value", "digits_only", "normalise_message",
 ]

@@ -4,17 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LEDGER_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
-_LEDGER_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+_LEDGER_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):([0-5]\d):([0-5]\d)$"
 
 
-def format_ledger_time(ts: Column) -> Column:
-    """Format a timestamp as the ledger's day-first text, in UTC.
+def _utc_wall(ts: Column) -> Column:
+    """The UTC date and time as ``TIMESTAMP_NTZ``, counted from the epoch.
 
-    Rendering through ``TIMESTAMP_NTZ`` at UTC keeps the text independent of
-    ``spark.sql.session.timeZone``.
+    Converting the session's wall time instead would be ambiguous in the hour
+    that a clock change repeats.
     """
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc_wall, LEDGER_TIME_FORMAT)
+    micros = F.unix_micros(ts)
+    day = F.lit(86_400_000_000)
+    seconds = (F.pmod(micros, day) / F.lit(1_000_000)).cast("decimal(18,6)")
+    days = ((micros - F.pmod(micros, day)) / day).cast("int")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)
+
+
+def format_ledger_time(ts: Column) -> Column:
+    """Format a timestamp as the ledger's day-first text, in UTC."""
+    return F.date_format(_utc_wall(ts), LEDGER_TIME_FORMAT)
 
 
 def parse_ledger_time(text: Column) -> Column:
@@ -29,5 +37,4 @@ def parse_ledger_time(text: Column) -> Column:
 
 def utc_month_start(ts: Column) -> Column:
     """First day of the UTC month of a timestamp, as a date."""
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.trunc(F.to_date(utc_wall), "month")
+    return F.trunc(F.to_date(_utc_wall(ts)), "month")

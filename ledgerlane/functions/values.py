@@ -13,9 +13,19 @@ def is_decimal_text(text: Column) -> Column:
     return F.coalesce(F.trim(text).rlike(_DECIMAL_TEXT), F.lit(False))
 
 
-def decimal_value(text: Column, scale: int = 6) -> Column:
-    """The exact decimal value of a plain decimal text, null otherwise."""
-    return F.when(is_decimal_text(text), F.trim(text).try_cast(f"decimal(38,{scale})"))
+def number_value(text: Column) -> Column:
+    """The value of a plain decimal text as a double, null otherwise."""
+    return F.when(is_decimal_text(text), F.trim(text).try_cast("double"))
+
+
+def cents_value(text: Column) -> Column:
+    """The value of a plain decimal text in whole cents, null otherwise.
+
+    Amounts of up to 20 digits before the point are rounded from 18 decimals,
+    larger ones from 2.
+    """
+    exact = F.coalesce(F.round(F.trim(text).try_cast("decimal(38,18)"), 2), F.trim(text).try_cast("decimal(38,2)"))
+    return F.when(is_decimal_text(text), (exact.cast("decimal(36,2)") * 100).cast("decimal(38,0)"))
 
 
 def digits_only(text: Column) -> Column:

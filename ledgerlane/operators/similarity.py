@@ -9,9 +9,8 @@
   some hash table, and their Jaccard distance is then computed exactly on
   the hashed line sets.
 * Lineage families are connected components of the bipartite graph of names
-  and checksums, found by iterated minimum-label propagation; each round is
-  two combinable aggregations and two joins, and the lineage is cut by a
-  checkpoint every round.
+  and checksums (``ledgerlane.operators.components``): every file is linked to
+  the first one of its name and the first one of its content.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlane.operators.components import connected_components
 from ledgerlane.session import materialize
 from ledgerlane.sources.records import RECORD_COLUMNS
 
@@ -151,34 +151,24 @@ def near_duplicates(line_sets: DataFrame, min_similarity: float = 0.75, slack: f
     ).select("config_id", "drop_a", "drop_b", "est_similarity")
 
 
-def lineage_families(nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def lineage_families(nodes: DataFrame) -> DataFrame:
     """Connected components of (config_id, name, checksum) nodes linked by a shared name or checksum.
 
     Each node ends labelled with the smallest node (by name, then checksum)
     of its family.  Returns config_id, name, checksum, family_name,
     family_checksum, family_size.
     """
-    label = F.struct(F.col("name").alias("n"), F.col("checksum").alias("c"))
-    cur = materialize(nodes.select("config_id", "name", "checksum").distinct().withColumn("label", label))
-    for _ in range(max_rounds):
-        by_name = cur.groupBy("config_id", "name").agg(F.min("label").alias("l_name"))
-        by_sum = cur.groupBy("config_id", "checksum").agg(F.min("label").alias("l_sum"))
-        nxt = (
-            cur.join(by_name, ["config_id", "name"])
-            .join(by_sum, ["config_id", "checksum"])
-            .select("config_id", "name", "checksum", "label",
-                    F.least("label", "l_name", "l_sum").alias("new_label"))
-        )
-        nxt = materialize(nxt)
-        changed = nxt.where(F.col("new_label") != F.col("label")).limit(1).count()
-        cur = nxt.select("config_id", "name", "checksum", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"lineage labels did not settle in {max_rounds} rounds")
-    sizes = cur.groupBy("config_id", "label").agg(F.count(F.lit(1)).alias("family_size"))
-    return cur.join(sizes, ["config_id", "label"]).select(
+    node = F.struct("config_id", "name", "checksum")
+    cur = materialize(nodes.select("config_id", "name", "checksum").distinct().withColumn("node", node))
+    edges = None
+    for shared in ("name", "checksum"):
+        first = cur.groupBy("config_id", shared).agg(F.min("node").alias("first"))
+        own = cur.join(first, ["config_id", shared]).select("node", "first")
+        edges = own if edges is None else edges.unionByName(own)
+    labelled = cur.join(connected_components(edges), "node", "left").withColumn("label", F.coalesce("component", "node"))
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
+    return labelled.join(sizes, "label").select(
         "config_id", "name", "checksum",
-        F.col("label.n").alias("family_name"), F.col("label.c").alias("family_checksum"),
+        F.col("label.name").alias("family_name"), F.col("label.checksum").alias("family_checksum"),
         "family_size",
     )

@@ -22,6 +22,7 @@ checksum set is the same.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -34,8 +35,6 @@ from ledgerlane.functions.outcomes import ACCEPTED, message_text, state_text
 from ledgerlane.functions.times import format_ledger_time
 from ledgerlane.operators.classify import SEEN_ALL, classify
 from ledgerlane.operators.moves import move_files
-from ledgerlane.session import checkpoint_root
-from ledgerlane.sources.checksum_index import ChecksumIndex
 from ledgerlane.sources.files import list_directories, regular_files, with_checksum
 from ledgerlane.sources.ledger import LEDGER_COLUMNS, CsvLedger, TableLedger
 
@@ -46,12 +45,21 @@ def _join(directory: str, name) -> F.Column:
     return F.concat(F.lit(directory.rstrip("/") + "/"), name)
 
 
+def _host_path(directory: str, name) -> F.Column:
+    """The path as the feed's host writes it: with backslashes below a drive letter."""
+    if re.match(r"[A-Za-z]:[\\/]", directory):
+        return F.concat(F.lit(directory.replace("/", "\\").rstrip("\\") + "\\"), name)
+    return _join(directory, name)
+
+
 def default_journal(spark: SparkSession, ledger: CsvLedger | TableLedger) -> str:
     """Journal folder of a ledger: inside a CSV ledger (``_journal``, skipped by CSV scans),
-    or under the shared checkpoint folder for a table ledger."""
+    or beside a table ledger's data, where later sessions find it again."""
     if isinstance(ledger, CsvLedger):
         return f"{ledger.path}/_journal"
-    return f"{checkpoint_root(spark)}/ledgerlane-journal/{ledger.name}"
+    if ledger.location:
+        return f"{ledger.location.rstrip('/')}_journal"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ledgerlane_journal/{ledger.name}"
 
 
 @dataclass
@@ -68,7 +76,6 @@ class IngestRun:
     destination_label: str | None = None
     seen: str = SEEN_ALL
     dedupe_within_run: bool = False
-    index: ChecksumIndex | None = None
 
     @property
     def run_dir(self) -> str:
@@ -95,12 +102,7 @@ class IngestRun:
         destination = list_directories(spark, [self.destination_dir.rstrip("/")]).select(
             F.lit(0).alias("config_id"), F.col("file_name").alias("rel_path")
         )
-        if self.index is not None:
-            self.index.build(self.ledger.read(spark))
-            known = self.index.as_ledger(spark)
-        else:
-            known = self.ledger.read(spark)
-        ledger = known.select(F.lit(0).alias("config_id"), "Cheksum", "State")
+        ledger = self.ledger.read(spark).select(F.lit(0).alias("config_id"), "Cheksum", "State")
         if self.dedupe_within_run:
             files = files.withColumn("run_id", F.lit(0))
         judged = classify(files, ledger, destination, seen=self.seen,
@@ -109,7 +111,7 @@ class IngestRun:
         dst_label = self.destination_label or self.destination_dir
         rows = judged.select(
             F.col("file_name").alias("File"),
-            _join(src_label, F.col("file_name")).alias("Source"),
+            _host_path(src_label, F.col("file_name")).alias("Source"),
             _join(dst_label, F.col("file_name")).alias("Destination"),
             state_text(F.col("outcome")).alias("State"),
             F.col("checksum").alias("Cheksum"),
@@ -140,23 +142,21 @@ class IngestRun:
         fsutil.touch(f"{self.run_dir}/_COMPLETE")
 
     def finish(self) -> DataFrame:
-        """Move, log, index and mark; the decisions must already be recorded."""
+        """Move, log and mark; the decisions must already be recorded."""
         self.move()
         self.log()
-        if self.index is not None:
-            self.index.merge(self.run_token, self.decisions())
         self.complete()
         return self.decisions()
 
 
 def recover(spark: SparkSession, ledger: CsvLedger | TableLedger, journal_dir: str,
-            source_dir: str, destination_dir: str, index: ChecksumIndex | None = None) -> list[str]:
+            source_dir: str, destination_dir: str) -> list[str]:
     """Finish every run the journal shows as decided but not complete; returns their tokens."""
     finished = []
     for token in fsutil.subdirectories(journal_dir):
         if not token.startswith("run-"):
             continue
-        run = IngestRun(spark, source_dir, destination_dir, ledger, journal_dir, token, index=index)
+        run = IngestRun(spark, source_dir, destination_dir, ledger, journal_dir, token)
         if run.decided() and not run.completed():
             run.finish()
             finished.append(token)
@@ -179,23 +179,19 @@ def ingest(
     destination_label: str | None = None,
     seen: str = SEEN_ALL,
     dedupe_within_run: bool = False,
-    use_index: bool = True,
 ) -> DataFrame:
     """Run one deduplicating ingest and return its audit rows with the outcome code.
 
     ``source_label``/``destination_label`` are the directory texts written
     into the ledger (default: the directories themselves), for feeds whose
     configured paths differ from the mount the cluster reads.  A missing or
-    empty landing directory gives no rows and no error.  With ``use_index``
-    (the default) seen checksums are looked up in the ledger's checksum
-    index (built from the ledger on first use, kept in the journal folder)
-    instead of the ledger rows.
+    empty landing directory gives no rows and no error.  Seen checksums are the distinct ones of the ledger's rows as they are now,
+    whoever wrote them.
     """
     journal = journal_dir or default_journal(spark, ledger)
-    index = ChecksumIndex(f"{journal}/_checksum_index") if use_index else None
-    recover(spark, ledger, journal, source_dir, destination_dir, index)
+    recover(spark, ledger, journal, source_dir, destination_dir)
     run = IngestRun(spark, source_dir, destination_dir, ledger, journal, run_token or new_run_token(),
-                    source_label, destination_label, seen, dedupe_within_run, index)
+                    source_label, destination_label, seen, dedupe_within_run)
     if not run.decided():
         run.decide()
     if not run.completed():

@@ -83,7 +83,7 @@ class CsvLedger:
     def append(self, rows: DataFrame) -> None:
         """Append audit rows as new CSV parts (one commit per call)."""
         rows.select(*LEDGER_COLUMNS).write.mode("append").options(
-            sep=";", header=True, emptyValue=""
+            sep=";", header=True, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         ).csv(self.path)
 
     def describe(self) -> str:

@@ -52,10 +52,6 @@ OUTPUT_SCHEMA = StructType(
 RECORD_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields if f.name != "fileName"]
 
 _LINE_BREAK = r"\r\n|\r|\n"
-# A comma is a separator when an even number of quotes precede it.  Java
-# regex has no unbounded look-behind, so the test runs as a look-ahead on the
-# reversed line.
-_COMMA_OUTSIDE_QUOTES_REVERSED = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INFINITY = r"^[+-]?(Inf|Infinity)$"
@@ -77,25 +73,23 @@ _MARK = "\uffff"
 def split_fields(line: Column) -> Column:
     """Fields of one line: commas outside double quotes separate, quotes are removed.
 
-    Separator commas are first replaced by a marker (on the reversed line,
-    so that an unbalanced quote opens a field running to the end of the
-    line), quotes are dropped, and the line is split at the markers: plain
-    string functions, no per-element lambdas.  Lines without quotes split
-    directly; the rare line that already holds the marker character takes
-    the element-wise path.
+    The line is cut at its quotes: every other piece lies outside them, and an
+    unbalanced quote opens a field that runs to the end of the line.  Commas of
+    the outside pieces become a marker to split at.  A marker character that
+    the line itself holds is doubled up with a digit meanwhile.
     """
-    plain = F.split(line, ",", -1)
-    marked = F.reverse(F.regexp_replace(F.reverse(line), _COMMA_OUTSIDE_QUOTES_REVERSED, _MARK))
-    quoted = F.split(F.replace(marked, F.lit('"'), F.lit("")), _MARK, -1)
-    reversed_parts = F.split(F.reverse(line), _COMMA_OUTSIDE_QUOTES_REVERSED, -1)
-    careful = F.transform(
-        F.transform(F.reverse(reversed_parts), lambda p: F.reverse(p)),
-        lambda f: F.replace(f, F.lit('"'), F.lit("")),
+    own, separator = _MARK + "0", _MARK + "1"
+    safe = F.replace(line, F.lit(_MARK), F.lit(own))
+    pieces = F.transform(
+        F.split(safe, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(separator))).otherwise(piece),
     )
+    fields = F.split(F.array_join(pieces, ""), separator, -1)
+    restored = F.transform(fields, lambda f: F.replace(f, F.lit(own), F.lit(_MARK)))
     return (
-        F.when(F.instr(line, '"') == 0, plain)
-        .when(F.instr(line, _MARK) == 0, quoted)
-        .otherwise(careful)
+        F.when(F.instr(line, '"') == 0, F.split(line, ",", -1))
+        .when(F.instr(line, _MARK) == 0, fields)
+        .otherwise(restored)
     )
 
 

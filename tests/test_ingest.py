@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlane.operators.moves import move_files
 from ledgerlane.plans.ingest import IngestRun, default_journal, ingest, recover
+from ledgerlane.sources.files import list_directories, regular_files, with_checksum
 from ledgerlane.sources.ledger import LEDGER_COLUMNS, CsvLedger, TableLedger
 
 X, Y = b"_c0,carat\n1,0.5\n", b"_c0,carat\n1,0.7\n"
@@ -166,27 +167,35 @@ def test_move_never_overwrites(spark, area):
         assert f.read() == Y
 
 
-def test_checksum_index_gives_the_ledger_decisions(spark, area):
-    results = {}
-    for use_index in (True, False):
-        root = os.path.join(area, f"index-{use_index}")
-        src, dst, ledger = setup(spark, root, {}, {"keep.csv": X}, [md5(b"old"), md5(b"old")])
-        rows = []
-        for wave in ({"a": X, "b": b"old"}, {"c": X, "a": Y}, {"e": Y}):
-            make_tree(src, wave)
-            rows.append(outcomes(ingest(spark, src, dst, ledger, use_index=use_index)))
-        results[use_index] = rows
-    assert results[True] == results[False]
-
-
-def test_checksum_index_merge_is_repeatable(spark, area):
-    from ledgerlane.sources.checksum_index import ChecksumIndex
-
-    ledger = ledger_rows(spark, [md5(X)])
-    index = ChecksumIndex(os.path.join(area, "index"))
-    index.build(ledger)
-    run = ledger_rows(spark, [md5(Y), md5(X)])
-    index.merge("run-1", run)
-    once = sorted(tuple(r) for r in index.read(spark).collect())
-    index.merge("run-1", run)
-    assert sorted(tuple(r) for r in index.read(spark).collect()) == once == sorted([(md5(X), False), (md5(Y), False)])
+@pytest.mark.parametrize("backend", ["csv", "table"])
+def test_rows_logged_outside_an_ingest_count_as_seen(spark, area, backend):
+    src, dst, ledger = setup(spark, area, {"a": X}, {}, backend=backend)
+    ingest(spark, src, dst, ledger)
+    ledger.append(ledger_rows(spark, [md5(Y)]))
+    make_tree(src, {"copy": Y})
+    assert {r.File: r.outcome for r in ingest(spark, src, dst, ledger).collect()} == {"copy": "CHECKSUM_EXISTS"}
+
+
+def test_names_keep_their_outer_spaces(spark, area):
+    src, dst, ledger = setup(spark, area, {" lead.csv": X, "trail ": Y}, {}, [])
+    ingest(spark, src, dst, ledger)
+    assert {" lead.csv", "trail "} <= {r.File for r in ledger.read(spark).collect()}
+
+
+def test_windows_feeds_log_windows_paths(spark, area):
+    src, dst, ledger = setup(spark, area, {"x.csv": X}, {}, [])
+    rows = ingest(spark, src, dst, ledger, source_label="C:/ingest/source/").collect()
+    assert [r.Source for r in rows] == ["C:\\ingest\\source\\x.csv"]
+
+
+def test_a_later_session_finds_the_journal_of_a_table_ledger(spark):
+    other = spark.newSession()
+    for ledger in (TableLedger("t"), TableLedger("t", "/data/t")):
+        assert default_journal(spark, ledger) == default_journal(other, ledger)
+
+
+def test_files_are_dealt_out_over_tasks(spark, area):
+    make_tree(area, {f"many/{i}": b"%d" % i for i in range(400)})
+    hashed = with_checksum(regular_files(list_directories(spark, [f"{area}/many"])))
+    assert hashed.select(F.spark_partition_id().alias("p")).distinct().count() > 4
+
