@@ -15,7 +15,7 @@ import numpy as np
 
 from ledgerlane.llm.textspans import _BYTE_VALUES, Texts, span_hashes
 
-MAX_KNOWN = 1 << 21
+MAX_KNOWN = 1 << 20
 
 #: First two bytes of the UTF-8 forms of white space beyond ASCII; U+0085 and U+00A0 are whole.
 _WIDE_SPACE = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a", b"\xe2\x80", b"\xe2\x81", b"\xe3\x80")
