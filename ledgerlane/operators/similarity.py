@@ -4,10 +4,9 @@
   record repeated inside a file is one row; pairs are then found by joining
   on the record value (null-safe, NaN equal to NaN as Spark normalises it in
   join keys), and each pair's overlap is summed.
-* Near-duplicate files use MinHash locality-sensitive hashing
-  (``pyspark.ml.feature.MinHashLSH``): candidate pairs share a min-hash in
-  some hash table, and their Jaccard distance is then computed exactly on
-  the hashed line sets.
+* Near-duplicate files are found by MinHash bands within each feed: only sets
+  of lines that agree on every min-hash of some band become candidates, and
+  their Jaccard similarity is then computed exactly on the hashed lines.
 * Lineage families are connected components of the bipartite graph of names
   and checksums (``ledgerlane.operators.components``): every file is linked to
   the first one of its name and the first one of its content.
@@ -26,6 +25,9 @@ from ledgerlane.sources.records import RECORD_COLUMNS
 
 VALUE_COLUMNS = [c for c in RECORD_COLUMNS if c != "_c0"]
 
+# A pair of similarity 0.85 is missed once in 2 million, 0.75 once in 2,000; one of 0.1 is compared once in 500 times.
+BANDS, BAND_ROWS = 20, 4
+
 
 def record_value_counts(records: DataFrame, key_cols: list[str]) -> DataFrame:
     """(key columns, record value columns, n): each distinct record value per file with its count."""
@@ -112,43 +114,58 @@ def version_diff(counts: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(line_sets: DataFrame, min_similarity: float = 0.75, slack: float = 0.1,
-                    num_hash_tables: int = 24, num_features: int = 1 << 24, seed: int = 7) -> DataFrame:
+def near_duplicate_candidates(sets: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
+    """(config_id, key_a, key_b): pairs of one feed's sets that agree on all min-hashes of some band.
+
+    ``sets``: config_id, key, hashes (array of distinct longs).  Two sets of
+    Jaccard similarity s agree on a band with probability s ** ``rows``.
+    """
+    smallest = [
+        F.array_min(F.transform("hashes", lambda h, seed=seed: F.xxhash64(h, F.lit(seed)))) for seed in range(bands * rows)
+    ]
+    signed = sets.where(F.size("hashes") > 0).select("config_id", "key", F.array(*smallest).alias("_m"))
+    keys = F.array(*[F.xxhash64(*[F.col("_m")[b * rows + r] for r in range(rows)]) for b in range(bands)])
+    filed = materialize(signed.select("config_id", "key", F.posexplode(keys).alias("band", "bucket")))
+    a, b = filed.withColumnRenamed("key", "key_a"), filed.withColumnRenamed("key", "key_b")
+    return a.join(b, ["config_id", "band", "bucket"]).where("key_a < key_b").select("config_id", "key_a", "key_b").distinct()
+
+
+def near_duplicates(line_sets: DataFrame, min_similarity: float = 0.75) -> DataFrame:
     """Pairs of files of one feed whose line sets have Jaccard similarity >= ``min_similarity``.
 
     ``line_sets``: config_id, drop_id, checksum, lines (array of distinct
-    strings).  Candidates come from MinHash LSH with a distance
-    threshold widened by ``slack``; the reported similarity is exact on the
-    hashed line sets, then filtered at ``min_similarity``.
+    strings).  Files with the same lines are one set, however often they were
+    sent; sets are compared once and the pairs then expanded to their files.
+    The similarity is exact on 64-bit hashes of the lines.  Files without
+    lines match nothing.
     """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-
-    tf = HashingTF(inputCol="lines", outputCol="features", numFeatures=num_features, binary=True)
-    # An empty set gets one marker line of its own, so it can be hashed yet
-    # matches nothing (a filter on the set would be pushed down and make the
-    # optimizer build every set twice).
-    marker = F.array(F.concat(F.lit("\u0000empty:"), F.col("drop_id").cast("string")))
-    vec = tf.transform(
-        line_sets.withColumn("lines", F.when(F.size("lines") > 0, F.col("lines")).otherwise(marker))
+    hashes = F.array_sort(F.transform("lines", lambda line: F.xxhash64(line)))
+    files = materialize(
+        line_sets.select("config_id", "drop_id", "checksum", hashes.alias("hashes"))
+        .withColumn("key", F.xxhash64("hashes"))
+    )
+    sets = materialize(files.groupBy("config_id", "key").agg(F.first("hashes").alias("hashes")))
+    a, b = (sets.select("config_id", F.col("key").alias(f"key_{x}"), F.col("hashes").alias(f"_{x}")) for x in "ab")
+    shared = F.size(F.array_intersect("_a", "_b"))
+    alike = (
+        near_duplicate_candidates(sets).join(a, ["config_id", "key_a"]).join(b, ["config_id", "key_b"])
+        .select("config_id", "key_a", "key_b", (shared / (F.size("_a") + F.size("_b") - shared)).alias("est_similarity"))
+        .where(F.col("est_similarity") >= min_similarity)
+    )
+    equal = sets.where(F.size("hashes") > 0).select(
+        "config_id", F.col("key").alias("key_a"), F.col("key").alias("key_b"), F.lit(1.0).alias("est_similarity")
+    )
+    # Contents are paired before files, so a file sent many times is never compared with itself.
+    sent = [
+        files.select("config_id", F.col("key").alias(f"key_{x}"), F.col("checksum").alias(f"_c{x}"), F.col("drop_id").alias(f"_d{x}"))
+        for x in "ab"
+    ]
+    contents = [f.drop(f"_d{x}").distinct() for f, x in zip(sent, "ab")]
+    pairs = alike.unionByName(equal).join(contents[0], ["config_id", "key_a"]).join(contents[1], ["config_id", "key_b"])
+    pairs = pairs.where(F.when(F.col("key_a") == F.col("key_b"), F.col("_ca") < F.col("_cb")).otherwise(F.col("_ca") != F.col("_cb")))
+    return pairs.join(sent[0], ["config_id", "key_a", "_ca"]).join(sent[1], ["config_id", "key_b", "_cb"]).select(
+        "config_id", F.least("_da", "_db").alias("drop_a"), F.greatest("_da", "_db").alias("drop_b"), "est_similarity"
     )
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_hash_tables, seed=seed)
-    model = lsh.fit(vec)
-    max_distance = min(1.0, 1.0 - min_similarity + slack)
-    pairs = model.approxSimilarityJoin(vec, vec, max_distance, distCol="distance")
-    return pairs.select(
-        F.col("datasetA.config_id").alias("config_id"),
-        F.col("datasetA.drop_id").alias("drop_a"),
-        F.col("datasetB.drop_id").alias("drop_b"),
-        F.col("datasetA.checksum").alias("_ca"),
-        F.col("datasetB.checksum").alias("_cb"),
-        (F.lit(1.0) - F.col("distance")).alias("est_similarity"),
-        F.col("datasetB.config_id").alias("_cfg_b"),
-    ).where(
-        (F.col("config_id") == F.col("_cfg_b"))
-        & (F.col("drop_a") < F.col("drop_b"))
-        & (F.col("_ca") != F.col("_cb"))
-        & (F.col("est_similarity") >= F.lit(min_similarity))
-    ).select("config_id", "drop_a", "drop_b", "est_similarity")
 
 
 def lineage_families(nodes: DataFrame) -> DataFrame:

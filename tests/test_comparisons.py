@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pytest
 
+from ledgerlane.operators.similarity import near_duplicate_candidates, near_duplicates
 from ledgerlane.plans import comparisons, history
 from ledgerlane.sources.records import RECORD_COLUMNS
 from tests.brute import file_text, landing, load, md5, parseable_files, records_of
@@ -102,6 +103,22 @@ def test_near_duplicates_within_tolerance(spark, data_dir):
         assert exact[pair] >= 0.65 and abs(est - exact[pair]) <= 0.1
 
 
+def test_near_duplicate_candidates_are_few(spark):
+    # made-up sets for the test: 300 that share a tenth of their lines, and two versions of one file
+    common = list(range(10))
+    sets = [(1, k, common + list(range(100 * k, 100 * k + 90))) for k in range(1, 301)]
+    sets.append((1, 999, sets[0][2][:-2]))
+    frame = spark.createDataFrame(sets, "config_id long, key long, hashes array<long>")
+    found = {(r["key_a"], r["key_b"]) for r in near_duplicate_candidates(frame).collect()}
+    assert (1, 999) in found and len(found) < 300
+
+
+def test_equal_lines_under_different_checksums(spark):
+    files = [(1, 1, "x", ["a", "b"]), (1, 2, "x", ["a", "b"]), (1, 3, "y", ["b", "a"]), (2, 4, "y", ["a", "b"]), (1, 5, "z", []), (1, 6, "w", [])]
+    frame = spark.createDataFrame(files, "config_id long, drop_id long, checksum string, lines array<string>")
+    assert sorted(tuple(r) for r in near_duplicates(frame).collect()) == [(1, 1, 3, 1.0), (1, 2, 3, 1.0)]
+
+
 def test_distinct_checksum_estimate_within_five_percent(spark, data_dir):
     ledger = load(data_dir, "trace_log")
     files = landing(data_dir)
