@@ -164,7 +164,11 @@ def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -
     lacks are null), plus ``n_fields``, ``n_schema`` and ``bad_value`` for the
     malformed-row judgement.
     """
-    lines = record_lines(files)
+    return parse_lines(record_lines(files), output_schema)
+
+
+def parse_lines(lines: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -> DataFrame:
+    """``parse_records`` from ``line``, one row for each record, instead of the files' bytes."""
     keep = [c for c in lines.columns if c not in ("line", "schema_names", "schema_types")]
     names, types = F.col("schema_names"), F.col("schema_types")
     # Stage 1: fields of the line.  Stage 2: each output column's raw text and
