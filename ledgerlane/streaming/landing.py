@@ -1,19 +1,19 @@
-"""Streaming ingest: each micro-batch of newly arrived landing files is judged and logged.
+"""Streaming ingest: each micro-batch of newly arrived landing files is judged, moved and logged.
 
-State lives in one Parquet dataset under ``state_dir``, one partition per
-micro-batch:
+State lives under ``state_dir``:
 
 * ``batches/batch_id=N``  the audit rows of micro-batch N, with the bytes of
   the files it accepted (the destination's new files)
-
-The ledger is the stored ledger plus every partition's audit rows; the
-destination is the stored destination plus every partition's accepted
-files.  Micro-batch N is judged against the partitions of batches *before*
-N only, and skips its write when a committed partition already exists.  A
-micro-batch replayed after a crash therefore reaches the same decisions and
-writes nothing twice, so a restarted stream neither skips nor repeats a
-drop.  Files of one run do not see each other's checksums; a batch holding
-several runs orders them as the batch job does.
+* ``known/before=N``  the distinct checksums and names known before
+  micro-batch N, written every ``COMPACT_EVERY`` batches, so that a batch reads
+  one such table and the few batches since, however long the stream has run
+
+Micro-batch N is judged against the stored ledger and destination and the
+batches *before* N only, and skips its write when a committed partition
+already exists.  A micro-batch replayed after a crash therefore reaches the
+same decisions and writes nothing twice, so a restarted stream neither skips
+nor repeats a drop.  Files of one run do not see each other's checksums; a
+batch holding several runs orders them as the batch job does.
 """
 
 from __future__ import annotations
@@ -24,71 +24,102 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlane import fsutil
 from ledgerlane.functions.outcomes import ACCEPTED, message_text, state_text
+from ledgerlane.functions.times import format_ledger_time
 from ledgerlane.operators.classify import classify
 from ledgerlane.operators.moves import move_files
 from ledgerlane.operators.replay import first_judgments
+from ledgerlane.sources.ledger import CsvLedger, TableLedger
 
 AUDIT_COLUMNS = ("drop_id", "run_id", "config_id", "File", "Cheksum", "outcome", "State", "Message", "size")
 
 
+COMPACT_EVERY = 20
+
+
 class LandingStreamIngest:
-    """foreachBatch handler of the streaming ingest."""
+    """foreachBatch handler of the streaming ingest.
 
-    def __init__(self, state_dir: str, stored_ledger: DataFrame, stored_destination: DataFrame):
+    With a ``ledger``, every micro-batch's audit rows are appended to it after
+    its files have moved.  A stop between the append and its mark may repeat
+    those rows; later decisions do not change.
+    """
+
+    def __init__(self, state_dir: str, stored_ledger: DataFrame, stored_destination: DataFrame,
+                 ledger: CsvLedger | TableLedger | None = None, compact_every: int = COMPACT_EVERY):
         self.state_dir = state_dir.rstrip("/")
         self.stored_ledger = stored_ledger.select("config_id", "Cheksum")
         self.stored_destination = stored_destination.select("config_id", "rel_path")
-        self._base_frames: tuple[DataFrame, DataFrame] | None = None
+        self.ledger = ledger
+        self.compact_every = compact_every
         self._batch_schema = None
 
     @property
     def batches_dir(self) -> str:
         return f"{self.state_dir}/batches"
 
-    def _base(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """Distinct stored checksums and names, written once under the state folder.
-
-        Later micro-batches read these small distinct tables instead of
-        de-duplicating the whole stored ledger again.
-        """
-        if self._base_frames is None:
-            seen_dir, names_dir = f"{self.state_dir}/base_seen", f"{self.state_dir}/base_names"
-            if not fsutil.exists(f"{seen_dir}/_SUCCESS"):
-                self.stored_ledger.distinct().write.mode("overwrite").parquet(seen_dir)
-            if not fsutil.exists(f"{names_dir}/_SUCCESS"):
-                self.stored_destination.distinct().write.mode("overwrite").parquet(names_dir)
-            self._base_frames = (
-                spark.read.schema(self.stored_ledger.schema).parquet(seen_dir),
-                spark.read.schema(self.stored_destination.schema).parquet(names_dir),
-            )
-        return self._base_frames
+    def _part(self, batch_id: int) -> str:
+        return f"{self.batches_dir}/batch_id={batch_id}"
 
-    def _earlier(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Committed partitions of batches before ``batch_id`` (schema read once)."""
-        if not fsutil.exists(self.batches_dir):
+    def _since(self, spark: SparkSession, begin: int, batch_id: int) -> DataFrame | None:
+        """Checksums and accepted names of the micro-batches from ``begin`` up to ``batch_id``, not included."""
+        parts = [p for p in map(self._part, range(begin, batch_id)) if fsutil.exists(f"{p}/_SUCCESS")]
+        if not parts:
             return None
         if self._batch_schema is None:
-            self._batch_schema = spark.read.parquet(self.batches_dir).schema
-        return spark.read.schema(self._batch_schema).parquet(self.batches_dir).where(F.col("batch_id") < batch_id)
+            self._batch_schema = spark.read.parquet(parts[0]).schema
+        name = F.when(F.col("outcome") == ACCEPTED, F.col("File"))
+        return spark.read.schema(self._batch_schema).parquet(*parts).select("config_id", "Cheksum", name.alias("rel_path"))
+
+    def _known(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """(config_id, Cheksum, rel_path): what is logged and taken before micro-batch ``batch_id``."""
+        root = f"{self.state_dir}/known"
+        written = [int(d.removeprefix("before=")) for d in fsutil.subdirectories(root) if fsutil.exists(f"{root}/{d}/_SUCCESS")]
+        begin = max((n for n in written if n <= batch_id), default=None)
+        if begin is None:
+            known, begin = self.stored_ledger.unionByName(self.stored_destination, allowMissingColumns=True), 0
+            compact = True
+        else:
+            known = spark.read.parquet(f"{root}/before={begin}")
+            compact = batch_id - begin >= self.compact_every
+        since = self._since(spark, begin, batch_id)
+        if since is not None:
+            known = known.unionByName(since)
+        if compact:
+            known.distinct().write.mode("overwrite").parquet(f"{root}/before={batch_id}")
+            known = spark.read.parquet(f"{root}/before={batch_id}")
+        return known
+
+    def _log(self, spark: SparkSession, part: str) -> None:
+        """Append the audit rows of one micro-batch to the ledger, once it is committed."""
+        if self.ledger is None or fsutil.exists(f"{part}/_LOGGED"):
+            return
+        rows = spark.read.parquet(part)
+        for column in ("source_path", "target_path", "modified"):
+            if column not in rows.columns:
+                rows = rows.withColumn(column, F.lit(None).cast("timestamp" if column == "modified" else "string"))
+        self.ledger.init(spark)
+        self.ledger.append(
+            rows.select(
+                "File", F.col("source_path").alias("Source"), F.col("target_path").alias("Destination"), "State", "Cheksum",
+                "Message", F.col("size").cast("string").alias("Size"), format_ledger_time(F.col("modified")).alias("LastModifiedDate"),
+            )
+        )
+        fsutil.touch(f"{part}/_LOGGED")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        part = f"{self.batches_dir}/batch_id={batch_id}"
+        part = self._part(batch_id)
         if not fsutil.exists(f"{part}/_SUCCESS"):
-            ledger, destination = self._base(spark)
-            earlier = self._earlier(spark, batch_id)
-            if earlier is not None:
-                ledger = ledger.unionByName(earlier.select("config_id", "Cheksum"))
-                destination = destination.unionByName(
-                    earlier.where(F.col("outcome") == ACCEPTED).select("config_id", F.col("File").alias("rel_path"))
-                )
+            known = self._known(spark, batch_id)
+            ledger = known.where("Cheksum is not null").select("config_id", "Cheksum")
+            destination = known.where("rel_path is not null").select("config_id", "rel_path")
             files = batch.select("drop_id", "run_id", "config_id", "file_name", "checksum", "size")
             if batch.select("run_id").distinct().limit(2).count() <= 1:
                 # one run: every file is judged against the same snapshot
                 judged = classify(files, ledger, destination)
             else:
                 judged = first_judgments(files, batch_run_order(batch), ledger, destination)
-            extra = [c for c in ("content", "source_path", "target_path") if c in batch.columns]
+            extra = [c for c in ("content", "source_path", "target_path", "modified") if c in batch.columns]
             accepted = F.col("outcome") == ACCEPTED
             rows = judged.join(batch.select("drop_id", *extra), "drop_id").select(
                 "drop_id", "run_id", "config_id",
@@ -96,12 +127,13 @@ class LandingStreamIngest:
                 state_text(F.col("outcome")).alias("State"), message_text(F.col("outcome")).alias("Message"),
                 "size",
                 # only accepted files' bytes are kept: they are the destination's new files
-                *[F.when(accepted, F.col(c)).alias(c) for c in extra],
+                *[F.when(accepted, F.col(c)).alias(c) if c == "content" else F.col(c) for c in extra],
             )
             rows.write.mode("overwrite").parquet(part)
         if "source_path" in batch.columns:
             done = spark.read.parquet(part).where(F.col("outcome") == ACCEPTED)
             move_files(done.select("source_path", "target_path")).count()
+        self._log(spark, part)
 
 
 def batch_run_order(batch: DataFrame) -> DataFrame:

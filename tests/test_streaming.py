@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerlane.plans import history
 from ledgerlane.plans.records import feed_schemas
+from ledgerlane.plans.ingest import ingest
+from ledgerlane.sources.files import list_directories, with_checksum
 from ledgerlane.sources.landing import landing_files
+from ledgerlane.sources.ledger import CsvLedger
 from ledgerlane.sources.records import output_columns, parse_records
 from ledgerlane.sources.tables import Tables
 from ledgerlane.streaming.convert import converted_output, start_accepted_conversion
@@ -53,7 +56,8 @@ def test_restarted_stream_equals_batch_decisions(spark, small_dir):
     arrivals = os.path.join(area, "arrivals")
     os.makedirs(arrivals)
     schema = spark.read.parquet(staged).schema
-    handler = LandingStreamIngest(os.path.join(area, "state"), t.trace_log, t.destination_entries)
+    ledger = CsvLedger(os.path.join(area, "ledger"))
+    handler = LandingStreamIngest(os.path.join(area, "state"), t.trace_log, t.destination_entries, ledger, compact_every=3)
     checkpoint = os.path.join(area, "checkpoint")
     half = len(paths) // 2
     # first start sees only the first runs; the second resumes from the checkpoint
@@ -69,6 +73,10 @@ def test_restarted_stream_equals_batch_decisions(spark, small_dir):
     want = sorted((r["drop_id"], r["outcome"]) for r in history.streaming_decisions(t).collect())
     assert got == want
 
+    logged = ledger.read(spark).select("File", "Cheksum", "State", "Message", "Size")
+    audited = spark.read.parquet(handler.batches_dir).select("File", "Cheksum", "State", "Message", F.col("size").cast("string"))
+    assert sorted(map(tuple, logged.collect())) == sorted(map(tuple, audited.collect()))
+
     counts_dir = os.path.join(area, "counts")
     start_outcome_counts(spark, handler, counts_dir, os.path.join(area, "ck-counts")).awaitTermination()
     start_outcome_counts(spark, handler, counts_dir, os.path.join(area, "ck-counts")).awaitTermination()
@@ -93,3 +101,38 @@ def test_restarted_stream_equals_batch_decisions(spark, small_dir):
     )
     expected_rows = parse_records(files).select("config_id", *output_columns())
     assert sorted(map(repr, converted.collect())) == sorted(map(repr, expected_rows.collect()))
+
+
+def test_stream_moves_and_logs_as_the_batch_ingest(spark):
+    area = tempfile.mkdtemp(prefix="ledgerlane-stream-")
+    # made-up files for the test: new, taken name, repeated content
+    waves = [{"a.csv": "1", "b.csv": "2"}, {"a.csv": "3", "c.csv": "2"}, {"d.csv": "4", "e.csv": "1"}]
+    ledgers, places = [], []
+    for kind in ("batch", "stream"):
+        ledger = CsvLedger(os.path.join(area, kind, "ledger"))
+        ledger.init(spark)
+        target = os.path.join(area, kind, "destination")
+        os.makedirs(target)
+        names = spark.createDataFrame([], "config_id long, rel_path string")
+        handler = LandingStreamIngest(os.path.join(area, "state"), names.selectExpr("config_id", "rel_path as Cheksum"), names, ledger)
+        for number, wave in enumerate(waves):
+            source = os.path.join(area, kind, f"landing{number}")
+            os.makedirs(source)
+            for name, text in wave.items():
+                with open(os.path.join(source, name), "w") as f:
+                    f.write(text)
+            if kind == "batch":
+                ingest(spark, source, target, ledger)
+                continue
+            files = with_checksum(list_directories(spark, [source])).select(
+                F.xxhash64("path").alias("drop_id"), F.lit(number).cast("long").alias("run_id"), F.lit(0).cast("long").alias("config_id"),
+                "file_name", "checksum", "size", "modified", F.col("path").alias("source_path"),
+                F.concat(F.lit(target + "/"), "file_name").alias("target_path"),
+            )
+            arrived = spark.createDataFrame(files.collect(), files.schema)
+            for _ in range(2):
+                handler(arrived, number)
+        ledgers.append(sorted(tuple(r) for r in ledger.read(spark).select("File", "State", "Cheksum", "Message", "Size").collect()))
+        places.append({n: open(os.path.join(target, n)).read() for n in os.listdir(target)})
+    assert ledgers[0] == ledgers[1] and len(ledgers[0]) == 6
+    assert places[0] == places[1] == {"a.csv": "1", "b.csv": "2", "d.csv": "4"}
