@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.operators.components import connected_components
@@ -120,9 +120,10 @@ def near_duplicate_candidates(sets: DataFrame, bands: int = BANDS, rows: int = B
     ``sets``: config_id, key, hashes (array of distinct longs).  Two sets of
     Jaccard similarity s agree on a band with probability s ** ``rows``.
     """
-    smallest = [
-        F.array_min(F.transform("hashes", lambda h, seed=seed: F.xxhash64(h, F.lit(seed)))) for seed in range(bands * rows)
-    ]
+    def smallest_hash(seed: int) -> Column:
+        return F.array_min(F.transform("hashes", lambda h: F.xxhash64(h, F.lit(seed))))
+
+    smallest = [smallest_hash(seed) for seed in range(bands * rows)]
     signed = sets.where(F.size("hashes") > 0).select("config_id", "key", F.array(*smallest).alias("_m"))
     keys = F.array(*[F.xxhash64(*[F.col("_m")[b * rows + r] for r in range(rows)]) for b in range(bands)])
     filed = materialize(signed.select("config_id", "key", F.posexplode(keys).alias("band", "bucket")))

@@ -107,7 +107,7 @@ def test_near_duplicate_candidates_are_few(spark):
     # made-up sets for the test: 300 that share a tenth of their lines, and two versions of one file
     common = list(range(10))
     sets = [(1, k, common + list(range(100 * k, 100 * k + 90))) for k in range(1, 301)]
-    sets.append((1, 999, sets[0][2][:-2]))
+    sets.append((1, 999, [5_000_000, *reversed(sets[0][2][:-2])]))
     frame = spark.createDataFrame(sets, "config_id long, key long, hashes array<long>")
     found = {(r["key_a"], r["key_b"]) for r in near_duplicate_candidates(frame).collect()}
     assert (1, 999) in found and len(found) < 300
