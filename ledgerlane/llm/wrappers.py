@@ -14,7 +14,9 @@ larger a group than others.
 
 Menus, headers, footers, side bars, notices, adverts, forms and comments are told
 by their elements and by the words of their classes and ids, also within an
-article.  A block ends where a block element begins or ends; its white space
+article.  An element that holds the page's main element or only articles is none
+of these, nor is a form, or an element that such a word only helps to name, if it
+holds half of the page's text.  A block ends where a block element begins or ends; its white space
 becomes single spaces.  Null and empty pages have an empty text; pages without a
 readable host are treated as one host.
 """
@@ -52,6 +54,18 @@ ASIDE_WORDS = frozenset(
     " header menu nav navbar navigation newsletter notice notices popup promo related replies reply respond share sharing"
     " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+#: Words of names that say what an element has or lacks ("has-sidebar"), and of names of layouts ("content-sidebar").
+HAVING = frozenset("has have no with without".split())
+LAYOUT_WORDS = frozenset("article body content layout main page post".split())
+#: Elements whose begin tag ends open elements, up to the element that holds them all.
+IMPLIED_ENDS = (
+    {"li": (("li",), ("ul", "ol", "menu", "td", "th")), "option": (("option",), ("select",))}
+    | dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "td", "th")))
+    | dict.fromkeys(("td", "th"), (("td", "th"), ("table", "tr")))
+    | {"tr": (("tr", "td", "th"), ("table",))}
+    | dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr"), ("table",)))
+)
 _RAW = "script|style|noscript|template|iframe|object|textarea|title"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -61,11 +75,45 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _SPACE = re.compile(r"\s+")
 
 
-def _is_aside(name: str, rest: str) -> bool:
-    if name in ASIDE:
-        return True
-    words = (w for m in _NAMED.finditer(rest) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()))
-    return name not in ("html", "body") and any(w in ASIDE_WORDS for w in words)
+def _beside(name: str, rest: str) -> int:
+    """How sure an element is beside the article: 0 not at all, 1 by a part of a name, 2 by a whole one, 3 a comment."""
+    sure = 0 if name not in ASIDE else 1 if name == "form" else 2
+    if name in ("html", "body"):
+        return sure
+    for m in _NAMED.finditer(rest):
+        for token in (m[1] or m[2] or m[3] or "").lower().split():
+            words = [w for w in re.split(r"[^a-z0-9]+", token) if w]
+            if ASIDE_WORDS.isdisjoint(words) or not HAVING.isdisjoint(words):
+                continue
+            whole = words[-1] in ASIDE_WORDS and LAYOUT_WORDS.isdisjoint(words)
+            sure = max(sure, 1 if not whole else 3 if words[-1] in COMMENT_WORDS else 2)
+    return sure
+
+
+def _skipped(names: list[str], parents: list[int], sure: list[int], sizes: list[int]) -> list[bool]:
+    """Which elements are beside the article; ``sizes`` is the text outside links directly in each."""
+    def within(values: list[int]) -> list[int]:  # sums over all that an element holds; parents come before children
+        sums = list(values)
+        for e in range(len(sums) - 1, 0, -1):
+            sums[parents[e]] += sums[e]
+        return sums
+
+    def below(marked: list[bool]) -> list[bool]:
+        for e in range(1, len(marked)):
+            marked[e] = marked[e] or marked[parents[e]]
+        return marked
+
+    mains = within([int(n == "main") for n in names])
+    sure = [0 if m else s for m, s in zip(mains, sure)]
+    total = sum(sizes)
+    if not any(n in ("article", "main") and not gone for n, gone in zip(names, below([s > 0 for s in sure]))):
+        comments = below([s == 3 for s in sure])
+        articles = within([int(n == "article" and not c) for n, c in zip(names, comments)])
+        held = within(sizes)
+        sure = [0 if a and 2 * h >= total else s for a, h, s in zip(articles, held, sure)]
+    surely = below([s > 1 for s in sure])
+    left = within([0 if gone else size for gone, size in zip(surely, sizes)])
+    return below([s > 1 or (s == 1 and 2 * held < left[0]) or (s == 1 and not held) for s, held in zip(sure, left)])
 
 
 def read_page(html: str) -> Iterator[tuple[str, str, str]]:
@@ -73,40 +121,54 @@ def read_page(html: str) -> Iterator[tuple[str, str, str]]:
 
     Kinds are ``open`` and ``close`` for block elements, ``text`` and ``link``
     for text outside and inside links.  ``path`` names the open block elements.
+    An element without an end tag ends where the next of its kind begins or its
+    parent ends.
     """
-    stack, at, beside, depth, link = [], 0, "", 0, False
+    names, parents, paths, sure, sizes = [""], [0], [""], [0], [0]  # by element; 0 is the page
+    events: list[tuple[str, int, str]] = []
+    at, now, link = 0, 0, -1  # link: the element in which the open link began
     for m in [*_MARKUP.finditer(html), None]:
         until = m.start() if m else len(html)
-        if until > at and not beside:
-            yield "link" if link else "text", "/".join(stack), html[at:until]
+        if until > at:
+            events.append(("text" if link < 0 else "link", now, html[at:until]))
+            if link < 0:
+                sizes[now] += len(html[at:until].strip())
         if not m:
-            return
+            break
         at, name = m.end(), (m["name"] or "").lower()
-        if beside:  # until its own element ends
-            if name == beside and name not in VOID:
-                depth += -1 if m["end"] else 1
-                beside = beside if depth else ""
-            continue
         if m["raw"] or name == "br":
-            yield "link" if link else "text", "/".join(stack), " "
+            events.append(("text" if link < 0 else "link", now, " "))
         elif name == "a":
-            link = not m["end"]
+            link = -1 if m["end"] else now
         elif name and name not in INLINE:
             if m["end"]:
-                if name in stack:
-                    while stack.pop() != name:
-                        pass
-                yield "close", "/".join(stack), name
-            elif name not in VOID and _is_aside(name, m["rest"]):
-                beside, depth = name, 1
-                yield "close", "/".join(stack), name
+                ended = now
+                while ended and names[ended] != name:
+                    ended = parents[ended]
+                now = parents[ended] if ended else now
             else:
-                # A paragraph or list item ends where the next one begins.
-                if stack and stack[-1] in ("p", "li", "td", "tr", "dd", "dt", "option") and (stack[-1] == name or stack[-1] == "p"):
-                    stack.pop()
+                if names[now] == "p":
+                    now = parents[now]
+                ends, holders = IMPLIED_ENDS.get(name, ((), ()))
+                above = now if ends else 0
+                while above and names[above] not in holders:
+                    now = parents[above] if names[above] in ends else now
+                    above = parents[above]
                 if name not in VOID:
-                    stack.append(name)
-                yield "open", "/".join(stack), name
+                    names.append(name)
+                    parents.append(now)
+                    paths.append(f"{paths[now]}/{name}" if now else name)
+                    sure.append(_beside(name, m["rest"]))
+                    sizes.append(0)
+                    now = len(names) - 1
+            link = -1 if link > now else link
+            events.append(("close" if m["end"] else "open", now, name))
+    skipped = _skipped(names, parents, sure, sizes)
+    for kind, element, text in events:
+        if not skipped[element]:
+            yield kind, paths[element], text
+        elif kind == "open":
+            yield "close", paths[parents[element]], text
 
 
 def page_stream(html: str) -> list:
