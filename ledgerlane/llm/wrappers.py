@@ -4,11 +4,13 @@ Pages of a host come from templates.  A page is read as a stream of structural
 tags and text slots, and the streams of a host are aligned one after the other:
 what all have in common stays, a group that only some have becomes optional, and
 neighbouring copies of a group become one repeated group.  The result is a
-regular expression without alternatives, the host's *wrapper*.  It tells which
-slots of the template hold the article: those below an article or main element
-or, where a host has none, below the element that holds most text outside links.
+regular expression without alternatives, the host's *wrapper*.  It tells where
+the article is: below an article or main element or, where a page has none, in
+the smallest element that covers all slots whose text differs between the host's
+pages.  Text that all pages have in the same slot is the template's.  Of a single
+page no text is known to be the template's, so all of it counts.
 
-Equal streams are counted once, and a host's distinct streams are merged in
+Streams of one shape are merged where they are read, and a host's distinct streams are merged in
 shares before the shares are merged, so a host with a third of all pages is no
 larger a group than others.
 
@@ -25,8 +27,10 @@ from __future__ import annotations
 
 import json
 import re
+from base64 import b64encode
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -66,6 +70,9 @@ IMPLIED_ENDS = (
     | {"tr": (("tr", "td", "th"), ("table",))}
     | dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr"), ("table",)))
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold one piece of a text, which goes on in those beside them.
+TEXT_ELEMENTS = HEADINGS | frozenset("blockquote dd dt figcaption li p pre td th".split())
 _RAW = "script|style|noscript|template|iframe|object|textarea|title"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -116,15 +123,15 @@ def _skipped(names: list[str], parents: list[int], sure: list[int], sizes: list[
     return below([s > 1 or (s == 1 and 2 * held < left[0]) or (s == 1 and not held) for s, held in zip(sure, left)])
 
 
-def read_page(html: str) -> Iterator[tuple[str, str, str]]:
-    """(kind, path, text) of a page outside the elements beside the article.
+def read_page(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
+    """(kind, path, place, text) of a page outside the elements beside the article.
 
     Kinds are ``open`` and ``close`` for block elements, ``text`` and ``link``
-    for text outside and inside links.  ``path`` names the open block elements.
-    An element without an end tag ends where the next of its kind begins or its
+    for text outside and inside links.  ``path`` names the open block elements,
+    ``place`` has their numbers on the page.  An element without an end tag ends where the next of its kind begins or its
     parent ends.
     """
-    names, parents, paths, sure, sizes = [""], [0], [""], [0], [0]  # by element; 0 is the page
+    names, parents, paths, places, sure, sizes = [""], [0], [""], [()], [0], [0]  # by element; 0 is the page
     events: list[tuple[str, int, str]] = []
     at, now, link = 0, 0, -1  # link: the element in which the open link began
     for m in [*_MARKUP.finditer(html), None]:
@@ -158,6 +165,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, str]]:
                     names.append(name)
                     parents.append(now)
                     paths.append(f"{paths[now]}/{name}" if now else name)
+                    places.append((*places[now], len(places)))
                     sure.append(_beside(name, m["rest"]))
                     sizes.append(0)
                     now = len(names) - 1
@@ -166,40 +174,95 @@ def read_page(html: str) -> Iterator[tuple[str, str, str]]:
     skipped = _skipped(names, parents, sure, sizes)
     for kind, element, text in events:
         if not skipped[element]:
-            yield kind, paths[element], text
+            yield kind, paths[element], places[element], text
         elif kind == "open":
-            yield "close", paths[parents[element]], text
+            yield "close", paths[parents[element]], places[parents[element]], text
+
+
+def read_blocks(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
+    """As ``read_page``, with the parts of each block as one text, a ``link`` if nothing is outside links; no ends."""
+    parts, plain, where = [], False, ("", ())
+    for kind, path, place, text in [*read_page(html), ("close", "", (), "")]:
+        if kind in ("text", "link"):
+            parts.append(text)
+            plain = plain or (kind == "text" and not text.isspace())
+            where = path, place
+            continue
+        block = _SPACE.sub(" ", unescape("".join(parts))).strip()
+        if block:
+            yield "text" if plain else "link", *where, block
+        parts, plain = [], False
+        if kind == "open":
+            yield kind, path, place, ""
+
+
+def text_mark(path: str, text: str) -> str:
+    """A short hash of a block's text and the names of the elements around it."""
+    return b64encode(blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=9).digest()).decode()
 
 
 def page_stream(html: str) -> list:
-    """The page's tags and text slots (``#path`` with the number of characters outside links)."""
+    """The page's tags (``<path``) and text slots (``#path=`` and the marks of the texts in it)."""
     stream: list = []
-    for kind, path, text in read_page(html):
+    for kind, path, _, text in read_blocks(html):
         if kind == "open":
             stream.append(f"<{path}")
-        elif kind in ("text", "link") and text.strip() and not (stream and stream[-1] == f"#{path}"):
-            stream.append(f"#{path}")
+        else:
+            slot = f"#{path}={text_mark(path, text)}"
+            if stream and shape(stream[-1]) == f"#{path}":
+                stream[-1] = _together(stream[-1], slot)
+            else:
+                stream.append(slot)
     return fold(stream)
 
 
+def shape(node: str | list) -> str | list:
+    """A node without the marks of its texts: ``#path`` is a slot whose text differs between pages."""
+    if isinstance(node, list):
+        return [shape(n) for n in node]
+    return node.partition("=")[0] if node[0] == "#" else node
+
+
+def _together(first: str | list, second: str | list) -> str | list:
+    """One node for two of one shape that follow each other on a page."""
+    if isinstance(first, list):
+        return [_together(a, b) for a, b in zip(first, second)]
+    if first[0] != "#" or "=" not in first or "=" not in second:
+        return shape(first)
+    return f"{first},{second.partition('=')[2]}"
+
+
+def agree(one: str | list, other: str | list) -> str | list:
+    """What two nodes of one shape have in common: a slot keeps its texts only where both have the same."""
+    if one == other:
+        return one
+    return [agree(a, b) for a, b in zip(one, other)] if isinstance(one, list) else shape(one)
+
+
 def fold(nodes: list, longest: int = 8) -> list:
     """``nodes`` with neighbouring copies of a group (of up to ``longest`` nodes) as one repeated group ``["+", ...]``."""
     out: list = []
+    shapes: list = []  # of the nodes in out
     for node in nodes:
         out.append(node)
+        shapes.append(shape(node))
         again = True
         while again:
             again = False
             for n in range(1, min(longest, len(out) - 1) + 1):
-                group, before = out[-n:], out[-n - 1]
+                group, before = shapes[-n:], shapes[-n - 1]
                 if isinstance(before, list) and before == ["+", *group]:
-                    del out[-n:]
-                elif len(out) >= 2 * n and out[-2 * n : -n] == group and not (n == 1 and isinstance(group[0], list)):
-                    out[-2 * n :] = [["+", *group]]
+                    joined = _together(out[-n - 1], ["+", *out[-n:]])
+                    size = n + 1
+                elif len(out) >= 2 * n and shapes[-2 * n : -n] == group and not (n == 1 and isinstance(group[0], list)):
+                    joined = ["+", *_together(out[-2 * n : -n], out[-n:])]
+                    size = 2 * n
                 elif n == 1 and isinstance(group[0], list) and before == group[0]:
-                    del out[-1:]
+                    joined = _together(out[-2], out[-1])
+                    size = 2
                 else:
                     continue
+                out[-size:], shapes[-size:] = [joined], [shape(joined)]
                 again = True
                 break
     return out
@@ -207,30 +270,41 @@ def fold(nodes: list, longest: int = 8) -> list:
 
 def _repeat_alike(nodes: list, other: list) -> list:
     """``nodes`` with single groups that ``other`` repeats as repeated groups too."""
-    for group in [n for n in other if isinstance(n, list) and n[0] == "+"]:
-        size = len(group) - 1
+    for group in [shape(n) for n in other if isinstance(n, list) and n[0] == "+"]:
+        size, shapes = len(group) - 1, shape(nodes)
         for k in range(len(nodes) - size, -1, -1):
-            if nodes[k : k + size] == group[1:]:
-                nodes = [*nodes[:k], group, *nodes[k + size :]]
+            if shapes[k : k + size] == group[1:]:
+                nodes = [*nodes[:k], ["+", *nodes[k : k + size]], *nodes[k + size :]]
+                shapes = [*shapes[:k], group, *shapes[k + size :]]
     return nodes
 
 
 def align(wrapper: list, other: list) -> list:
-    """One wrapper for what both match: nodes that only one has become optional groups ``["?", ...]``."""
+    """One wrapper for what both match.
+
+    Nodes that only one has become optional groups ``["?", ...]``, and slots whose
+    texts differ, or that are optional, lose the marks of their texts.
+    """
+    if shape(wrapper) == shape(other):
+        return agree(wrapper, other)
     wrapper, other = _repeat_alike(wrapper, other), _repeat_alike(other, wrapper)
 
     def bare(nodes: list) -> list:  # an optional group also aligns with its nodes
-        return [json.dumps(n[1:] if isinstance(n, list) and n[0] == "?" else [n]) for n in nodes]
+        return [json.dumps(n[1:] if isinstance(n, list) and n[0] == "?" else [n]) for n in shape(nodes)]
 
     def optional(nodes: list) -> list:
-        return [n if isinstance(n, list) and n[0] == "?" else ["?", n] for n in nodes]
+        return [n if isinstance(n, list) and n[0] == "?" else ["?", n] for n in shape(nodes)]
 
     merged: list = []
     for kind, a, b, c, d in SequenceMatcher(None, bare(wrapper), bare(other), autojunk=False).get_opcodes():
         if kind == "equal":
-            merged += [x if isinstance(x, list) and x[0] == "?" else y for x, y in zip(wrapper[a:b], other[c:d])]
+            for x, y in zip(wrapper[a:b], other[c:d]):
+                either = [n for n in (x, y) if isinstance(n, list) and n[0] == "?"]
+                merged.append(either[0] if either else agree(x, y))
         else:
-            merged += optional(wrapper[a:b]) + optional([n for n in other[c:d] if ["?", n] not in merged and n not in merged])
+            merged += optional(wrapper[a:b])
+            known = shape(merged)
+            merged += optional([n for n in shape(other[c:d]) if ["?", n] not in known and n not in known])
     return fold(merged)
 
 
@@ -242,83 +316,107 @@ def _slots(nodes: list) -> Iterator[str]:
             yield node[1:]
 
 
+def template_texts(wrapper: list) -> list[str]:
+    """The marks of the texts that all pages have; none where no text differs, as with a single page."""
+    slots = [slot.partition("=") for slot in _slots(wrapper)]
+    return sorted({m for _, _, marks in slots for m in marks.split(",") if m}) if any(not same for _, same, _ in slots) else []
+
+
 def article_root(wrapper: list) -> str | None:
     """The path below which the wrapper's slots hold the article; None if no element says so."""
+    paths = {slot.partition("=")[0] for slot in _slots(wrapper)}
     for wanted in ("article", "main"):
-        roots = {path[: path.find(wanted) + len(wanted)] for path in _slots(wrapper) if wanted in path.split("/")}
+        roots = {path[: path.find(wanted) + len(wanted)] for path in paths if wanted in path.split("/")}
         if roots:
             return min(roots, key=lambda r: (r.count("/"), r))
     return None
 
 
 def _merge(frame: pd.DataFrame) -> pd.DataFrame:
-    wrapper: list | None = None
-    for stream in frame["wrapper"].sort_values():
-        nodes = json.loads(stream)
-        wrapper = nodes if wrapper is None else align(wrapper, nodes)
-    return pd.DataFrame({"host": frame["host"].iloc[:1], "wrapper": [json.dumps(wrapper)], "root": [article_root(wrapper)]})
+    wrapper: list = []
+    for k, stream in enumerate(frame.sort_values(["shape", "wrapper"])["wrapper"]):
+        wrapper = align(wrapper, json.loads(stream)) if k else json.loads(stream)
+    return pd.DataFrame({"host": frame["host"].iloc[:1], "shape": [json.dumps(shape(wrapper))], "wrapper": [json.dumps(wrapper)]})
+
+
+def _conclude(frame: pd.DataFrame) -> pd.DataFrame:
+    merged = _merge(frame)
+    wrapper = json.loads(merged["wrapper"].iloc[0])
+    return merged.drop(columns="shape").assign(root=[article_root(wrapper)], template=[",".join(template_texts(wrapper))])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Of all hosts in ``pages`` (host, html): the wrapper as JSON, and the ``root`` below which it has the article."""
+    """Of all hosts in ``pages`` (host, html) with text: the wrapper as JSON, the ``root`` below which it has the article
+    where an element says so, and the marks of the ``template``'s own texts."""
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [json.dumps(page_stream(h or "")) for h in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.string())], ["host", "wrapper"])
-
-    schema = "host string, wrapper string"
+            found: dict[tuple[str, str], list] = {}
+            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                stream = page_stream(html or "")
+                if any(_slots(stream)):
+                    key = host, json.dumps(shape(stream))
+                    found[key] = agree(found.get(key, stream), stream)
+            rows = [(*key, json.dumps(stream)) for key, stream in found.items()]
+            columns = [pa.array([r[k] for r in rows], pa.string()) for k in range(3)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "shape", "wrapper"])
+
+    schema = "host string, shape string, wrapper string"
     distinct = pages.select("host", "html").mapInArrow(streams, schema).distinct()
-    shares = distinct.groupBy("host", F.pmod(F.hash("wrapper"), F.lit(SHARES)).alias("share"))
-    merged = shares.applyInPandas(lambda key, frame: _merge(frame).drop(columns="root"), schema)
-    return merged.groupBy("host").applyInPandas(_merge, f"{schema}, root string")
-
-
-def main_text(html: str, root: str | None) -> str:
-    """The blocks of the article, one per line; ``root`` is where the host's wrapper has it."""
-    parts = list(read_page(html))
-    names = {"/".join(p.split("/")[: k + 1]) for _, p, _ in parts for k in range(p.count("/") + 1)}
-    if root not in names:
-        own = article_root([f"#{p}" for kind, p, t in parts if kind in ("text", "link") and t.strip()])
-        root = own if own is not None else _densest(parts)
-    blocks, block = [], []
-    for kind, path, text in [*parts, ("close", "", "")]:
-        if kind in ("open", "close"):
-            blocks.append(_SPACE.sub(" ", unescape("".join(block))).strip())
-            block = []
-        elif path == root or path.startswith(f"{root}/") or not root:
-            block.append(text)
-    return "\n".join(b for b in blocks if b)
-
-
-def _densest(parts: list[tuple[str, str, str]]) -> str:
-    """The parent of the blocks that hold most text outside links."""
-    sizes: dict[str, int] = {}
-    for kind, path, text in parts:
-        if kind == "text":
-            parent = path.rpartition("/")[0] if path.rpartition("/")[2] in ("p", "li", "h1", "h2", "h3", "h4", "blockquote", "pre") else path
-            sizes[parent] = sizes.get(parent, 0) + len(text.strip())
-    return max(sorted(sizes), key=sizes.get, default="")
+    shares = distinct.groupBy("host", F.pmod(F.hash("shape"), F.lit(SHARES)).alias("share"))
+    merged = shares.applyInPandas(lambda key, frame: _merge(frame), schema)
+    return merged.groupBy("host").applyInPandas(_conclude, "host string, wrapper string, root string, template string")
+
+
+def main_text(html: str, root: str | None, template: str = "") -> str:
+    """The blocks of the article, one per line; ``root`` is where the host's wrapper has it, ``template`` its own texts."""
+    parts = list(read_blocks(html))
+    blocks = [p for p in parts if p[0] != "open"]
+    if root is None or not any(p == root or p.startswith(f"{root}/") for _, p, _, _ in parts):
+        root = article_root([f"#{p}" for _, p, _, _ in blocks])
+    if root is None:
+        return "\n".join(_differing(blocks, frozenset(template.split(","))))
+    return "\n".join(text for _, p, _, text in blocks if p == root or p.startswith(f"{root}/"))
+
+
+def _differing(blocks: list[tuple[str, str, tuple[int, ...], str]], template: frozenset[str]) -> list[str]:
+    """The texts in the smallest element that covers all text that is not the template's.
+
+    Elements in it that hold nothing but the template's texts are left out.
+    Links alone do not widen it, unless they are headings.
+    """
+    def holder(path: str, place: tuple[int, ...]) -> tuple[int, ...]:
+        return place[:-1] if path.rpartition("/")[2] in TEXT_ELEMENTS else place
+
+    own = [(kind, path, holder(path, place)) for kind, path, place, text in blocks if text_mark(path, text) not in template]
+    covered = [h for kind, path, h in own if kind == "text" or path.rpartition("/")[2] in HEADINGS] or [h for _, _, h in own]
+    if not covered:
+        return []
+    first, last = min(covered), max(covered)
+    cover = first[: next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))]
+    holding = {element for _, _, h in own for element in h}
+    held = [(holder(path, place), text) for _, path, place, text in blocks]
+    return [text for h, text in held if h[: len(cover)] == cover and (not h or h[-1] in holding)]
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html and any others) with the article's ``text``, in place of html and of a column of that name."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     given = pages.drop("text").withColumn("_host", host)
-    wrappers = materialize(infer_wrappers(given.select(F.col("_host").alias("host"), "html")).select("host", "root"))
+    wrappers = materialize(infer_wrappers(given.select(F.col("_host").alias("host"), "html")).select("host", "root", "template"))
     kept = [c for c in given.columns if c not in ("html", "_host")]
-    joined = given.join(wrappers.withColumnsRenamed({"host": "_host", "root": "_root"}), "_host")
+    joined = given.join(wrappers.withColumnsRenamed({"host": "_host", "root": "_root", "template": "_template"}), "_host", "left")
     schema = T.StructType([*given.select(*kept).schema, T.StructField("text", T.StringType())])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "html", 8 << 20):
-                both = zip(part.column("html").to_pylist(), part.column("_root").to_pylist())
-                texts = [main_text(html or "", root) for html, root in both]
+                rows = zip(*(part.column(c).to_pylist() for c in ("html", "_root", "_template")))
+                texts = [main_text(html or "", root, template or "") for html, root, template in rows]
                 columns = [*(part.column(c) for c in kept), pa.array(texts, pa.string())]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    return joined.select(*kept, "html", "_root").mapInArrow(run, schema)
+    return joined.select(*kept, "html", "_root", "_template").mapInArrow(run, schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
