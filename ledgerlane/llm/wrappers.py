@@ -10,17 +10,17 @@ the smallest element that covers all slots whose text differs between the host's
 pages.  Text that all pages have in the same slot is the template's.  Of a single
 page no text is known to be the template's, so all of it counts.
 
-Streams of one shape are merged where they are read, and a host's distinct streams are merged in
-shares before the shares are merged, so a host with a third of all pages is no
+Streams of one shape are merged where they are read.  A host's shapes are merged
+in rounds of groups of bounded size, so a host with a third of all pages is no
 larger a group than others.
 
 Menus, headers, footers, side bars, notices, adverts, forms and comments are told
 by their elements and by the words of their classes and ids, also within an
-article.  An element that holds the page's main element or only articles is none
-of these, nor is a form, or an element that such a word only helps to name, if it
-holds half of the page's text.  A block ends where a block element begins or ends; its white space
-becomes single spaces.  Null and empty pages have an empty text; pages without a
-readable host are treated as one host.
+article.  An element that holds the page's main element or its only articles is
+none of these, nor is a form, or an element that such a word only helps to name,
+if it holds half of the page's text.  A block ends where a block element begins or
+ends; its white space becomes single spaces.  Null and empty pages have an empty
+text; pages without a readable host are treated as one host.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ledgerlane.llm.textspans import slices
 from ledgerlane.session import materialize
 
-SHARES = 16
+#: So many shapes of a host's pages are merged by one task at a time, on average.
+GROUP = 64
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark picture q s samp small source"
@@ -345,26 +346,48 @@ def _conclude(frame: pd.DataFrame) -> pd.DataFrame:
     return merged.drop(columns="shape").assign(root=[article_root(wrapper)], template=[",".join(template_texts(wrapper))])
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
+def _by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all wrappers (host, shape, wrapper) of one host and shape."""
+    found: dict[tuple[str, str], str] = {}
+    for batch in batches:
+        for host, form, wrapper in zip(*(batch.column(c).to_pylist() for c in ("host", "shape", "wrapper"))):
+            known = found.setdefault((host, form), wrapper)
+            if known != wrapper:
+                found[host, form] = json.dumps(agree(json.loads(known), json.loads(wrapper)))
+    columns = [*zip(*found), tuple(found.values())] if found else [(), (), ()]
+    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["host", "shape", "wrapper"])
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The streams of pages (host, html) with text, one row for each host and shape in a batch."""
+    for batch in batches:
+        streams = [page_stream(html or "") for html in batch.column("html").to_pylist()]
+        rows = [(host, json.dumps(shape(s)), json.dumps(s)) for host, s in zip(batch.column("host").to_pylist(), streams) if any(_slots(s))]
+        columns = [pa.array([r[k] for r in rows], pa.string()) for k in range(3)]
+        yield from _by_shape(iter([pa.RecordBatch.from_arrays(columns, ["host", "shape", "wrapper"])]))
+
+
+def deal(wrappers: DataFrame, group: int) -> DataFrame | None:
+    """``wrappers`` with a ``share`` that has about ``group`` rows of a host; None if no host has more rows than that."""
+    counts = wrappers.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") > group)
+    if counts.isEmpty():
+        return None
+    shares = F.ceil(F.coalesce("n", F.lit(1)) / group)
+    return wrappers.join(counts, "host", "left").select(*wrappers.columns, F.pmod(F.xxhash64("shape"), shares).alias("share"))
+
+
+def infer_wrappers(pages: DataFrame, group: int = GROUP) -> DataFrame:
     """Of all hosts in ``pages`` (host, html) with text: the wrapper as JSON, the ``root`` below which it has the article
-    where an element says so, and the marks of the ``template``'s own texts."""
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[tuple[str, str], list] = {}
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                stream = page_stream(html or "")
-                if any(_slots(stream)):
-                    key = host, json.dumps(shape(stream))
-                    found[key] = agree(found.get(key, stream), stream)
-            rows = [(*key, json.dumps(stream)) for key, stream in found.items()]
-            columns = [pa.array([r[k] for r in rows], pa.string()) for k in range(3)]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "shape", "wrapper"])
+    where an element says so, and the marks of the ``template``'s own texts.
 
+    Hosts with more than ``group`` shapes are merged in several rounds of groups of about that size.
+    """
     schema = "host string, shape string, wrapper string"
-    distinct = pages.select("host", "html").mapInArrow(streams, schema).distinct()
-    shares = distinct.groupBy("host", F.pmod(F.hash("shape"), F.lit(SHARES)).alias("share"))
-    merged = shares.applyInPandas(lambda key, frame: _merge(frame), schema)
-    return merged.groupBy("host").applyInPandas(_conclude, "host string, wrapper string, root string, template string")
+    found = pages.select("host", "html").mapInArrow(_streams, schema)
+    wrappers = materialize(found.repartition("host", "shape").mapInArrow(_by_shape, schema))
+    while (dealt := deal(wrappers, group)) is not None:
+        wrappers = materialize(dealt.groupBy("host", "share").applyInPandas(lambda key, frame: _merge(frame), schema))
+    return wrappers.groupBy("host").applyInPandas(_conclude, "host string, wrapper string, root string, template string")
 
 
 def main_text(html: str, root: str | None, template: str = "") -> str:
