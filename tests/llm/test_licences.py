@@ -1,6 +1,8 @@
 """Licence phrases and notices against a plain reading of words and sets."""
 
+import math
 import re
+import textwrap
 
 from ledgerlane.llm import licences
 
@@ -20,10 +22,13 @@ def plainly(i, text):
         if places:
             base.add(label)
     for label, template in licences.TEMPLATES.items():
-        wants = set(words_of(template))
-        for line in (text or "").split("\n"):
-            share = len(wants & set(words_of(line))) / len(wants)
-            if share >= licences.CONTAINMENT:
+        wants, run = set(words_of(template)), math.ceil(len(words_of(template)) / licences.CONTAINMENT)
+        if len(wants & set(words)) < licences.CONTAINMENT * len(wants):
+            continue
+        for k in range(len(words)):
+            held = wants & set(words[k : k + run])
+            share = len(held) / len(wants)
+            if share >= licences.CONTAINMENT and licences.TELLING.get(label, words[k]) in {*held, words[k]}:
                 labels.add(label)
                 score = max(score, share)
     ends = (min(at), max(at)) if at else (None, None)
@@ -52,3 +57,22 @@ def test_job(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
     got = {r.doc_id: tuple(r) for r in licences.licence_notices(spark, small_dir).collect()}
     assert got == {r.doc_id: plainly(r.doc_id, r.text) for r in rows}
+
+
+def test_notices_wrapped_over_lines(spark):
+    wrapped = {
+        "agpl-notice": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero General"
+                       " Public License as published\n# by the Free Software Foundation, either version 3",
+        "mpl-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL */",
+        "bsd-notice": "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.",
+        "mit-text": "\n".join(textwrap.wrap(licences.TEMPLATES["mit-text"], 70)),
+        "bsd-text": "\n".join(textwrap.wrap(licences.TEMPLATES["bsd-text"].replace(
+            " THIS SOFTWARE IS", " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+            " products derived from this software without specific prior written permission. THIS SOFTWARE IS", 1), 70)),
+        "": "This program is free software: you can redistribute it and/or modify it under\nthe terms of the GNU General Public License"
+            " as published by the Free Software Foundation",
+    }
+    before = "int main ( ) { return 0 ; }\n" * 150
+    rows = [(label, before + text) for label, text in wrapped.items()]
+    got = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: set(r.labels.split(",")) - {"gpl", ""} for r in got} == {label: {label} - {""} for label in wrapped}
