@@ -1,15 +1,11 @@
 """Removal of passages that an earlier document already holds.
 
-Documents are parsed relative to the corpus, as relative Lempel-Ziv
-compression does: the reference of a document is every document with a
-smaller id, and a *factor* is a stretch of words that can be copied from the
-reference.  A factor grows word by word for as long as its last ``length``
-words stand in the reference.  Where one factor ends and the next begins, the
-stretches across the boundary are looked up too, so a repeat that two factors
-share is still found.  Every factor is thus at least ``length`` words long,
-and its words are cut from the document.
-
-The reference is indexed in blocks by the hash of each stretch.  A task first
+Every stretch of ``length`` consecutive words is looked up by its hash among those
+of all documents.  If a document with a smaller id holds it, all its words are cut.
+Stretches overlap, so a longer passage goes as a whole, also where its parts come
+from different documents.
+
+The stretches are indexed in blocks.  A task first
 settles the repeats among its own documents and sends only what its smallest
 document holds, so a passage that millions of documents share reaches its
 block once per task.  Overlapping stretches mostly have the same smallest hash of
