@@ -8,7 +8,7 @@ regular expression without alternatives, the host's *wrapper*.  It tells where
 the article is: below an article or main element or, where a page has none, in
 the smallest element that covers all slots whose text differs between the host's
 pages.  Text that all pages have in the same slot is the template's.  Of a single
-page no text is known to be the template's, so all of it counts.
+page, or of copies of one, no text is known to be the template's, so all of it counts.
 
 Streams of one shape are merged where they are read.  A host's shapes are merged
 in rounds of groups of bounded size, so a host with a third of all pages is no
@@ -405,12 +405,17 @@ def _differing(blocks: list[tuple[str, str, tuple[int, ...], str]], template: fr
     """The texts in the smallest element that covers all text that is not the template's.
 
     Elements in it that hold nothing but the template's texts are left out.
-    Links alone do not widen it, unless they are headings.
+    Links alone do not widen it, unless they are headings.  Where a page shares most
+    of its text with all others, they are copies of one article, and all text counts.
     """
     def holder(path: str, place: tuple[int, ...]) -> tuple[int, ...]:
         return place[:-1] if path.rpartition("/")[2] in TEXT_ELEMENTS else place
 
-    own = [(kind, path, holder(path, place)) for kind, path, place, text in blocks if text_mark(path, text) not in template]
+    shared = [text_mark(path, text) in template for _, path, _, text in blocks]
+    sizes = [len(text) if kind == "text" else 0 for kind, _, _, text in blocks]
+    if 2 * sum(size for size, same in zip(sizes, shared) if same) > sum(sizes):
+        shared = [False] * len(blocks)
+    own = [(kind, path, holder(path, place)) for (kind, path, place, _), same in zip(blocks, shared) if not same]
     covered = [h for kind, path, h in own if kind == "text" or path.rpartition("/")[2] in HEADINGS] or [h for _, _, h in own]
     if not covered:
         return []
