@@ -31,7 +31,7 @@ from ledgerlane.llm.digests import joined_digests
 from ledgerlane.operators.ordering import with_sequence_index
 from ledgerlane.session import materialize
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 TOKEN_BYTES = 32
 _LAST = np.iinfo(np.int64).max
 _PARTS = pa.schema([
