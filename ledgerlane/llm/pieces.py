@@ -4,7 +4,7 @@ Byte-level tokenizers split a text before they merge bytes, and never across the
 point where white space follows other characters.  Texts are therefore cut
 there; each distinct chunk (white space and the word after it) is encoded when
 it first turns up in a Python worker, and looked up by its 64-bit hash from
-then on.
+then on.  The bytes of all chunks found that way are compared with the texts.
 """
 
 from __future__ import annotations
@@ -55,9 +55,13 @@ class ChunkEncoder:
         self.hashes = np.zeros(0, np.uint64)
         self.place = np.zeros(0, np.int64)
         self.begins, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.bytes, self.from_byte = np.zeros(0, np.uint8), np.zeros(0, np.int64)
 
-    def _learn(self, hashes: np.ndarray, chunks: list[str]) -> None:
-        ids, sizes = self.encode(chunks)
+    def _learn(self, hashes: np.ndarray, chunks: list[bytes]) -> None:
+        ids, sizes = self.encode([c.decode() for c in chunks])
+        lengths = np.array([len(c) for c in chunks])
+        self.from_byte = np.concatenate([self.from_byte, len(self.bytes) + np.cumsum(lengths) - lengths])
+        self.bytes = np.concatenate([self.bytes, np.frombuffer(b"".join(chunks), np.uint8)])
         place = len(self.sizes) + np.arange(len(sizes))
         self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
@@ -82,11 +86,16 @@ class ChunkEncoder:
                 self._forget()
                 new[:] = True
             data = texts.data.tobytes()
-            self._learn(distinct[new], [data[starts[i] : ends[i]].decode() for i in first[new]])
+            self._learn(distinct[new], [data[starts[i] : ends[i]] for i in first[new]])
         place = self.place[np.searchsorted(self.hashes, distinct)][which]
-        sizes = self.sizes[place]
+        if np.array_equal(gather(self.bytes, self.from_byte[place], ends - starts), texts.data):
+            sizes = self.sizes[place]
+            ids = gather(self.ids, self.begins[place], sizes)
+        else:  # two different chunks with one hash
+            data = texts.data.tobytes()
+            ids, sizes = self.encode([data[a:b].decode() for a, b in zip(starts, ends)])
         total = np.concatenate([[0], np.cumsum(sizes)])
-        return gather(self.ids, self.begins[place], sizes), total[np.searchsorted(starts, texts.offsets)]
+        return ids, total[np.searchsorted(starts, texts.offsets)]
 
 
 _encoders: dict[tuple[str, int], ChunkEncoder] = {}

@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+#: Hashes are polynomials over the numbers modulo this prime (2**61 - 1) at one fixed point.
+_PRIME = (1 << 61) - 1
+_POINT = 0x1A2B7C3D5E6F4809
+_INVERSE = pow(_POINT, -1, _PRIME)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -37,19 +39,40 @@ def scramble(values: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64))
 
 
+def _fold(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime, for numbers of 64 bits."""
+    x = (x & np.uint64(_PRIME)) + (x >> np.uint64(61))
+    return np.where(x >= np.uint64(_PRIME), x - np.uint64(_PRIME), x)
+
+
+def _shifted(x: np.ndarray) -> np.ndarray:
+    """``x * 2**32``, not quite reduced; ``x`` has up to 62 bits."""
+    return (x >> np.uint64(29)) + ((x & np.uint64((1 << 29) - 1)) << np.uint64(32))
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime of numbers below it, from their halves of 32 bits."""
+    low, half = np.uint64(0xFFFFFFFF), np.uint64(32)
+    a_low, a_high, b_low, b_high = a & low, a >> half, b & low, b >> half
+    lowest = a_low * b_low
+    return _fold(
+        ((a_high * b_high) << np.uint64(3)) + _shifted(a_high * b_low + a_low * b_high)
+        + (lowest & np.uint64(_PRIME)) + (lowest >> np.uint64(61))
+    )
+
+
 class _Powers:
-    """Powers of the hash multiplier and of its inverse, extended when a longer text comes."""
+    """Powers of the point and of its inverse, extended when a longer text comes."""
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) <= n:
-            size = max(n + 1, 2 * len(self.up))
-            for name, factor in (("up", _MULTIPLIER), ("down", _INVERSE)):
-                steps = np.full(size, factor, dtype=np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
+        while len(self.up) <= n:
+            for name, factor in (("up", _POINT), ("down", _INVERSE)):
+                known = getattr(self, name)
+                step = np.full(len(known), pow(factor, len(known), _PRIME), dtype=np.uint64)
+                setattr(self, name, np.concatenate([known, _times(known, step)]))
         return self.up, self.down
 
 
@@ -59,9 +82,12 @@ _powers = _Powers()
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for every span; equal runs of values get equal hashes."""
     up, down = _powers.upto(len(values))
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    terms = _times(_fold(values), up[: len(values)])
+    # Sums of the halves do not overflow.
+    low, high = (np.concatenate([[np.uint64(0)], np.cumsum(t)]) for t in (terms & np.uint64(0xFFFFFFFF), terms >> np.uint64(32)))
+    sums = _fold(_fold(_shifted(high)) + _fold(low))
+    apart = _fold(sums[ends] + np.uint64(_PRIME) - sums[starts])
+    return scramble(_times(apart, down[starts]) + ((ends - starts).astype(np.uint64) << np.uint64(40)))
 
 
 class Texts:
