@@ -53,9 +53,9 @@ def is_gzip_data(content: Column) -> Column:
 
 
 def maybe_gunzip(content: Column, is_gz: Column) -> Column:
-    """Decompress where ``is_gz`` holds (falling back to the stored bytes), else unchanged.
+    """Decompressed bytes where ``is_gz`` holds (null when they are damaged), else the bytes as they are.
 
     The UDF's input is null for every other row, so only gzip bytes cross
     into the Python worker; the rest pass through in the JVM.
     """
-    return F.coalesce(gunzip(F.when(is_gz, content)), content)
+    return F.when(is_gz, gunzip(F.when(is_gz, content))).otherwise(content)

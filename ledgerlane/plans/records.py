@@ -7,7 +7,7 @@ valid are read.  See ``ledgerlane.sources.records`` for the parse rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.functions.names import is_hidden_name
@@ -127,12 +127,16 @@ def failfast_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def first_line(content: Column, name: Column) -> Column:
+    """A file's first line, without a byte-order mark."""
+    return F.regexp_replace(F.element_at(split_lines(decoded_text(content, name)), 1), "^\ufeff", "")
+
+
 def header_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing files whose first line does not name the schema's columns in order."""
     t = Tables(spark, data_dir)
     files = parseable_landing_files(t).where(F.octet_length("content") > 0)
-    first = F.element_at(split_lines(decoded_text(F.col("content"), F.col("file_name"))), 1)
-    header = F.regexp_replace(first, "^﻿", "")
+    header = first_line(F.col("content"), F.col("file_name"))
     fields = split_fields(F.col("header_text"))
     n = F.size(fields)
 

@@ -1,4 +1,4 @@
-"""The audit ledger: its columns, its typed reading, and its two storage backends.
+"""The audit ledger: its columns, its typed reading, and its storage backends.
 
 A ledger holds one row per file per run, eight text columns, no key.  It is
 append-only: rejected files are logged again on every run, so identical rows
@@ -8,17 +8,19 @@ Backends:
 
 * ``CsvLedger(path)``   a directory of ``;``-separated CSV parts with a header
 * ``TableLedger(name)`` a catalog table of eight string columns, filled by position
+* ``FeedLedgers(path)`` the ledgers of many feeds in one stored table
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlane.functions.outcomes import outcome_from_texts
 from ledgerlane.functions.times import parse_ledger_time
 from ledgerlane.functions.values import digits_only, normalise_message
+from ledgerlane.sources.stored import StoredTable
 
 LEDGER_COLUMNS = (
     "File",
@@ -116,3 +118,44 @@ class TableLedger:
 
     def describe(self) -> str:
         return f"table:{self.name}"
+
+
+FEED_LEDGER_SCHEMA = StructType([StructField("config_id", LongType()), *LEDGER_SCHEMA.fields])
+
+
+class FeedLedgers(StoredTable):
+    """The ledgers of many feeds in one stored table, so that one job can extend them all.
+
+    ``of`` gives the ledger of one feed, for jobs that ingest a single feed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, FEED_LEDGER_SCHEMA)
+
+    def of(self, config_id: int) -> FeedLedger:
+        return FeedLedger(self, config_id)
+
+    def compact(self) -> None:
+        """Drop exact repeats in one commit.  The checksums stay the same, and so do all later decisions."""
+        self.replace(self.read().distinct())
+
+
+class FeedLedger:
+    """One feed's part of ``FeedLedgers``."""
+
+    def __init__(self, ledgers: FeedLedgers, config_id: int):
+        self.ledgers, self.config_id = ledgers, config_id
+        self.name = f"feed-{config_id}"
+        self.location = f"{ledgers.path}/{self.name}"
+
+    def init(self, spark: SparkSession) -> None:
+        """Nothing to prepare: a table without rows can be read."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.ledgers.read().where(F.col("config_id") == self.config_id).select(*LEDGER_COLUMNS)
+
+    def append(self, rows: DataFrame) -> None:
+        self.ledgers.append(rows.withColumn("config_id", F.lit(self.config_id).cast("long")))
+
+    def describe(self) -> str:
+        return f"stored:{self.location}"

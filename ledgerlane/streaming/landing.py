@@ -18,6 +18,8 @@ batch holding several runs orders them as the batch job does.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from ledgerlane.functions.times import format_ledger_time
 from ledgerlane.operators.classify import classify
 from ledgerlane.operators.moves import move_files
 from ledgerlane.operators.replay import first_judgments
-from ledgerlane.sources.ledger import CsvLedger, TableLedger
+from ledgerlane.sources.ledger import CsvLedger, FeedLedgers, TableLedger
 
 AUDIT_COLUMNS = ("drop_id", "run_id", "config_id", "File", "Cheksum", "outcome", "State", "Message", "size")
 
@@ -40,12 +42,13 @@ class LandingStreamIngest:
     """foreachBatch handler of the streaming ingest.
 
     With a ``ledger``, every micro-batch's audit rows are appended to it after
-    its files have moved.  A stop between the append and its mark may repeat
-    those rows; later decisions do not change.
+    its files have moved.  ``FeedLedgers`` take each row into the ledger of its
+    feed, and once only.  With the ledger of a single feed, a stop between the append and its
+    mark may repeat rows; later decisions do not change.
     """
 
     def __init__(self, state_dir: str, stored_ledger: DataFrame, stored_destination: DataFrame,
-                 ledger: CsvLedger | TableLedger | None = None, compact_every: int = COMPACT_EVERY):
+                 ledger: CsvLedger | TableLedger | FeedLedgers | None = None, compact_every: int = COMPACT_EVERY):
         self.state_dir = state_dir.rstrip("/")
         self.stored_ledger = stored_ledger.select("config_id", "Cheksum")
         self.stored_destination = stored_destination.select("config_id", "rel_path")
@@ -89,7 +92,7 @@ class LandingStreamIngest:
             known = spark.read.parquet(f"{root}/before={batch_id}")
         return known
 
-    def _log(self, spark: SparkSession, part: str) -> None:
+    def _log(self, spark: SparkSession, part: str, batch_id: int) -> None:
         """Append the audit rows of one micro-batch to the ledger, once it is committed."""
         if self.ledger is None or fsutil.exists(f"{part}/_LOGGED"):
             return
@@ -97,13 +100,15 @@ class LandingStreamIngest:
         for column in ("source_path", "target_path", "modified"):
             if column not in rows.columns:
                 rows = rows.withColumn(column, F.lit(None).cast("timestamp" if column == "modified" else "string"))
-        self.ledger.init(spark)
-        self.ledger.append(
-            rows.select(
-                "File", F.col("source_path").alias("Source"), F.col("target_path").alias("Destination"), "State", "Cheksum",
-                "Message", F.col("size").cast("string").alias("Size"), format_ledger_time(F.col("modified")).alias("LastModifiedDate"),
-            )
+        rows = rows.select(
+            "config_id", "File", F.col("source_path").alias("Source"), F.col("target_path").alias("Destination"), "State", "Cheksum",
+            "Message", F.col("size").cast("string").alias("Size"), format_ledger_time(F.col("modified")).alias("LastModifiedDate"),
         )
+        if isinstance(self.ledger, FeedLedgers):
+            self.ledger.append(rows, f"batch {batch_id} of {self.state_dir}")
+        else:
+            self.ledger.init(spark)
+            self.ledger.append(rows.drop("config_id"))
         fsutil.touch(f"{part}/_LOGGED")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -133,7 +138,7 @@ class LandingStreamIngest:
         if "source_path" in batch.columns:
             done = spark.read.parquet(part).where(F.col("outcome") == ACCEPTED)
             move_files(done.select("source_path", "target_path")).count()
-        self._log(spark, part)
+        self._log(spark, part, batch_id)
 
 
 def batch_run_order(batch: DataFrame) -> DataFrame:
@@ -158,9 +163,10 @@ def start_landing_ingest(arrivals: DataFrame, handler: LandingStreamIngest, chec
     return writer.start()
 
 
-def audit_rows(spark: SparkSession, handler: LandingStreamIngest) -> DataFrame:
-    """Every audit row the streaming ingest has committed."""
-    return spark.read.parquet(handler.batches_dir).select(*AUDIT_COLUMNS)
+def audit_rows(spark: SparkSession, *handlers: LandingStreamIngest) -> DataFrame:
+    """Every audit row that the streaming ingests have committed."""
+    parts = [spark.read.parquet(h.batches_dir).select(*AUDIT_COLUMNS) for h in handlers]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def start_outcome_counts(spark: SparkSession, handler: LandingStreamIngest, counts_dir: str,

@@ -156,7 +156,7 @@ def file_text(name: str, data: bytes) -> str:
         try:
             data = gzip.decompress(data)
         except (OSError, EOFError, zlib.error):
-            pass
+            return ""
     return data.decode("utf-8", "replace")
 
 

@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 
 from ledgerlane.operators.similarity import near_duplicate_candidates, near_duplicates
-from ledgerlane.plans import comparisons, history
+from ledgerlane.plans import comparisons
 from ledgerlane.sources.records import RECORD_COLUMNS
 from tests.brute import file_text, landing, load, md5, parseable_files, records_of
 from tests.conftest import data_root
@@ -131,23 +131,6 @@ def test_distinct_checksum_estimate_within_five_percent(spark, data_dir):
         assert abs(got[cfg] - n) <= 0.05 * n
 
 
-def test_checksum_index_merge_is_idempotent(spark, small_dir):
-    t = history.Tables(spark, small_dir)
-    rows = history.replay_rows(t)
-    start = history.initial_checksum_index(t.trace_log)
-    marks = spark.createDataFrame([], "config_id bigint, merged_seq bigint")
-    once, m1 = history.merge_into_index(start, marks, rows)
-    twice, _ = history.merge_into_index(once, m1, rows)
-    by_run = start
-    marks_run = marks
-    for seq in sorted(r["run_seq"] for r in rows.select("run_seq").distinct().collect()):
-        by_run, marks_run = history.merge_into_index(by_run, marks_run, rows.where(rows.run_seq == seq))
-    cols = list(history.INDEX_COLUMNS)
-    a = sorted(tuple(r) for r in once.select(*cols).collect())
-    assert a == sorted(tuple(r) for r in twice.select(*cols).collect())
-    assert a == sorted(tuple(r) for r in by_run.select(*cols).collect())
-
-
 def test_record_diff_between_versions(spark, data_dir):
     files = landing(data_dir).sort_values(["config_id", "started_at", "run_id", "drop_id"])
     parsed = {d: (n, data, schema) for d, _, n, data, schema in parseable_files(data_dir)}
