@@ -64,7 +64,15 @@ TEMPLATES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 #: Words without which a notice is that of another licence.
-TELLING = {"agpl-notice": "affero"}
+TELLING = {
+    "agpl-notice": "affero", "apache-2.0": "apache", "bsd-notice": "bsd", "cc-by-notice": "attribution",
+    "gpl-notice": "general", "mit": "mit", "mpl-2.0": "mozilla",
+}
+#: Words that make a notice that of another licence.
+FOREIGN = {
+    "cc-by-notice": ("noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "sharealike", "alike"),
+    "gpl-notice": ("affero", "lesser", "library"),
+}
 CONTAINMENT = 0.85
 MAX_TEMPLATE_WORDS = 10_000
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -100,10 +108,11 @@ def find_phrases(texts: DataFrame, phrases: dict[str, str]) -> DataFrame:
 
 
 def _templates(templates: dict[str, str], containment: float, spark: SparkSession) -> tuple[DataFrame, list[str]]:
-    """(label, words, size, need, run, telling) and the words of all templates; ``run`` is how many words may hold a notice."""
+    """(label, words, size, need, run, telling, foreign) and the words of all templates; ``run`` is how many words may hold a notice."""
     literal = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"), F.lit(_run(text, containment)).alias("run"),
-                                 F.lit(TELLING.get(label)).cast("string").alias("telling")) for label, text in templates.items()])
-    frame = spark.range(1).select(F.inline(literal)).select("label", "run", "telling", F.array_distinct(_words(F.col("text"))).alias("words"))
+                                 F.lit(TELLING.get(label)).cast("string").alias("telling"),
+                                 F.array(*map(F.lit, FOREIGN.get(label, ()))).cast("array<string>").alias("foreign")) for label, text in templates.items()])
+    frame = spark.range(1).select(F.inline(literal)).select("label", "run", "telling", "foreign", F.array_distinct(_words(F.col("text"))).alias("words"))
     frame = frame.select("*", F.size("words").alias("size"))
     frame = frame.select("*", F.ceil(F.col("size") * containment - 1e-9).cast("int").alias("need"))
     vocabulary = [r[0] for r in frame.select(F.explode("words")).distinct().limit(MAX_TEMPLATE_WORDS + 1).collect()]
@@ -130,7 +139,7 @@ def find_notices(documents: DataFrame, templates: dict[str, str], containment: f
     passages = passages.select("key", "passage", F.array_intersect(ordered, F.col("passage")).alias("has"))  # in the order of the first array
     least = min(ceil(len(set(_plain(t))) * containment - 1e-9) for t in templates.values())
 
-    index = frame.select("label", "size", "need", "run", "telling", F.array_intersect(ordered, F.col("words")).alias("wants"))
+    index = frame.select("label", "size", "need", "run", "telling", "foreign", F.array_intersect(ordered, F.col("words")).alias("wants"))
     index = index.select("*", F.posexplode(F.slice("wants", F.lit(1), F.col("size") - F.col("need") + 1)).alias("place", "word"))
     rare = F.array(*[F.lit(r.word) for r in index.select("word").distinct().collect()])
     looked_up = F.explode(F.array_intersect("has", rare)).alias("word")
@@ -141,14 +150,15 @@ def find_notices(documents: DataFrame, templates: dict[str, str], containment: f
     common = F.array_intersect("has", "wants")
     met = met.where((F.size(common) >= F.col("need")) & (F.get(common, F.lit(0)) == F.col("word")))  # each template once
 
-    hits = F.filter(F.transform("passage", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda h: F.array_contains("wants", h["word"]))
+    hits = F.filter(F.transform("passage", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda h: F.array_contains(F.concat("wants", "foreign"), h["word"]))
 
     def held(first: Column) -> Column:
         """How many of the template's words stand in the run that begins with ``first``."""
         run = F.filter("hits", lambda h: (h["at"] >= first["at"]) & (h["at"] < first["at"] + F.col("run")))["word"]
-        return F.when(F.col("telling").isNull() | F.array_contains(run, F.col("telling")), F.size(F.array_distinct(run))).otherwise(0)
+        right = (F.col("telling").isNull() | F.array_contains(run, F.col("telling"))) & ~F.arrays_overlap(run, "foreign")
+        return F.when(right, F.size(F.array_distinct(run))).otherwise(0)
 
-    met = met.select("key", "label", "need", "size", "run", "telling", hits.alias("hits"))
+    met = met.select("key", "label", "need", "size", "run", "telling", "foreign", hits.alias("hits"))
     met = met.select("key", "label", "need", "size", F.array_max(F.transform("hits", held)).alias("common"))
     return met.where("common >= need").select("key", "label", (F.col("common") / F.col("size")).alias("containment"))
 

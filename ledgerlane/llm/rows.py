@@ -15,7 +15,10 @@ def pick(documents: DataFrame, chosen: DataFrame, text: Column | None = None) ->
     times = chosen.groupBy(F.col("doc_id").cast("long").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.count(F.lit(1)).alias("_times")
     )
-    keyed = documents.withColumns({"_key": F.col("doc_id").cast("long"), "_text": F.xxhash64(F.col("text") if text is None else text)})
+    # All columns travel as one, whatever they are called.
+    keyed = documents.select(
+        F.struct("*").alias("given"), F.col("doc_id").cast("long").alias("_key"), F.xxhash64(F.col("text") if text is None else text).alias("_text")
+    )
     found = keyed.join(times, F.col("_key").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
     once = found.where("_times = 1")
-    return once.unionByName(found.where("_times > 1").dropDuplicates(["_key", "_text"])).select(*documents.columns)
+    return once.unionByName(found.where("_times > 1").dropDuplicates(["_key", "_text"])).select("given.*")

@@ -141,7 +141,7 @@ def _cut(length: int, names: list[str], schema: pa.Schema):
             for part in slices(batch, "text"):
                 texts = Texts(part.column("text"))
                 marks = np.zeros(len(texts.starts) + 1, dtype=np.int64)
-                for i, places in enumerate(part.column("_at").to_pylist()):
+                for i, places in enumerate(part.columns[-1].to_pylist()):
                     for place in places or ():
                         begin = texts.first[i] + np.frombuffer(place, np.int32)
                         np.add.at(marks, begin, 1)
@@ -162,7 +162,8 @@ def _cut(length: int, names: list[str], schema: pa.Schema):
                     [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(texts.data[stays]))],
                 )
                 made = {"text": text, "n_words": pa.array(np.diff(texts.first)), "n_removed": pa.array(removed)}
-                columns = [made[n] if n in made else part.column(n) for n in names]
+                given = dict(zip(names, part.columns[:-1]))
+                columns = [made[n] if n in made else given[n] for n in names]
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) for c, f in zip(columns, schema, strict=True)], schema=schema
                 )
@@ -186,9 +187,11 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, block_bytes: int
 
     kept = documents.drop("n_words", "n_removed")
     schema = T.StructType([*kept.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    keyed = kept.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))), "_tag": tag})
+    # All columns travel as one, whatever they are called.
+    keyed = kept.select(F.struct("*").alias("given"), F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("_id"), tag.alias("_tag"))
     joined = keyed.join(by_document.withColumnsRenamed({"id": "_id", "tag": "_tag"}), ["_id", "_tag"], "left")
-    return joined.select(*kept.columns, "_at").mapInArrow(_cut(length, schema.names, to_arrow_schema(schema)), schema)
+    places = "_at" + "_" * max(map(len, kept.columns))  # longer than any name in use
+    return joined.select("given.*", F.col("_at").alias(places)).mapInArrow(_cut(length, schema.names, to_arrow_schema(schema)), schema)
 
 
 def cut_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,15 @@ def test_notices_wrapped_over_lines(spark):
     rows = [(label, before + text) for label, text in wrapped.items()]
     got = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert {r.doc_id: set(r.labels.split(",")) - {"gpl", ""} for r in got} == {label: {label} - {""} for label in wrapped}
+
+
+def test_similar_licences_are_told_apart(spark):
+    notices = [
+        "Licensed under the Mozilla Public License, Version 2.0", "Licensed under the Educational Community License, Version 2.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "This work is licensed under the GNU Lesser General Public License", "Licensed under the Apache License, Version 2.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    ]
+    frame = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licences.scan_licences(frame).collect()}
+    assert found == {0: "", 1: "", 2: "", 3: "gpl", 4: "apache-2.0", 5: "cc-by-notice"}
