@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from ledgerlane.llm.textspans import _BYTE_VALUES, Texts, span_hashes
+from ledgerlane.llm.textspans import Texts, byte_hashes
 
 MAX_KNOWN = 1 << 20
 
@@ -78,7 +78,7 @@ class ChunkEncoder:
         if not len(texts.data):
             return np.zeros(0, np.int32), np.zeros(texts.count + 1, np.int64)
         distinct, first, which = np.unique(
-            span_hashes(_BYTE_VALUES[texts.data], starts, ends), return_index=True, return_inverse=True
+            byte_hashes(texts.data, starts, ends), return_index=True, return_inverse=True
         )
         new = ~self._known(distinct)
         if new.any():

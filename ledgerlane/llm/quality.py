@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlane.llm import linear
-from ledgerlane.llm.textspans import _BYTE_VALUES, Texts, runs_of_words, slices, span_hashes, word_owner
+from ledgerlane.llm.textspans import Texts, byte_hashes, runs_of_words, slices, word_owner
 
 MAX_TRAINING_ROWS = 4000
 MIN_WORDS = 20
@@ -54,7 +54,7 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     starts, ends, line_owner = texts.lines()
     words_in = np.searchsorted(texts.starts, ends) - np.searchsorted(texts.starts, starts)
     starts, ends, line_owner = (x[words_in > 0] for x in (starts, ends, line_owner))
-    repeated, _ = _seen_before(line_owner, span_hashes(_BYTE_VALUES[texts.data], starts, ends))
+    repeated, _ = _seen_before(line_owner, byte_hashes(texts.data, starts, ends))
     at, hashes = runs_of_words(texts.word_hashes(), texts.first, REPEATED_RUN)
     owner = word_owner(texts.first)
     _, twice = _seen_before(owner[at], hashes)

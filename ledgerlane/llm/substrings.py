@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlane.llm.textspans import Texts, runs_of_words, scramble, slices, span_hashes, word_owner
+from ledgerlane.llm.textspans import Texts, run_hashes, runs_of_words, scramble, slices, word_owner
 
 LENGTH = 13
 BLOCK_BYTES = 16 << 20
@@ -92,8 +92,7 @@ def _index(length: int, blocks: int):
                 if not len(at):
                     continue
                 near = min(3, length)
-                begins = np.arange(len(words) - near + 1)
-                anchors = _sliding_min(span_hashes(words, begins, begins + near), length - near + 1)[at]
+                anchors = _sliding_min(run_hashes(words, near), length - near + 1)[at]
                 block = (scramble(anchors) % np.uint64(blocks)).astype(np.int32)
                 ids = part.column("id").fill_null(_LAST).to_numpy()
                 tags = part.column("tag").to_numpy()

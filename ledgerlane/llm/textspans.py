@@ -1,14 +1,15 @@
 """Words, lines and hashes of whole Arrow text columns, as numpy arrays.
 
-The bytes of many texts are handled at once: a span's 64-bit hash comes from
-prefix sums, so every word, line or run of words costs a few array operations
-however long it is.  White space is the six ASCII characters space, tab, line
+The bytes of many texts are handled at once: a word is hashed eight bytes at a
+time and a run of words from runs of half its length, so each costs a few array
+operations.  White space is the six ASCII characters space, tab, line
 feed, vertical tab, form feed and carriage return; it never occurs inside a
 UTF-8 character, so words can be cut on bytes.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,10 +18,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
-#: Hashes are polynomials over the numbers modulo this prime (2**61 - 1) at one fixed point.
-_PRIME = (1 << 61) - 1
-_POINT = 0x1A2B7C3D5E6F4809
-_INVERSE = pow(_POINT, -1, _PRIME)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Longer spans are hashed one by one.
+SHORT_BYTES = 128
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -36,58 +36,46 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64))
-
-
-def _fold(x: np.ndarray) -> np.ndarray:
-    """``x`` modulo the prime, for numbers of 64 bits."""
-    x = (x & np.uint64(_PRIME)) + (x >> np.uint64(61))
-    return np.where(x >= np.uint64(_PRIME), x - np.uint64(_PRIME), x)
-
-
-def _shifted(x: np.ndarray) -> np.ndarray:
-    """``x * 2**32``, not quite reduced; ``x`` has up to 62 bits."""
-    return (x >> np.uint64(29)) + ((x & np.uint64((1 << 29) - 1)) << np.uint64(32))
-
-
-def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Products modulo the prime of numbers below it, from their halves of 32 bits."""
-    low, half = np.uint64(0xFFFFFFFF), np.uint64(32)
-    a_low, a_high, b_low, b_high = a & low, a >> half, b & low, b >> half
-    lowest = a_low * b_low
-    return _fold(
-        ((a_high * b_high) << np.uint64(3)) + _shifted(a_high * b_low + a_low * b_high)
-        + (lowest & np.uint64(_PRIME)) + (lowest >> np.uint64(61))
-    )
-
-
-class _Powers:
-    """Powers of the point and of its inverse, extended when a longer text comes."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        while len(self.up) <= n:
-            for name, factor in (("up", _POINT), ("down", _INVERSE)):
-                known = getattr(self, name)
-                step = np.full(len(known), pow(factor, len(known), _PRIME), dtype=np.uint64)
-                setattr(self, name, np.concatenate([known, _times(known, step)]))
-        return self.up, self.down
-
-
-_powers = _Powers()
-
-
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``values[start:end]`` for every span; equal runs of values get equal hashes."""
-    up, down = _powers.upto(len(values))
-    terms = _times(_fold(values), up[: len(values)])
-    # Sums of the halves do not overflow.
-    low, high = (np.concatenate([[np.uint64(0)], np.cumsum(t)]) for t in (terms & np.uint64(0xFFFFFFFF), terms >> np.uint64(32)))
-    sums = _fold(_fold(_shifted(high)) + _fold(low))
-    apart = _fold(sums[ends] + np.uint64(_PRIME) - sums[starts])
-    return scramble(_times(apart, down[starts]) + ((ends - starts).astype(np.uint64) << np.uint64(40)))
+def _mix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """One hash of two, in this order."""
+    return scramble(one * _MULTIPLIER + other)
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes ``data[start:end]`` of every span; equal bytes get equal hashes."""
+    sizes = ends - starts
+    hashes = sizes.astype(np.uint64)
+    # The eight bytes from each place on, as one number.
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
+    open_ = np.flatnonzero((sizes > 0) & (sizes <= SHORT_BYTES))
+    done = 0
+    while len(open_):
+        left = np.minimum(sizes[open_] - done, 8)
+        piece = eights[starts[open_] + done] << ((8 - left) * 8).astype(np.uint64)
+        hashes[open_] = _mix(hashes[open_], piece)
+        done += 8
+        open_ = open_[sizes[open_] > done]
+    for i in np.flatnonzero(sizes > SHORT_BYTES):
+        digest = hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive hashes, put together from runs of 1, 2, 4, ... of them."""
+    count, level, step, offset, out = len(hashes) - length + 1, hashes, 1, 0, None
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    while True:
+        if length & step:
+            piece = level[offset : offset + count]
+            out = piece if out is None else _mix(out, piece)
+            offset += step
+        if 2 * step > length:
+            return out
+        level = _mix(level[:-step], level[step:])
+        step *= 2
 
 
 class Texts:
@@ -122,7 +110,7 @@ class Texts:
         return cuts[:-1][runs], cuts[1:][runs]
 
     def word_hashes(self) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
+        return byte_hashes(self.data, self.starts, self.ends)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bounds of every line that is not empty, and the text it belongs to; only line feeds end lines."""
@@ -147,7 +135,7 @@ def runs_of_words(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[n
     at = np.arange(len(hashes) - length + 1)
     until = np.repeat(first[1:], np.diff(first))
     at = at[at + length <= until[: len(at)]]
-    return at, span_hashes(hashes, at, at + length)
+    return at, run_hashes(hashes, length)[at]
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
