@@ -1,9 +1,9 @@
 """Logistic regression over hashed word and character n-grams.
 
 A text's features are the hashes of its words, of pairs of neighbouring words,
-and of the characters that words begin and end with.  Models are fitted on the driver from a sample of bounded size,
-whose features Spark tasks extract; they are a few megabytes, whatever the
-corpus holds, and are applied to Arrow batches.
+and of all runs of three to five bytes within words.  Models are fitted on the
+driver from a sample of bounded size, whose features Spark tasks extract; they
+are a few megabytes, whatever the corpus holds, and are applied to Arrow batches.
 """
 
 from __future__ import annotations
@@ -16,44 +16,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.textspans import Texts, runs_of_words, scramble, slices, word_owner
+from ledgerlane.llm.textspans import Texts, eight_bytes, runs_of_words, scramble, slices, word_owner
 
 BITS = 18
+#: Lengths of the runs of bytes within words that are features.
+GRAM_BYTES = (3, 4, 5)
+PART_WORDS = 1 << 17
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _edge(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, last: bool) -> np.ndarray:
-    """The first or last ``size`` bytes of every word as one number; shorter words are filled up with zeros."""
-    value = np.zeros(len(starts), dtype=np.uint64)
-    for k in range(size):
-        at = ends - 1 - k if last else starts + k
-        inside = (at >= starts) & (at < ends)
-        value |= np.where(inside, data[np.where(inside, at, 0)], 0).astype(np.uint64) << np.uint64(8 * k)
-    return scramble(value | np.uint64((2 if last else 1) << 60))
-
-
-def features(texts: Texts, ignore_case: bool) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) pairs, one for every occurrence, in order of the texts within each kind of feature."""
+def features(texts: Texts, ignore_case: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text, feature) pairs, one for every occurrence, in parts of bounded size unless a word is huge."""
     if ignore_case:
         texts.data = _LOWER[texts.data]
-    words = texts.word_hashes()
+    words, owner = texts.word_hashes(), word_owner(texts.first)
     at, pairs = runs_of_words(words, texts.first, 2)
-    owner = word_owner(texts.first)
-    if not len(words):
-        return owner, owner
-    begin = _edge(texts.data, texts.starts, texts.ends, 4, last=False)
-    end = _edge(texts.data, texts.starts, texts.ends, 3, last=True)
-    hashes = np.concatenate([words, pairs, begin, end]) >> np.uint64(64 - BITS)
-    return np.concatenate([owner, owner[at], owner, owner]), hashes.astype(np.int64)
+    eights = eight_bytes(texts.data)
+    yield owner, _index(words)
+    yield owner[at], _index(pairs)
+    for begin in range(0, len(words), PART_WORDS):
+        part = slice(begin, begin + PART_WORDS)
+        sizes = texts.ends[part] - texts.starts[part]
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum())  # bytes up to the end of the word
+        places = np.repeat(texts.ends[part], sizes) - left
+        owners = np.repeat(owner[part], sizes)
+        for size in GRAM_BYTES:
+            inside = left >= size
+            grams = eights[places[inside]] << np.uint64(64 - 8 * size)
+            yield owners[inside], _index(scramble(grams | np.uint64(size)))
+
+
+def _index(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _scale(rows: int, owner: np.ndarray, count: np.ndarray | None = None) -> np.ndarray:
-    return 10 / np.maximum(1, np.bincount(owner, weights=count, minlength=rows))
+def _scale(counts: np.ndarray) -> np.ndarray:
+    return 10 / np.maximum(1, counts)
 
 
 @dataclass
@@ -65,6 +68,9 @@ class Sample:
     index: np.ndarray
     count: np.ndarray
 
+    def sizes(self) -> np.ndarray:
+        return np.bincount(self.owner, weights=self.count, minlength=self.rows)
+
     def only(self, chosen: np.ndarray) -> Sample:
         place = np.cumsum(chosen) - 1
         own = chosen[self.owner]
@@ -82,24 +88,32 @@ class Model:
     slope: float = 1.0
     shift: float = 0.0
 
-    def sums(self, rows: int, owner: np.ndarray, index: np.ndarray, extra: np.ndarray,
-             count: np.ndarray | None = None) -> np.ndarray:
-        values = self.weights[index] if count is None else self.weights[index] * count
-        total = np.bincount(owner, weights=values, minlength=rows)
-        if self.scaled:
-            total = total * _scale(rows, owner, count)
-        return total + extra @ self.extra + self.bias
+    def sums(self, sample: Sample, extra: np.ndarray) -> np.ndarray:
+        """Per row of ``sample``, the weights of its features and of ``extra``."""
+        total = np.bincount(sample.owner, weights=self.weights[sample.index] * sample.count, minlength=sample.rows)
+        return (total * _scale(sample.sizes()) if self.scaled else total) + extra @ self.extra + self.bias
+
+    def probabilities(self, weighed: np.ndarray, extra: np.ndarray) -> np.ndarray:
+        """Of texts with these sums of feature weights."""
+        return _sigmoid(self.slope * (weighed + extra @ self.extra + self.bias) + self.shift)
+
 
-    def probabilities(self, rows: int, owner: np.ndarray, index: np.ndarray, extra: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.slope * self.sums(rows, owner, index, extra) + self.shift)
+def weigh(models: list[Model], texts: Texts, ignore_case: bool) -> np.ndarray:
+    """For each model, the sum of the feature weights of every text."""
+    sums, counts = np.zeros((len(models), texts.count)), np.zeros(texts.count)
+    for owner, index in features(texts, ignore_case):
+        counts += np.bincount(owner, minlength=texts.count)
+        for k, model in enumerate(models):
+            sums[k] += np.bincount(owner, weights=model.weights[index], minlength=texts.count)
+    return np.stack([s * _scale(counts) if m.scaled else s for m, s in zip(models, sums)])
 
 
-def _telling(sample: Sample, target: np.ndarray, sigmas: float) -> np.ndarray:
-    """Features that turn up in one class more often than in the other by more than chance explains."""
+def contrast(sample: Sample, target: np.ndarray) -> np.ndarray:
+    """For each feature, by how many standard errors it is more frequent in rows of the target class than in others."""
     high = target[sample.owner] > 0
     a, b = (np.bincount(sample.index[h], minlength=1 << BITS) + 0.5 for h in (high, ~high))
     n, m = target.sum() + 1, (1 - target).sum() + 1
-    return np.abs(np.log(a / n) - np.log(b / m)) > sigmas * np.sqrt(1 / a + 1 / b)
+    return (np.log(a / n) - np.log(b / m)) / np.sqrt(1 / a + 1 / b)
 
 
 def fit(sample: Sample, target: np.ndarray, extra: np.ndarray | None = None, scaled: bool = False,
@@ -111,12 +125,12 @@ def fit(sample: Sample, target: np.ndarray, extra: np.ndarray | None = None, sca
     sum by its number of features, so that length does not count.
     """
     extra = np.zeros((sample.rows, 0)) if extra is None else extra
-    telling = np.flatnonzero(_telling(sample, target, sigmas))
+    telling = np.flatnonzero(np.abs(contrast(sample, target)) > sigmas)
     place = np.full(1 << BITS, -1)
     place[telling] = np.arange(len(telling))
     kept = place[sample.index] >= 0
     owner, index = sample.owner[kept], place[sample.index[kept]]
-    scale = _scale(sample.rows, sample.owner, sample.count) if scaled else np.ones(sample.rows)
+    scale = _scale(sample.sizes()) if scaled else np.ones(sample.rows)
     count, n = sample.count[kept] * scale[owner], len(telling)
     share = np.clip(target.mean(), 1e-3, 1 - 1e-3)
     values = np.zeros(n + extra.shape[1] + 1)
@@ -161,8 +175,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, columns: list[str],
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                own, index = features(Texts(part.column("text")), ignore_case)
-                both, times = np.unique(own << BITS | index, return_counts=True)
+                found = [np.unique(own << BITS | index, return_counts=True) for own, index in features(Texts(part.column("text")), ignore_case)]
+                both, place = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+                times = np.bincount(place, weights=np.concatenate([f[1] for f in found]))
                 cuts = np.searchsorted(both >> BITS, np.arange(part.num_rows + 1))
                 index, times = (both & ((1 << BITS) - 1)).astype(np.int32), times.astype(np.float32)
                 found = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (index, times)]
@@ -173,5 +188,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, columns: list[str],
     index = np.frombuffer(b"".join(rows.column("found").to_pylist()), np.int32)
     times = np.frombuffer(b"".join(rows.column("times").to_pylist()), np.float32)
     sizes = [len(x) // 4 for x in rows.column("found").to_pylist()]
-    sample = Sample(len(sizes), np.repeat(np.arange(len(sizes)), sizes), index, times)
+    sample = Sample(len(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), index, times)
     return sample, [rows.column(f"y{i}").to_numpy() for i in range(len(columns))]

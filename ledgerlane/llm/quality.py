@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlane.llm import linear
-from ledgerlane.llm.textspans import Texts, byte_hashes, runs_of_words, slices, word_owner
+from ledgerlane.llm.textspans import Texts, byte_hashes, runs_of_words, scramble, slices, word_owner
 
 MAX_TRAINING_ROWS = 4000
 MIN_WORDS = 20
@@ -77,12 +77,12 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_ROW
     sample, (target,) = linear.labelled_sample(documents, known, ["quality"], limit, ignore_case=False)
     if not 0 < target.sum() < len(target):
         return None
-    held_out = np.arange(len(target)) % 4 == 0
+    held_out = scramble(np.arange(len(target))) % np.uint64(4) == 0
     apart = sample.only(held_out)
     none = np.zeros((apart.rows, 0))
     trial = linear.fit(sample.only(~held_out), target[~held_out], scaled=True)
     model = linear.fit(sample, target, scaled=True)
-    linear.calibrate(model, trial.sums(apart.rows, apart.owner, apart.index, none, apart.count), target[held_out])
+    linear.calibrate(model, trial.sums(apart, none), target[held_out])
     return model
 
 
@@ -105,8 +105,8 @@ def judge(documents: DataFrame, model: linear.Model | None, min_probability: flo
                 found["base_failed"] = (n < MIN_WORDS) | (100 * found["n_repeat_words"] > REPEATED_PERCENT * n)
                 found["quality"] = np.ones(texts.count)
                 if shared.value is not None:
-                    pairs = linear.features(texts, ignore_case=False)
-                    found["quality"] = shared.value.probabilities(texts.count, *pairs, np.zeros((texts.count, 0)))
+                    (weighed,) = linear.weigh([shared.value], texts, ignore_case=False)
+                    found["quality"] = shared.value.probabilities(weighed, np.zeros((texts.count, 0)))
                 found["kept"] = ~found["base_failed"] & (found["quality"] >= min_probability)
                 made = [pa.array(found[f.name]).cast(f.type) for f in list(arrow)[len(part.columns):]]
                 yield pa.RecordBatch.from_arrays(

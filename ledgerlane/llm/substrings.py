@@ -1,17 +1,23 @@
 """Removal of passages that an earlier document already holds.
 
-Every stretch of ``length`` consecutive words is looked up by its hash among those
-of all documents.  If a document with a smaller id holds it, all its words are cut.
-Stretches overlap, so a longer passage goes as a whole, also where its parts come
-from different documents.
-
-The stretches are indexed in blocks.  A task first
-settles the repeats among its own documents and sends only what its smallest
-document holds, so a passage that millions of documents share reaches its
-block once per task.  Overlapping stretches mostly have the same smallest hash of
-three words, which picks the block, so a passage goes to few blocks in runs that
-pack well.  The number of blocks follows the size of the corpus, so that each
-fits a task's memory.
+Documents are parsed relative to all earlier ones, as in relative Lempel-Ziv
+compression: a *factor* is a stretch of words that an earlier document holds too, as
+long as it goes on there.  Only factors of ``length`` words or more count, and
+all their words are cut.  Factors overlap, so a longer passage goes as a whole,
+also where its parts come from different documents.
+
+Each factor begins where ``length`` words have the same hash as words of the
+document with the smallest id.  It grows while both go on alike, and its words are
+then compared with those that it copies, so different words never count as equal.
+
+The reference is indexed in blocks.  The smallest hash of four neighbouring words
+picks the block of ``length`` words; it mostly stays the same from one word to the next,
+so documents reach the blocks as short pieces of text that overlap by less than
+``length`` words.  A factor that goes on in another block is found there, and
+the cuts are joined at its boundary.  A task first settles the repeats among its own
+documents and sends only what its smallest document holds, so a passage that
+millions of documents share reaches its block once per task.  The number of
+blocks follows the size of the corpus, so that each fits a task's memory.
 
 Null texts count as empty and lose nothing.  Documents of fewer words than
 ``length`` stay as they are.  Rows that repeat an id are judged each by its own
@@ -29,14 +35,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlane.llm.textspans import Texts, run_hashes, runs_of_words, scramble, slices, word_owner
+from ledgerlane.llm.textspans import Texts, byte_hashes, run_hashes, runs_of_words, scramble, slices, word_owner
 
 LENGTH = 13
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 5 << 20
+#: So many neighbouring words pick a block.
+ANCHOR_WORDS = 4
 MIN_BLOCKS = 64
 _LAST = np.iinfo(np.int64).max
-_INDEX_SCHEMA = "block int, ids binary, tags binary, counts binary, at binary, hashes binary"
-_FOUND_SCHEMA = "id long, tag int, at binary"
+_INDEX_SCHEMA = "block int, ids binary, tags binary, counts binary, begins binary, sizes binary, words binary"
+_FOUND_SCHEMA = "id long, tag int, spans binary"
+_COMPARED_BYTES = 1 << 22
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -61,27 +70,87 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _smallest_holder(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each entry, the smallest id among the entries with its hash."""
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    smallest = np.minimum.reduceat(ids[order], begins)
-    out = np.empty_like(ids)
-    out[order] = np.repeat(smallest, np.diff(np.append(begins, len(order))))
+def _differ(data: np.ndarray, one: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which spans of ``sizes`` bytes from ``one`` on are not those from ``other`` on."""
+    out, begin = np.zeros(len(sizes), bool), 0
+    total = np.cumsum(sizes)
+    while begin < len(sizes):
+        done = total[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(total, done + _COMPARED_BYTES, side="right")))
+        n = sizes[begin:end]
+        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        unlike = data[np.repeat(one[begin:end], n) + step] != data[np.repeat(other[begin:end], n) + step]
+        out[begin:end] = np.bincount(np.repeat(np.arange(end - begin), n)[unlike], minlength=end - begin) > 0
+        begin = end
     return out
 
 
-def _row(block: int, ids, tags, owner, at, hashes: bytes) -> dict:
-    begins = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-    docs = owner[begins]
-    counts = np.diff(np.append(begins, len(owner))).astype(np.int32)
+def copied(data: np.ndarray, bounds: np.ndarray, at: np.ndarray, hashes: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """Which stretches of ``length`` words also stand in a document with a smaller id.
+
+    Word ``k`` is ``data[bounds[k]:bounds[k + 1]]`` with the space after it.
+    Stretches begin at the words ``at``, in ascending order; ``hashes`` and ``ids`` are theirs.
+    """
+    if not len(at):
+        return np.zeros(0, bool)
+    order = np.lexsort((ids, hashes))
+    begins = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+    source = np.empty_like(order)
+    source[order] = order[np.flatnonzero(begins)][np.cumsum(begins) - 1]
+    out = ids[source] < ids
+    found = np.flatnonzero(out)
+    if not len(found):
+        return out
+    # A factor goes on while the next stretch copies the next words of the same place.
+    here, there = at[found], at[source[found]]
+    fresh = np.ones(len(found), bool)
+    fresh[1:] = (np.diff(here) != 1) | (np.diff(there) != 1)
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(found)) - 1
+    sizes, other = (bounds[x[last] + length] - bounds[x[first]] for x in (here, there))
+    wrong = sizes != other
+    alike = np.flatnonzero(~wrong)
+    wrong[alike] = _differ(data, bounds[here[first[alike]]], bounds[there[first[alike]]], sizes[alike])
+    if wrong.any():  # different words with one hash: settle all stretches with such a hash by their words
+        factor = np.cumsum(fresh) - 1
+        for k in np.flatnonzero(np.isin(hashes, hashes[found[wrong[factor]]])):
+            same = np.flatnonzero((hashes == hashes[k]) & (ids < ids[k]))
+            own = data[bounds[at[k]] : bounds[at[k] + length]].tobytes()
+            out[k] = any(data[bounds[at[j]] : bounds[at[j] + length]].tobytes() == own for j in same)
+    return out
+
+
+def _spaced(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """All words with one space after each, and where each begins."""
+    sizes = texts.ends - texts.starts
+    bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
+    data = np.full(bounds[-1], 32, np.uint8)
+    inside = np.ones(len(data), bool)
+    inside[bounds[1:] - 1] = False
+    data[inside] = texts.data[texts.in_word]
+    return data, bounds
+
+
+def _stretches(*columns: np.ndarray) -> np.ndarray:
+    """Where a run begins in which the first column grows by one and the others stay the same."""
+    fresh = np.ones(len(columns[0]), bool)
+    fresh[1:] = np.diff(columns[0]) != 1
+    for column in columns[1:]:
+        fresh[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(fresh)
+
+
+def _row(block: int, ids, tags, owner, begins, sizes, words: bytes) -> dict:
+    first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+    counts = np.diff(np.append(first, len(owner))).astype(np.int32)
+    docs = owner[first]
     return {"block": block, "ids": _pack(ids[docs]), "tags": tags[docs].tobytes(), "counts": _pack(counts),
-            "at": _pack(at.astype(np.int32)), "hashes": hashes}
+            "begins": _pack(begins.astype(np.int32)), "sizes": _pack(sizes.astype(np.int32)), "words": words}
 
 
 def _index(length: int, blocks: int):
-    schema = pa.schema([("block", pa.int32()), *((c, pa.binary()) for c in ("ids", "tags", "counts", "at", "hashes"))])
+    names = ("ids", "tags", "counts", "begins", "sizes", "words")
+    schema = pa.schema([("block", pa.int32()), *((c, pa.binary()) for c in names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,50 +160,76 @@ def _index(length: int, blocks: int):
                 at, hashes = runs_of_words(words, texts.first, length)
                 if not len(at):
                     continue
-                near = min(3, length)
+                data, bounds = _spaced(texts)
+                near = min(ANCHOR_WORDS, length)
                 anchors = _sliding_min(run_hashes(words, near), length - near + 1)[at]
                 block = (scramble(anchors) % np.uint64(blocks)).astype(np.int32)
                 ids = part.column("id").fill_null(_LAST).to_numpy()
                 tags = part.column("tag").to_numpy()
                 owner = word_owner(texts.first)[at]
-                at = at - texts.first[owner]
-                repeated = ids[owner] > _smallest_holder(hashes, ids[owner])
+                repeated = copied(data, bounds, at, hashes, ids[owner], length)
                 rows = []
-                if repeated.any():
-                    rows.append(_row(int(block[0]), ids, tags, owner[repeated], at[repeated], b""))
-                owner, at, hashes, block = (x[~repeated] for x in (owner, at, hashes, block))
-                order = np.argsort(block, kind="stable")
-                for own in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
-                    rows.append(_row(int(block[own[0]]), ids, tags, owner[own], at[own], hashes[own].tobytes()))
+                for settled in (True, False):
+                    chosen = repeated == settled
+                    places, docs, into = at[chosen], owner[chosen], block[chosen]
+                    first = _stretches(places, docs, into)
+                    if not len(first):
+                        continue
+                    sizes = np.diff(np.append(first, len(places))) + length - 1
+                    places, docs, into = places[first], docs[first], into[first]
+                    if settled:  # nothing to look up: any block hands it on
+                        rows.append(_row(int(into[0]), ids, tags, docs, places - texts.first[docs], sizes, b""))
+                        continue
+                    order = np.argsort(into, kind="stable")
+                    for own in np.split(order, np.flatnonzero(np.diff(into[order])) + 1):
+                        pieces = b"".join(data[a:b].data for a, b in zip(bounds[places[own]], bounds[places[own] + sizes[own]]))
+                        rows.append(_row(int(into[own[0]]), ids, tags, docs[own], places[own] - texts.first[docs[own]], sizes[own], pieces))
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return run
 
 
-def _look_up(table: pa.Table) -> pa.Table:
-    """The stretches of one block that a document with a smaller id holds, as positions by document."""
-    ids, tags, counts, at, hashes, known = [], [], [], [], [], []
-    for row in (r for batch in table.to_batches() for r in batch.to_pylist()):
-        ids.append(_unpack(row["ids"], np.int64))
-        tags.append(np.frombuffer(row["tags"], np.int32))
-        counts.append(_unpack(row["counts"], np.int32))
-        at.append(_unpack(row["at"], np.int32))
-        hashes.append(np.frombuffer(row["hashes"], np.uint64))
-        known.append(np.full(len(at[-1]), not row["hashes"]))
-    ids, tags, counts, at, hashes, found = map(np.concatenate, (ids, tags, counts, at, hashes, known))
-    owner = np.repeat(np.arange(len(ids)), counts)
-    open_ids = ids[owner[~found]]
-    if len(hashes):
-        found[~found] = open_ids > _smallest_holder(hashes, open_ids)
-    owner, at = owner[found], np.ascontiguousarray(at[found])
-    begins = np.flatnonzero(np.diff(owner, prepend=-1))
-    docs = owner[begins]
-    bounds = (np.append(begins, len(owner)) * 4).astype(np.int32)
-    places = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(bounds), pa.py_buffer(at)])
-    return pa.table({"id": ids[docs], "tag": tags[docs], "at": places})
-
-
-def _cut(length: int, names: list[str], schema: pa.Schema):
+def _look_up(length: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The spans of words of one block that a document with a smaller id holds, by document."""
+        ids, tags, counts, begins, sizes, words, known = [], [], [], [], [], [], []
+        for row in (r for batch in table.to_batches() for r in batch.to_pylist()):
+            ids.append(_unpack(row["ids"], np.int64))
+            tags.append(np.frombuffer(row["tags"], np.int32))
+            counts.append(_unpack(row["counts"], np.int32))
+            begins.append(_unpack(row["begins"], np.int32))
+            sizes.append(_unpack(row["sizes"], np.int32))
+            words.append(row["words"])
+            known.append(np.full(len(sizes[-1]), not row["words"]))
+        ids, tags, counts, begins, sizes, known = map(np.concatenate, (ids, tags, counts, begins, sizes, known))
+        owner = np.repeat(np.arange(len(ids)), counts)
+        spans = [(owner[known], begins[known], begins[known] + sizes[known])]
+        if not known.all():
+            owner, begins, sizes = owner[~known], begins[~known], sizes[~known]
+            data = np.frombuffer(b"".join(words), np.uint8)
+            bounds = np.append(0, np.flatnonzero(data == 32) + 1)
+            first = np.append(0, np.cumsum(sizes, dtype=np.int64))
+            at, hashes = runs_of_words(byte_hashes(data, bounds[:-1], bounds[1:] - 1), first, length)
+            piece = word_owner(first)[at]
+            found = copied(data, bounds, at, hashes, ids[owner[piece]], length)
+            at, piece = at[found], piece[found]
+            new = _stretches(at, piece)
+            piece, runs = piece[new], np.diff(np.append(new, len(at)))
+            begin = begins[piece] + at[new] - first[piece]
+            spans.append((owner[piece], begin, begin + runs + length - 1))
+        owner, begin, end = map(np.concatenate, zip(*spans))
+        order = np.lexsort((begin, owner))
+        pairs = np.stack([begin[order], end[order]], axis=1).astype(np.int32)
+        new = np.flatnonzero(np.diff(owner[order], prepend=-1))
+        docs = owner[order][new]
+        offsets = (np.append(new, len(order)) * 8).astype(np.int32)
+        places = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(offsets), pa.py_buffer(pairs)])
+        return pa.table({"id": ids[docs], "tag": tags[docs], "spans": places})
+
+    return run
+
+
+def _cut(names: list[str], schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -142,9 +237,9 @@ def _cut(length: int, names: list[str], schema: pa.Schema):
                 marks = np.zeros(len(texts.starts) + 1, dtype=np.int64)
                 for i, places in enumerate(part.columns[-1].to_pylist()):
                     for place in places or ():
-                        begin = texts.first[i] + np.frombuffer(place, np.int32)
-                        np.add.at(marks, begin, 1)
-                        np.add.at(marks, begin + length, -1)
+                        spans = texts.first[i] + np.frombuffer(place, np.int32).reshape(-1, 2)
+                        np.add.at(marks, spans[:, 0], 1)
+                        np.add.at(marks, spans[:, 1], -1)
                 gone = np.cumsum(marks)[:-1] > 0
                 owner = word_owner(texts.first)
                 removed = np.bincount(owner[gone], minlength=texts.count)
@@ -181,8 +276,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, block_bytes: int
     source = documents.select(F.col("doc_id").cast("long").alias("id"), tag.alias("tag"), F.col("text"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     index = source.mapInArrow(_index(length, max(MIN_BLOCKS, 1 + size // block_bytes)), _INDEX_SCHEMA)
-    found = index.groupBy("block").applyInArrow(_look_up, _FOUND_SCHEMA)
-    by_document = found.groupBy("id", "tag").agg(F.collect_list("at").alias("_at"))
+    found = index.groupBy("block").applyInArrow(_look_up(length), _FOUND_SCHEMA)
+    by_document = found.groupBy("id", "tag").agg(F.collect_list("spans").alias("_at"))
 
     kept = documents.drop("n_words", "n_removed")
     schema = T.StructType([*kept.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
@@ -190,7 +285,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, block_bytes: int
     keyed = kept.select(F.struct("*").alias("given"), F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("_id"), tag.alias("_tag"))
     joined = keyed.join(by_document.withColumnsRenamed({"id": "_id", "tag": "_tag"}), ["_id", "_tag"], "left")
     places = "_at" + "_" * max(map(len, kept.columns))  # longer than any name in use
-    return joined.select("given.*", F.col("_at").alias(places)).mapInArrow(_cut(length, schema.names, to_arrow_schema(schema)), schema)
+    return joined.select("given.*", F.col("_at").alias(places)).mapInArrow(_cut(schema.names, to_arrow_schema(schema)), schema)
 
 
 def cut_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

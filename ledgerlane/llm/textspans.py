@@ -41,13 +41,17 @@ def _mix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return scramble(one * _MULTIPLIER + other)
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number whose lowest byte is the first."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
+
+
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes ``data[start:end]`` of every span; equal bytes get equal hashes."""
     sizes = ends - starts
     hashes = sizes.astype(np.uint64)
-    # The eight bytes from each place on, as one number.
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
+    eights = eight_bytes(data)
     open_ = np.flatnonzero((sizes > 0) & (sizes <= SHORT_BYTES))
     done = 0
     while len(open_):

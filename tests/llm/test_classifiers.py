@@ -59,3 +59,24 @@ def test_without_labels(spark):
     assert quality.train(documents, labels) is None
     assert toxicity.train(documents, labels.limit(0)) == []
     assert [r.is_toxic for r in toxicity.score(documents, []).collect()] == [False, False]
+
+
+def test_word_parts_and_kinds_are_learnt(spark):
+    # Made-up texts: two kinds of bad words, always between two different others in one longer word.
+    rng = random.Random(4)
+    plain = [f"{a}{b}" for a in ("tal", "mor", "ven", "sil") for b in ("da", "re", "ki", "no")]
+    stems = ("zgrub", "qwelt")
+    texts, toxic = [], []
+    for k in range(800):
+        words = rng.choices(plain, k=30)
+        if k % 4 == 0:
+            words[rng.randrange(30)] = stems[k // 4 % 2].join(rng.sample(plain, 2))
+        texts.append(" ".join(words))
+        toxic.append(int(k % 4 == 0))
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([*enumerate(toxic)], "doc_id long, toxic int")
+    chain = toxicity.train(documents, labels)
+    unseen = ["morda taldazgrubtalda talno", "morkiqweltmorki venki silre", "morda talno venki", None]
+    got = toxicity.score(spark.createDataFrame([*enumerate(unseen)], "doc_id long, text string"), chain).orderBy("doc_id").collect()
+    assert [r.is_toxic for r in got] == [True, True, False, False]
+    assert (got[0].p_kind_1 > got[0].p_kind_2) != (got[1].p_kind_1 > got[1].p_kind_2)

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
 from ledgerlane.llm import substrings
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -67,3 +69,23 @@ def test_job_digests_whole_tables(spark, small_dir):
     expected = {i: (n, k, hashlib.sha256(" ".join(w).encode()).hexdigest()) for i, n, k, w in plainly(rows, 13)}
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substrings.cut_repeats(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_different_words_with_one_hash():
+    words = [b"a ", b"b ", b"c ", b"d "]
+    texts = [(5, [0, 1, 2]), (3, [1, 2, 3]), (7, [1, 2, 0]), (9, [3, 3, 3])]
+    data = np.frombuffer(b"".join(words[w] for _, text in texts for w in text), np.uint8)
+    at = np.array([3 * k + j for k in range(4) for j in range(2)])
+    ids = np.repeat([i for i, _ in texts], 2)
+    for hashes in (np.zeros(8, np.uint64), np.array([0, 1, 1, 2, 1, 3, 4, 4], np.uint64)):
+        got = substrings.copied(data, np.arange(0, 26, 2), at, hashes, ids, 2)
+        assert got.tolist() == [False, True, False, False, True, False, False, False]
+
+
+def test_common_phrase_does_not_crowd_a_block(spark):
+    rng = random.Random(5)
+    texts = [" ".join(w for _ in range(20) for w in ("one", "of", "the", *(f"w{rng.randrange(10**6)}" for _ in range(9)))) for _ in range(300)]
+    frame = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "id long, tag int, text string")
+    rows = frame.mapInArrow(substrings._index(13, 64), substrings._INDEX_SCHEMA).selectExpr("block", "length(words) as n")
+    sizes = [r.n for r in rows.groupBy("block").sum("n").toDF("block", "n").collect()]
+    assert max(sizes) < 3 * sum(sizes) / 64
