@@ -15,10 +15,11 @@ in rounds of groups of bounded size, so a host with a third of all pages is no
 larger a group than others.
 
 Menus, headers, footers, side bars, notices, adverts, forms and comments are told
-by their elements and by the words of their classes and ids, also within an
-article.  An element that holds the page's main element or its only articles is
-none of these, nor is a form, or an element that such a word only helps to name,
-if it holds half of the page's text.  A block ends where a block element begins or
+by their elements and by their classes and ids, also within an article.  An element
+that holds the page's main element or its only articles is none of these, nor is a
+form that holds half of the page's text.  Where such a word only helps to name an
+element ("share-price"), its texts are left out only if they are the template's.
+The headings in an article's own header are part of the article.  A block ends where a block element begins or
 ends; its white space becomes single spaces.  Null and empty pages have an empty
 text; pages without a readable host are treated as one host.
 """
@@ -59,6 +60,11 @@ ASIDE_WORDS = frozenset(
     " header menu nav navbar navigation newsletter notice notices popup promo related replies reply respond share sharing"
     " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing of what an element holds: "share-buttons" are named for sharing.
+HOLDER_WORDS = frozenset(
+    "area bar block box button buttons container form group holder inner item items label link links list outer panel posts"
+    " section signup slot unit wrap wrapper zone".split()
+)
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 #: Words of names that say what an element has or lacks ("has-sidebar"), and of names of layouts ("content-sidebar").
 HAVING = frozenset("has have no with without".split())
@@ -84,8 +90,8 @@ _SPACE = re.compile(r"\s+")
 
 
 def _beside(name: str, rest: str) -> int:
-    """How sure an element is beside the article: 0 not at all, 1 by a part of a name, 2 by a whole one, 3 a comment."""
-    sure = 0 if name not in ASIDE else 1 if name == "form" else 2
+    """How sure an element is beside the article: 0 not at all, 1 by a part of a name, 2 a form, 3 by a whole name, 4 a comment."""
+    sure = 0 if name not in ASIDE else 2 if name == "form" else 3
     if name in ("html", "body"):
         return sure
     for m in _NAMED.finditer(rest):
@@ -93,8 +99,9 @@ def _beside(name: str, rest: str) -> int:
             words = [w for w in re.split(r"[^a-z0-9]+", token) if w]
             if ASIDE_WORDS.isdisjoint(words) or not HAVING.isdisjoint(words):
                 continue
-            whole = words[-1] in ASIDE_WORDS and LAYOUT_WORDS.isdisjoint(words)
-            sure = max(sure, 1 if not whole else 3 if words[-1] in COMMENT_WORDS else 2)
+            telling = [w for w in words if w not in HOLDER_WORDS and not w.isdigit()][-1]
+            whole = telling in ASIDE_WORDS and LAYOUT_WORDS.isdisjoint(words)
+            sure = max(sure, 1 if not whole else 4 if telling in COMMENT_WORDS else 3)
     return sure
 
 
@@ -106,22 +113,30 @@ def _skipped(names: list[str], parents: list[int], sure: list[int], sizes: list[
             sums[parents[e]] += sums[e]
         return sums
 
+    # Headers of an article and the groups in them, whose headings belong to it.
+    inside, heads = [False] * len(names), [False] * len(names)
+    for e in range(1, len(names)):
+        inside[e] = inside[parents[e]] or names[e] in ("article", "main")
+        heads[e] = (names[e] == "header" and inside[e]) or (heads[parents[e]] and names[e] in ("div", "hgroup") and sure[e] < 2)
+
     def below(marked: list[bool]) -> list[bool]:
+        hidden = list(marked)  # also hides headings
         for e in range(1, len(marked)):
-            marked[e] = marked[e] or marked[parents[e]]
+            hidden[e] = hidden[parents[e]] or (marked[e] and not heads[e])
+            marked[e] = hidden[e] or marked[e] or (marked[parents[e]] and names[e] not in HEADINGS)
         return marked
 
     mains = within([int(n == "main") for n in names])
     sure = [0 if m else s for m, s in zip(mains, sure)]
     total = sum(sizes)
-    if not any(n in ("article", "main") and not gone for n, gone in zip(names, below([s > 0 for s in sure]))):
-        comments = below([s == 3 for s in sure])
+    if not any(n in ("article", "main") and not gone for n, gone in zip(names, below([s > 1 for s in sure]))):
+        comments = below([s == 4 for s in sure])
         articles = within([int(n == "article" and not c) for n, c in zip(names, comments)])
         held = within(sizes)
         sure = [0 if a and 2 * h >= total else s for a, h, s in zip(articles, held, sure)]
-    surely = below([s > 1 for s in sure])
+    surely = below([s > 2 for s in sure])
     left = within([0 if gone else size for gone, size in zip(surely, sizes)])
-    return below([s > 1 or (s == 1 and 2 * held < left[0]) or (s == 1 and not held) for s, held in zip(sure, left)])
+    return below([s > 2 or (s == 2 and (2 * held < left[0] or not held)) for s, held in zip(sure, left)])
 
 
 def read_page(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
@@ -129,6 +144,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
 
     Kinds are ``open`` and ``close`` for block elements, ``text`` and ``link``
     for text outside and inside links.  ``path`` names the open block elements,
+    with a question mark after those whose names make them doubtful, and
     ``place`` has their numbers on the page.  An element without an end tag ends where the next of its kind begins or its
     parent ends.
     """
@@ -165,9 +181,10 @@ def read_page(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
                 if name not in VOID:
                     names.append(name)
                     parents.append(now)
-                    paths.append(f"{paths[now]}/{name}" if now else name)
                     places.append((*places[now], len(places)))
                     sure.append(_beside(name, m["rest"]))
+                    doubtful = "?" if sure[-1] == 1 and name not in TEXT_ELEMENTS | {"article", "main"} else ""
+                    paths.append(f"{paths[now]}/{name}{doubtful}" if now else name + doubtful)
                     sizes.append(0)
                     now = len(names) - 1
             link = -1 if link > now else link
@@ -398,7 +415,9 @@ def main_text(html: str, root: str | None, template: str = "") -> str:
         root = article_root([f"#{p}" for _, p, _, _ in blocks])
     if root is None:
         return "\n".join(_differing(blocks, frozenset(template.split(","))))
-    return "\n".join(text for _, p, _, text in blocks if p == root or p.startswith(f"{root}/"))
+    known = frozenset(template.split(","))
+    own = [(p, text) for _, p, _, text in blocks if p == root or p.startswith(f"{root}/")]
+    return "\n".join(text for p, text in own if "?" not in p[len(root) :] or text_mark(p, text) not in known)
 
 
 def _differing(blocks: list[tuple[str, str, tuple[int, ...], str]], template: frozenset[str]) -> list[str]:
@@ -429,22 +448,25 @@ def _differing(blocks: list[tuple[str, str, tuple[int, ...], str]], template: fr
 def extract(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html and any others) with the article's ``text``, in place of html and of a column of that name."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    given = pages.drop("text").withColumn("_host", host)
-    wrappers = materialize(infer_wrappers(given.select(F.col("_host").alias("host"), "html")).select("host", "root", "template"))
-    kept = [c for c in given.columns if c not in ("html", "_host")]
-    joined = given.join(wrappers.withColumnsRenamed({"host": "_host", "root": "_root", "template": "_template"}), "_host", "left")
+    given = pages.drop("text")
+    wrappers = materialize(infer_wrappers(given.select(host.alias("host"), "html")).select("host", "root", "template"))
+    kept = [c for c in given.columns if c != "html"]
+    # All columns travel as one, and the wrapper's get names that are longer than any in use.
+    found = [name + "_" * max(map(len, given.columns)) for name in ("root", "template")]
+    joined = given.select(F.struct("*").alias("given"), host.alias("host")).join(wrappers, "host", "left")
+    joined = joined.select("given.*", *(F.col(c).alias(name) for c, name in zip(("root", "template"), found)))
     schema = T.StructType([*given.select(*kept).schema, T.StructField("text", T.StringType())])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "html", 8 << 20):
-                rows = zip(*(part.column(c).to_pylist() for c in ("html", "_root", "_template")))
+                rows = zip(*(part.column(c).to_pylist() for c in ("html", *found)))
                 texts = [main_text(html or "", root, template or "") for html, root, template in rows]
                 columns = [*(part.column(c) for c in kept), pa.array(texts, pa.string())]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    return joined.select(*kept, "html", "_root", "_template").mapInArrow(run, schema)
+    return joined.mapInArrow(run, schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
