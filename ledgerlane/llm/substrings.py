@@ -42,6 +42,8 @@ BLOCK_BYTES = 5 << 20
 #: So many neighbouring words pick a block.
 ANCHOR_WORDS = 4
 MIN_BLOCKS = 64
+#: Texts indexed at a time: more of them compress better.
+INDEXED_BYTES = 3 << 20
 _LAST = np.iinfo(np.int64).max
 _INDEX_SCHEMA = "block int, ids binary, tags binary, counts binary, begins binary, sizes binary, words binary"
 _FOUND_SCHEMA = "id long, tag int, spans binary"
@@ -60,6 +62,15 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
 
+def _squeeze(data: bytes) -> bytes:
+    """``data`` compressed, behind its size; empty stays empty."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(data, asbytes=True) if data else b""
+
+
+def _unsqueeze(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True) if data else b""
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` consecutive values."""
     have = 1
@@ -145,7 +156,7 @@ def _row(block: int, ids, tags, owner, begins, sizes, words: bytes) -> dict:
     counts = np.diff(np.append(first, len(owner))).astype(np.int32)
     docs = owner[first]
     return {"block": block, "ids": _pack(ids[docs]), "tags": tags[docs].tobytes(), "counts": _pack(counts),
-            "begins": _pack(begins.astype(np.int32)), "sizes": _pack(sizes.astype(np.int32)), "words": words}
+            "begins": _pack(begins.astype(np.int32)), "sizes": _pack(sizes.astype(np.int32)), "words": _squeeze(words)}
 
 
 def _index(length: int, blocks: int):
@@ -154,7 +165,7 @@ def _index(length: int, blocks: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", INDEXED_BYTES):
                 texts = Texts(part.column("text"))
                 words = texts.word_hashes()
                 at, hashes = runs_of_words(words, texts.first, length)
@@ -199,7 +210,7 @@ def _look_up(length: int):
             counts.append(_unpack(row["counts"], np.int32))
             begins.append(_unpack(row["begins"], np.int32))
             sizes.append(_unpack(row["sizes"], np.int32))
-            words.append(row["words"])
+            words.append(_unsqueeze(row["words"]))
             known.append(np.full(len(sizes[-1]), not row["words"]))
         ids, tags, counts, begins, sizes, known = map(np.concatenate, (ids, tags, counts, begins, sizes, known))
         owner = np.repeat(np.arange(len(ids)), counts)
