@@ -6,8 +6,8 @@ generated code on the executors (no per-row Python):
 * bytes decode as UTF-8, invalid bytes becoming U+FFFD; ``.gz`` names are
   decompressed first;
 * lines end at LF, CR or CRLF; each file's first line is its header and is
-  skipped; blank lines are skipped; ``record_no`` numbers the remaining
-  lines from 1;
+  skipped; lines that are empty or only white space are skipped;
+  ``record_no`` numbers the remaining lines from 1;
 * fields split at commas outside double quotes, quotes are removed, and
   fields bind by position to the schema's columns;
 * Integer: optional sign and digits within 32 bits.  Double: decimal or
@@ -52,6 +52,8 @@ OUTPUT_SCHEMA = StructType(
 RECORD_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields if f.name != "fileName"]
 
 _LINE_BREAK = r"\r\n|\r|\n"
+# A line of only white space, with the break before it.
+_BLANK_LINE = r"[\r\n][ \t\f\x0B]+(?=[\r\n]|\z)"
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INFINITY = r"^[+-]?(Inf|Infinity)$"
@@ -144,7 +146,7 @@ def record_lines(files: DataFrame) -> DataFrame:
     Adds ``record_no`` and ``line``; the file bytes are dropped here.
     """
     keep = [c for c in files.columns if c != "content"]
-    lines = split_lines(decoded_text(F.col("content"), F.col("file_name")))
+    lines = split_lines(F.regexp_replace(decoded_text(F.col("content"), F.col("file_name")), _BLANK_LINE, "\n"))
     body = F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), F.lit(""))
     with_body = files.select(*keep, body.alias("_body"))
     # The outer form keeps the optimizer from adding a "non-empty array"

@@ -163,7 +163,7 @@ def file_text(name: str, data: bytes) -> str:
 def records_of(name: str, data: bytes, schema):
     """(record_no, values by column name, n_fields, malformed) for each record of a file."""
     lines = re.split(r"\r\n|\r|\n", file_text(name, data))
-    body = [l for l in lines[1:] if l != ""]
+    body = [l for l in lines[1:] if l.strip(" \t\f\v")]
     out = []
     for no, line in enumerate(body, start=1):
         fields = split_fields(line)
