@@ -18,7 +18,7 @@ from ledgerlane.operators.similarity import (
 from ledgerlane.session import materialize
 from ledgerlane.plans.records import parsed_landing_records
 from ledgerlane.sources.landing import feed_files, landing_files, top_level_file_drops
-from ledgerlane.sources.records import decoded_text, split_lines, spread_files
+from ledgerlane.sources.records import body_lines, spread_files
 from ledgerlane.sources.tables import Tables
 
 
@@ -54,8 +54,7 @@ def landing_line_sets(t: Tables) -> DataFrame:
     """Per visible, non-empty landing file: its distinct record lines, each cut after the first comma."""
     drops = spread_files(top_level_file_drops(t.landing_drops).where(~is_hidden_name(F.col("rel_path"))))
     files = landing_files(drops, t.ingest_runs, keep_content=True).where(F.col("size") > 0)
-    lines = split_lines(decoded_text(F.col("content"), F.col("file_name")))
-    body = F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), F.lit(""))
+    body = body_lines(F.col("content"), F.col("file_name"))
     tails = F.array_distinct(F.transform(body, lambda l: F.regexp_extract(l, r"^[^,]*,(.*)$", 1)))
     return files.select("config_id", "drop_id", "checksum", tails.alias("lines"))
 

@@ -139,6 +139,12 @@ def typed_value(field: Column, type_name: Column, output_type: str) -> Column:
     return parsed
 
 
+def body_lines(content: Column, name: Column) -> Column:
+    """A file's lines after the first, without blank ones."""
+    lines = split_lines(F.regexp_replace(decoded_text(content, name), _BLANK_LINE, "\n"))
+    return F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), F.lit(""))
+
+
 def record_lines(files: DataFrame) -> DataFrame:
     """Explode files into their record lines.
 
@@ -146,9 +152,7 @@ def record_lines(files: DataFrame) -> DataFrame:
     Adds ``record_no`` and ``line``; the file bytes are dropped here.
     """
     keep = [c for c in files.columns if c != "content"]
-    lines = split_lines(F.regexp_replace(decoded_text(F.col("content"), F.col("file_name")), _BLANK_LINE, "\n"))
-    body = F.array_remove(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), F.lit(""))
-    with_body = files.select(*keep, body.alias("_body"))
+    with_body = files.select(*keep, body_lines(F.col("content"), F.col("file_name")).alias("_body"))
     # The outer form keeps the optimizer from adding a "non-empty array"
     # filter that it would push below shuffles, decoding every file twice.
     exploded = with_body.select(*keep, F.posexplode_outer("_body").alias("_pos", "line"))

@@ -87,7 +87,7 @@ def test_near_duplicates_within_tolerance(spark, data_dir):
         if f.rel_path.startswith(("_", ".")) or f.size == 0:
             continue
         lines = re.split(r"\r\n|\r|\n", file_text(f.rel_path, bytes(f.content)))
-        body = {l.partition(",")[2] for l in lines[1:] if l != ""}
+        body = {l.partition(",")[2] for l in lines[1:] if l.strip(" \t\f\v")}
         sets[f.drop_id] = (f.config_id, f.checksum, body)
     exact = {}
     for a, b in combinations(sorted(sets), 2):
