@@ -14,6 +14,7 @@ from ledgerlane.functions.names import is_hidden_name
 from ledgerlane.sources.landing import content_bytes, drops_with_feed, top_level_file_drops
 from ledgerlane.sources.records import (
     RECORD_COLUMNS,
+    apart,
     decoded_text,
     is_malformed,
     parse_records,
@@ -129,7 +130,7 @@ def failfast_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_line(content: Column, name: Column) -> Column:
     """A file's first line, without a byte-order mark."""
-    return F.regexp_replace(F.element_at(split_lines(decoded_text(content, name)), 1), "^\ufeff", "")
+    return F.regexp_replace(F.element_at(split_lines(decoded_text(content, name), 2), 1), "^\ufeff", "")
 
 
 def header_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,18 +138,17 @@ def header_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     files = parseable_landing_files(t).where(F.octet_length("content") > 0)
     header = first_line(F.col("content"), F.col("file_name"))
-    fields = split_fields(F.col("header_text"))
-    n = F.size(fields)
+    names = F.col("schema_names")
 
-    def name_matches(i):
-        got = F.lower(F.element_at(fields, i))
-        want = F.lower(F.element_at(F.col("schema_names"), i))
+    def name_matches(fields: Column, i: Column) -> Column:
+        got, want = F.lower(F.element_at(fields, i)), F.lower(F.element_at(names, i))
         return (got == want) | ((i == 1) & (got == F.lit("")) & (want == F.lit("_c0")))
 
-    matches = (n == F.size("schema_names")) & F.forall(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: (i > n) | name_matches(i)
-    )
+    def all_match(fields: Column) -> Column:
+        return (F.size(fields) == F.size(names)) & F.forall(F.sequence(F.lit(1), F.size(fields)), lambda i: name_matches(fields, i))
+
+    matches = apart(F.col("header_text"), lambda text: apart(split_fields(text), all_match))
     with_header = files.select("drop_id", "file_name", "schema_names", header.alias("header_text"))
     return with_header.where(~matches).select(
-        "drop_id", "file_name", "header_text", n.cast("int").alias("n_fields")
+        "drop_id", "file_name", "header_text", F.size(split_fields(F.col("header_text"))).cast("int").alias("n_fields")
     )

@@ -22,6 +22,8 @@ of the row, whatever columns a later step selects.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -65,8 +67,9 @@ def decoded_text(content: Column, name: Column) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
-def split_lines(text: Column) -> Column:
-    return F.split(text, _LINE_BREAK, -1)
+def split_lines(text: Column, limit: int = -1) -> Column:
+    """The lines of a text; with a ``limit``, the last one is all that is left."""
+    return F.split(text, _LINE_BREAK, limit)
 
 
 _MARK = "\uffff"
@@ -111,6 +114,20 @@ def spread_files(files: DataFrame, key: str = "drop_id") -> DataFrame:
     return files
 
 
+#: The declared type whose values an output column of a type holds as they are.
+_OWN_TYPES = {"Integer": IntegerType(), "Double": DoubleType(), "Boolean": BooleanType(), "String": StringType()}
+
+
+def apart(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, computed by itself however often it uses ``value``.
+
+    Spark otherwise compiles all columns of a projection into one method, and
+    Java runs very long methods without compiling them, many times slower.
+    Filters that are moved below a projection would repeat ``value`` at each use.
+    """
+    return F.element_at(F.transform(F.array(value), function), 1)
+
+
 def value_ok(field: Column, type_name: Column) -> Column:
     """Whether a non-empty field parses as its declared type (String always does)."""
     return (
@@ -177,51 +194,34 @@ def parse_lines(lines: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) ->
     """``parse_records`` from ``line``, one row for each record, instead of the files' bytes."""
     keep = [c for c in lines.columns if c not in ("line", "schema_names", "schema_types")]
     names, types = F.col("schema_names"), F.col("schema_types")
-    # Stage 1: fields of the line.  Stage 2: each output column's raw text and
-    # declared type.  Stage 3: typed values.  Separate projections keep every
-    # expression small enough for whole-stage code generation.
     staged = lines.select(*keep, "schema_names", "schema_types", split_fields(F.col("line")).alias("_f"))
     fields = F.col("_f")
-    n_check = F.least(F.size(fields), F.size(names))
-    generic_bad = F.exists(
-        F.sequence(F.lit(1), F.greatest(n_check, F.lit(1))),
-        lambda i: (i <= n_check)
-        & (F.element_at(fields, i) != F.lit(""))
-        & ~value_ok(F.element_at(fields, i), F.element_at(types, i)),
-    )
-    record_fields = [f for f in output_schema.fields if f.name != "fileName"]
-    raw_cols = []
-    for name in [f.name for f in record_fields]:
+
+    columns = [f for f in output_schema.fields if f.name != "fileName"]
+    cells = []
+    for name in [f.name for f in columns]:
         pos = F.array_position(names, F.lit(name)).cast("int")
-        raw_cols.append(F.when(pos > 0, F.nullif(F.try_element_at(fields, pos), F.lit(""))).alias(f"_r_{name}"))
-        raw_cols.append(F.when(pos > 0, F.try_element_at(types, pos)).alias(f"_t_{name}"))
-    covered = F.size(F.array_except(names, F.array(*[F.lit(f.name) for f in record_fields]))) == 0
-    raw = staged.select(
-        *keep,
-        *raw_cols,
-        F.size(fields).alias("n_fields"),
-        F.size(names).alias("n_schema"),
-        covered.alias("_covered"),
-        F.when(~covered, generic_bad).alias("_generic_bad"),
+        cells.append(F.when(pos > 0, F.nullif(F.try_element_at(fields, pos), F.lit(""))).alias(f"_r_{name}"))
+        cells.append(apart(pos, lambda at: F.when(at > 0, F.try_element_at(types, at))).alias(f"_t_{name}"))
+    # Fields beyond the schema have no type, and columns beyond the record no field: neither is a bad value.
+    wrong = F.zip_with(fields, types, lambda f, t: F.coalesce((t != "String") & (f != "") & ~value_ok(f, t), F.lit(False)))
+    bound = staged.select(
+        *keep, *cells, F.size(fields).alias("n_fields"), F.size(names).alias("n_schema"), F.exists(wrong, lambda w: w).alias("bad_value")
     )
-    # When every schema column is an output column, each field is checked in
-    # its own column expression (generated code); otherwise element-wise.
-    per_column_bad = F.lit(False)
-    for f in record_fields:
-        r, t = F.col(f"_r_{f.name}"), F.col(f"_t_{f.name}")
-        per_column_bad = per_column_bad | (r.isNotNull() & ~F.coalesce(value_ok(r, t), F.lit(True)))
-    bad_value = F.when(F.col("_covered"), per_column_bad).otherwise(F.col("_generic_bad"))
-    typed = [
-        typed_value(F.col(f"_r_{f.name}"), F.col(f"_t_{f.name}"), f.dataType.simpleString()).alias(f.name)
-        for f in record_fields
-    ]
-    return raw.select(
+
+    def typed(column: StructField) -> Column:
+        field, type_name, output_type = F.col(f"_r_{column.name}"), F.col(f"_t_{column.name}"), column.dataType.simpleString()
+        own = next((n for n, kind in _OWN_TYPES.items() if kind == column.dataType), "String")
+        other = apart(F.struct(field.alias("field"), type_name.alias("type")), lambda c: typed_value(c["field"], c["type"], output_type))
+        return F.when(type_name == own, typed_value(field, F.lit(own), output_type)).when(type_name.isNotNull(), other)
+
+    return bound.select(
         *keep,
-        *typed,
+        *[typed(f).alias(f.name) for f in columns],
         encoded_stem(F.col("file_name")).alias("fileName"),
         "n_fields",
         "n_schema",
-        bad_value.alias("bad_value"),
+        "bad_value",
     )
 
 

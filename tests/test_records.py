@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlane.plans import records
-from ledgerlane.sources.records import RECORD_COLUMNS, is_malformed, parse_records
+from ledgerlane.sources.records import RECORD_COLUMNS, is_malformed, parse_lines, parse_records
 from tests.brute import parseable_files, records_of
 from tests.conftest import data_root
 
@@ -111,3 +112,26 @@ def test_unbalanced_quote_runs_to_end_of_line(spark):
     )
     got = [(x["_c0"], x["carat"], x["cut"], x["n_fields"]) for x in parse_records(df).orderBy("record_no").collect()]
     assert got == [(1, "a,b", None, 2), (2, "say hi", "x", 3)]
+
+
+def test_generated_methods_stay_short_enough_to_be_compiled(spark):
+    # made-up record for the test; Java never compiles methods of more than 8000 bytes
+    df = spark.createDataFrame(
+        [("t.csv", 1, "1,a", ["_c0", "carat"], ["Integer", "String"])],
+        "file_name string, record_no int, line string, schema_names array<string>, schema_types array<string>",
+    )
+    r = parse_lines(df)
+    for rows in (r.select(*RECORD_COLUMNS), r.where(~is_malformed(r)).select(*RECORD_COLUMNS)):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+        assert sizes and max(sizes) <= 8000
+
+
+def test_declared_types_other_than_those_of_the_output(spark):
+    # made-up record for the test: every column is declared as another type than its output has
+    df = spark.createDataFrame(
+        [("t.csv", 1, "7,1.50,8,TRUE,9", ["_c0", "carat", "depth", "cut", "certified"], ["String", "Double", "Integer", "Boolean", "Integer"])],
+        "file_name string, record_no int, line string, schema_names array<string>, schema_types array<string>",
+    )
+    row = parse_lines(df).first()
+    assert [row[c] for c in ("_c0", "carat", "depth", "cut", "certified", "lab", "bad_value")] == [7, "1.5", 8.0, "true", True, None, False]
