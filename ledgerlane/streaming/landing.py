@@ -12,8 +12,9 @@ Micro-batch N is judged against the stored ledger and destination and the
 batches *before* N only, and skips its write when a committed partition
 already exists.  A micro-batch replayed after a crash therefore reaches the
 same decisions and writes nothing twice, so a restarted stream neither skips
-nor repeats a drop.  Files of one run do not see each other's checksums; a
-batch holding several runs orders them as the batch job does.
+nor repeats a drop.  Files of one run do not see each other's checksums.  Feeds do
+not affect each other, so a micro-batch can take one run of every feed at the cost of
+one; a batch holding several runs of a feed orders them as the batch job does.
 """
 
 from __future__ import annotations
@@ -119,8 +120,8 @@ class LandingStreamIngest:
             ledger = known.where("Cheksum is not null").select("config_id", "Cheksum")
             destination = known.where("rel_path is not null").select("config_id", "rel_path")
             files = batch.select("drop_id", "run_id", "config_id", "file_name", "checksum", "size")
-            if batch.select("run_id").distinct().limit(2).count() <= 1:
-                # one run: every file is judged against the same snapshot
+            if batch.groupBy("config_id").agg(F.countDistinct("run_id").alias("n")).where("n > 1").isEmpty():
+                # at most one run of each feed: every file is judged against the same snapshot
                 judged = classify(files, ledger, destination)
             else:
                 judged = first_judgments(files, batch_run_order(batch), ledger, destination)
