@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ class Sample:
         return np.bincount(self.owner, weights=self.count, minlength=self.rows)
 
     def only(self, chosen: np.ndarray) -> Sample:
-        place = np.cumsum(chosen) - 1
+        place = (np.cumsum(chosen) - 1).astype(np.int32)
         own = chosen[self.owner]
         return Sample(int(chosen.sum()), place[self.owner[own]], self.index[own], self.count[own])
 
@@ -110,7 +111,7 @@ def weigh(models: list[Model], texts: Texts, ignore_case: bool) -> np.ndarray:
 
 def contrast(sample: Sample, target: np.ndarray) -> np.ndarray:
     """For each feature, by how many standard errors it is more frequent in rows of the target class than in others."""
-    high = target[sample.owner] > 0
+    high = (target > 0)[sample.owner]
     a, b = (np.bincount(sample.index[h], minlength=1 << BITS) + 0.5 for h in (high, ~high))
     n, m = target.sum() + 1, (1 - target).sum() + 1
     return (np.log(a / n) - np.log(b / m)) / np.sqrt(1 / a + 1 / b)
@@ -126,20 +127,24 @@ def fit(sample: Sample, target: np.ndarray, extra: np.ndarray | None = None, sca
     """
     extra = np.zeros((sample.rows, 0)) if extra is None else extra
     telling = np.flatnonzero(np.abs(contrast(sample, target)) > sigmas)
-    place = np.full(1 << BITS, -1)
+    place = np.full(1 << BITS, -1, dtype=np.int32)
     place[telling] = np.arange(len(telling))
-    kept = place[sample.index] >= 0
-    owner, index = sample.owner[kept], place[sample.index[kept]]
+    index = place[sample.index]
+    kept = index >= 0
+    owner, index = sample.owner[kept], index[kept]
     scale = _scale(sample.sizes()) if scaled else np.ones(sample.rows)
     count, n = sample.count[kept] * scale[owner], len(telling)
     share = np.clip(target.mean(), 1e-3, 1 - 1e-3)
     values = np.zeros(n + extra.shape[1] + 1)
     values[-1] = np.log(share / (1 - share))
     mean, square = np.zeros_like(values), np.zeros_like(values)
+    part = np.empty(len(index))  # used again in every step, as it is as long as all features of the texts
     for step in range(1, steps + 1):
-        total = np.bincount(owner, weights=values[index] * count, minlength=sample.rows) + extra @ values[n:-1] + values[-1]
+        np.multiply(np.take(values, index, out=part, mode="clip"), count, out=part)
+        total = np.bincount(owner, weights=part, minlength=sample.rows) + extra @ values[n:-1] + values[-1]
         error = (_sigmoid(total) - target) / sample.rows
-        slope = np.concatenate([np.bincount(index, weights=error[owner] * count, minlength=n), extra.T @ error, [error.sum()]])
+        np.multiply(np.take(error, owner, out=part, mode="clip"), count, out=part)
+        slope = np.concatenate([np.bincount(index, weights=part, minlength=n), extra.T @ error, [error.sum()]])
         slope[:-1] += penalty * values[:-1]
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
@@ -162,6 +167,17 @@ def calibrate(model: Model, sums: np.ndarray, target: np.ndarray) -> None:
     model.slope, model.shift = float(max(values[0], 1e-3)), float(values[1])
 
 
+def _joined(column: pa.BinaryArray | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in all values of ``column``, one after the other."""
+    parts = []
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        _, offsets, data = chunk.buffers()
+        if len(chunk) and data is not None:
+            first, last = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+            parts.append(np.frombuffer(data, np.uint8)[first:last].view(kind))
+    return parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, kind), *parts])
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, columns: list[str], limit: int,
                     ignore_case: bool) -> tuple[Sample, list]:
     """Features and labels of at most ``limit`` documents with a label, spread evenly over the ids.
@@ -185,8 +201,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, columns: list[str],
 
     names = ["doc_id long", *(f"y{i} double" for i in range(len(columns))), "found binary", "times binary"]
     rows = source.mapInArrow(extract, ", ".join(names)).toArrow().sort_by("doc_id")
-    index = np.frombuffer(b"".join(rows.column("found").to_pylist()), np.int32)
-    times = np.frombuffer(b"".join(rows.column("times").to_pylist()), np.float32)
-    sizes = [len(x) // 4 for x in rows.column("found").to_pylist()]
+    # The arrays look into the collected table, which is the largest thing here, and copy none of it.
+    index, times = (_joined(rows.column(c).combine_chunks(), kind) for c, kind in (("found", np.int32), ("times", np.float32)))
+    sizes = pc.binary_length(rows.column("found")).to_numpy() // 4
     sample = Sample(len(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), index, times)
     return sample, [rows.column(f"y{i}").to_numpy() for i in range(len(columns))]
