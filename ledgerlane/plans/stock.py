@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlane import fsutil
 from ledgerlane.functions.names import is_hidden_name
@@ -17,10 +18,10 @@ from ledgerlane.functions.values import number_value
 from ledgerlane.plans.convert import partition_column_of
 from ledgerlane.plans.history import replay_rows
 from ledgerlane.plans.records import feed_schemas
-from ledgerlane.session import new_work_dir
+from ledgerlane.session import materialize, new_work_dir
 from ledgerlane.sources.landing import content_bytes
 from ledgerlane.sources.records import (
-    RECORD_COLUMNS, is_malformed, output_columns, parse_lines, parse_records, record_lines, split_fields, spread_files, value_ok,
+    RECORD_COLUMNS, is_malformed, output_columns, parse_lines, parse_records, record_lines, spread_files, with_declared,
 )
 from ledgerlane.sources.tables import Tables
 
@@ -40,7 +41,8 @@ def ingested_files(t: Tables) -> DataFrame:
     without a valid schema are left out.
     """
     body = content_bytes(F.col("content")).alias("content")
-    accepted = replay_rows(t).where(F.col("outcome") == ACCEPTED).select("config_id", "drop_id", "run_seq", "run_id")
+    # The history is replayed once, however often the files are read.
+    accepted = materialize(replay_rows(t).where(F.col("outcome") == ACCEPTED).select("config_id", "drop_id", "run_seq", "run_id"))
     stored = spread_files(t.destination_entries.where("NOT is_dir"), "entry_id").select(
         "config_id", F.col("rel_path").alias("file_name"), F.lit(-1).cast("long").alias("run_seq"), F.lit(None).cast("long").alias("run_id"), body
     )
@@ -117,13 +119,6 @@ def estimate_stone_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_prices(build_stock_table(spark, data_dir)).select("config_id", *STONE_COLUMNS, "estimate")
 
 
-def bad_columns(line: Column, names: Column, types: Column) -> Column:
-    """The schema columns whose field in ``line`` is not empty and fails its type, in schema order."""
-    cells = F.arrays_zip(names.alias("name"), types.alias("type"), split_fields(line).alias("field"))
-    wrong = F.filter(cells, lambda c: c["name"].isNotNull() & (c["field"] != "") & ~value_ok(c["field"], c["type"]))
-    return F.transform(wrong, lambda c: c["name"])
-
-
 def _write_once(rows: DataFrame, path: str, *partition_columns: str) -> None:
     """Write ``rows`` unless an earlier start has finished writing them.
 
@@ -144,16 +139,12 @@ def convert_with_quarantine(files: DataFrame, result_dir: str, quarantine_dir: s
     for column in sorted(r["part_column"] for r in files.select("part_column").distinct().collect()):
         records = parse_records(files.where(F.col("part_column") == column).drop("part_column"))
         _write_once(records.where(~is_malformed(records)).select("config_id", *output_columns()), f"{result_dir}/{column}", "config_id", column)
-    # The line and its schema travel along, as the parse itself keeps neither.
-    lines = record_lines(files.drop("part_column")).withColumns(
-        {"record_text": F.col("line"), "declared": F.struct("schema_names", "schema_types")}
-    )
-    records = parse_lines(lines)
+    # Only what tells malformed records is parsed here, and their line travels along.
+    lines = record_lines(with_declared(files.drop("part_column"))).withColumn("record_text", F.col("line"))
+    records = parse_lines(lines, StructType([]))
     width = F.when(F.col("n_fields") < F.col("n_schema"), "short").when(F.col("n_fields") > F.col("n_schema"), "long")
     bad = records.where(is_malformed(records)).select(
-        "config_id", "file_name", "record_no", width.otherwise("bad_value").alias("reason"),
-        bad_columns(F.col("record_text"), F.col("declared.schema_names"), F.col("declared.schema_types")).alias("bad_columns"),
-        "record_text",
+        "config_id", "file_name", "record_no", width.otherwise("bad_value").alias("reason"), "bad_columns", "record_text"
     )
     _write_once(bad, quarantine_dir)
     return spark.read.schema(bad.schema).parquet(quarantine_dir)

@@ -1,7 +1,7 @@
 """CSV records from stored file bytes, typed by the feed's declared schema.
 
-The parse is written with Spark's built-in expressions, so it runs inside
-generated code on the executors (no per-row Python):
+Files are cut into lines with Spark's built-in expressions; the lines' fields are
+split and typed in Arrow batches (``ledgerlane.sources.cells``):
 
 * bytes decode as UTF-8, invalid bytes becoming U+FFFD; ``.gz`` names are
   decompressed first;
@@ -26,10 +26,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from ledgerlane.functions.compression import maybe_gunzip
 from ledgerlane.functions.names import encoded_stem
+from ledgerlane.sources.cells import line_parser
 
 # The output layout of converted records: the union of the two record
 # layouts the feeds declare; columns a feed's schema lacks stay null.
@@ -178,50 +179,60 @@ def record_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def with_declared(files: DataFrame) -> DataFrame:
+    """``files`` with all that the parse of a line needs of its file, computed once for each file.
+
+    ``declared`` takes the place of schema_names and schema_types; fileName is the
+    URI-encoded stem of file_name.
+    """
+    schema = F.to_json(F.struct("schema_names", "schema_types"))
+    return files.withColumns({"declared": schema, "fileName": encoded_stem(F.col("file_name"))}).drop("schema_names", "schema_types")
+
+
 def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -> DataFrame:
     """Typed records of CSV files, with malformed-row diagnostics.
 
     ``files`` needs content, file_name, schema_names and schema_types.
     Output: the kept columns, record_no, the ``output_schema`` columns
     (fileName is the URI-encoded stem of file_name; columns the file's schema
-    lacks are null), plus ``n_fields``, ``n_schema`` and ``bad_value`` for the
+    lacks are null), plus ``n_fields``, ``n_schema``, ``bad_columns`` (the schema's columns
+    whose field is not empty and fails its type) and ``bad_value`` for the
     malformed-row judgement.
     """
-    return parse_lines(record_lines(files), output_schema)
+    return parse_lines(record_lines(with_declared(files)), output_schema)
 
 
 def parse_lines(lines: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -> DataFrame:
     """``parse_records`` from ``line``, one row for each record, instead of the files' bytes."""
-    keep = [c for c in lines.columns if c not in ("line", "schema_names", "schema_types")]
-    names, types = F.col("schema_names"), F.col("schema_types")
-    staged = lines.select(*keep, "schema_names", "schema_types", split_fields(F.col("line")).alias("_f"))
-    fields = F.col("_f")
-
+    if "declared" not in lines.columns:
+        lines = with_declared(lines)
+    kept = [c for c in lines.columns if c not in ("line", "declared")]
     columns = [f for f in output_schema.fields if f.name != "fileName"]
-    cells = []
-    for name in [f.name for f in columns]:
-        pos = F.array_position(names, F.lit(name)).cast("int")
-        cells.append(F.when(pos > 0, F.nullif(F.try_element_at(fields, pos), F.lit(""))).alias(f"_r_{name}"))
-        cells.append(apart(pos, lambda at: F.when(at > 0, F.try_element_at(types, at))).alias(f"_t_{name}"))
-    # Fields beyond the schema have no type, and columns beyond the record no field: neither is a bad value.
-    wrong = F.zip_with(fields, types, lambda f, t: F.coalesce((t != "String") & (f != "") & ~value_ok(f, t), F.lit(False)))
-    bound = staged.select(
-        *keep, *cells, F.size(fields).alias("n_fields"), F.size(names).alias("n_schema"), F.exists(wrong, lambda w: w).alias("bad_value")
-    )
-
-    def typed(column: StructField) -> Column:
-        field, type_name, output_type = F.col(f"_r_{column.name}"), F.col(f"_t_{column.name}"), column.dataType.simpleString()
-        own = next((n for n, kind in _OWN_TYPES.items() if kind == column.dataType), "String")
-        other = apart(F.struct(field.alias("field"), type_name.alias("type")), lambda c: typed_value(c["field"], c["type"], output_type))
-        return F.when(type_name == own, typed_value(field, F.lit(own), output_type)).when(type_name.isNotNull(), other)
-
-    return bound.select(
-        *keep,
-        *[typed(f).alias(f.name) for f in columns],
-        encoded_stem(F.col("file_name")).alias("fileName"),
+    own = {f.name: next((n for n, kind in _OWN_TYPES.items() if kind == f.dataType), None) for f in columns}
+    texts = ArrayType(StringType())
+    schema = StructType([
+        *(lines.schema[c] for c in kept),
+        *(StructField(f.name, f.dataType if own[f.name] else StringType()) for f in columns),
+        StructField("n_fields", IntegerType()), StructField("n_schema", IntegerType()),
+        *(StructField(c, texts) for c in ("bad_columns", "other_fields", "other_types")),
+    ])
+    cells = lines.mapInArrow(line_parser(kept, list(own.items())), schema)
+
+    def typed(i: int, column: StructField) -> Column:
+        # A field whose declared type is not that of the column is converted here.
+        field = F.struct(F.get("other_fields", F.lit(i)).alias("field"), F.get("other_types", F.lit(i)).alias("type"))
+        other = apart(field, lambda c: typed_value(c["field"], c["type"], column.dataType.simpleString()))
+        same = F.col(column.name) if own[column.name] else F.lit(None).cast(column.dataType)
+        return F.when(F.col("other_types").isNull(), same).otherwise(F.coalesce(same, other))
+
+    return cells.select(
+        *[c for c in kept if c != "fileName"],
+        *[typed(i, f).alias(f.name) for i, f in enumerate(columns)],
+        "fileName",
         "n_fields",
         "n_schema",
-        "bad_value",
+        "bad_columns",
+        (F.size("bad_columns") > 0).alias("bad_value"),
     )
 
 

@@ -135,3 +135,21 @@ def test_declared_types_other_than_those_of_the_output(spark):
     )
     row = parse_lines(df).first()
     assert [row[c] for c in ("_c0", "carat", "depth", "cut", "certified", "lab", "bad_value")] == [7, "1.5", 8.0, "true", True, None, False]
+
+
+def test_one_batch_of_lines_takes_several_schemas(spark):
+    # All lines are made up for the test.
+    lines = [
+        ("a.csv", 'x,"1,5",+7', ["cut", "carat", "_c0"], ["String", "String", "Integer"]),
+        ("a.csv", "x,2,3000000000", ["cut", "carat", "_c0"], ["String", "String", "Integer"]),
+        ("b.csv", "1e2,.5,TRUE,more", ["carat", "depth", "certified"], ["Double", "Double", "Boolean"]),
+        ("b.csv", "-,nan,yes", ["carat", "depth", "certified"], ["Double", "Double", "Boolean"]),
+    ]
+    rows = parse_lines(spark.createDataFrame(lines, "file_name string, line string, schema_names array<string>, schema_types array<string>").coalesce(1))
+    got = {(r["fileName"], r["_c0"], r["cut"], r["carat"], r["depth"], r["certified"], r["n_fields"], tuple(r["bad_columns"])) for r in rows.collect()}
+    assert got == {
+        ("a", 7, "x", "1,5", None, None, 3, ()),
+        ("a", None, "x", "2", None, None, 3, ("_c0",)),
+        ("b", None, None, "100.0", 0.5, True, 4, ()),
+        ("b", None, None, None, None, None, 3, ("carat", "depth", "certified")),
+    }
