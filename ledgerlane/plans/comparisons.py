@@ -24,7 +24,7 @@ from ledgerlane.sources.tables import Tables
 
 def duplicate_records_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, pairs of landing files sharing records, with the size of their overlap."""
-    return shared_records(parsed_landing_records(spark, data_dir))
+    return shared_records(parsed_landing_records(spark, data_dir, "content_key"))
 
 
 def record_diff_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlane.functions.names import is_hidden_name
 from ledgerlane.sources.landing import content_bytes, drops_with_feed, top_level_file_drops
 from ledgerlane.sources.records import (
+    OUTPUT_SCHEMA,
     RECORD_COLUMNS,
     apart,
     decoded_text,
@@ -52,9 +54,10 @@ def parseable_landing_files(t: Tables) -> DataFrame:
     return files.join(feed_schemas(t), "config_id")
 
 
-def parsed_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every parseable landing file, with malformed-row diagnostics."""
-    return parse_records(parseable_landing_files(Tables(spark, data_dir)))
+def parsed_landing_records(spark: SparkSession, data_dir: str, *extra: str, columns: StructType = OUTPUT_SCHEMA) -> DataFrame:
+    """Every record of every parseable landing file, with malformed-row diagnostics and its file's ``extra`` columns."""
+    files = parseable_landing_files(Tables(spark, data_dir))
+    return parse_records(files.select("config_id", "drop_id", "file_name", "content", "schema_names", "schema_types", *extra), columns)
 
 
 def load_records_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def load_records_dropmalformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: records kept permissively and records a malformed-row drop removes, by cause."""
-    r = parsed_landing_records(spark, data_dir)
+    r = parsed_landing_records(spark, data_dir, columns=StructType([]))
     short = F.col("n_fields") < F.col("n_schema")
     long = F.col("n_fields") > F.col("n_schema")
     bad = (F.col("n_fields") == F.col("n_schema")) & F.col("bad_value")
@@ -115,7 +118,7 @@ def failfast_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: would a fail-fast read of all its columns succeed, and where it first fails."""
     t = Tables(spark, data_dir)
     files = parseable_landing_files(t).select("drop_id")
-    r = parse_records(parseable_landing_files(t))
+    r = parsed_landing_records(spark, data_dir, columns=StructType([]))
     first_bad = (
         r.where(is_malformed(r))
         .groupBy("drop_id")
