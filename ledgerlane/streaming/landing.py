@@ -119,15 +119,19 @@ class LandingStreamIngest:
             known = self._known(spark, batch_id)
             ledger = known.where("Cheksum is not null").select("config_id", "Cheksum")
             destination = known.where("rel_path is not null").select("config_id", "rel_path")
+            places = [c for c in ("source_path", "target_path", "modified") if c in batch.columns]
             files = batch.select("drop_id", "run_id", "config_id", "file_name", "checksum", "size")
-            if batch.groupBy("config_id").agg(F.countDistinct("run_id").alias("n")).where("n > 1").isEmpty():
+            if batch.groupBy("config_id").agg(F.min("run_id").alias("a"), F.max("run_id").alias("b")).where("a < b").isEmpty():
                 # at most one run of each feed: every file is judged against the same snapshot
-                judged = classify(files, ledger, destination)
+                judged = classify(batch.select(*files.columns, *places), ledger, destination)
             else:
                 judged = first_judgments(files, batch_run_order(batch), ledger, destination)
-            extra = [c for c in ("content", "source_path", "target_path", "modified") if c in batch.columns]
+                judged = judged.join(batch.select("drop_id", *places), "drop_id")
+            extra = [c for c in ("content", *places) if c in batch.columns]
+            if "content" in extra:
+                judged = judged.join(batch.select("drop_id", "content"), "drop_id")
             accepted = F.col("outcome") == ACCEPTED
-            rows = judged.join(batch.select("drop_id", *extra), "drop_id").select(
+            rows = judged.select(
                 "drop_id", "run_id", "config_id",
                 F.col("file_name").alias("File"), F.col("checksum").alias("Cheksum"), "outcome",
                 state_text(F.col("outcome")).alias("State"), message_text(F.col("outcome")).alias("Message"),
