@@ -1,8 +1,9 @@
 """Typed cells of record lines, many lines at a time.
 
-Spark hands the lines over in Arrow batches.  Fields are split and typed column
-by column, so the cost of a record hardly depends on how many columns its schema has.
-The rules are those of ``ledgerlane.sources.records``.
+Spark hands files or lines over in Arrow batches.  The texts of files are cut into lines here, a few
+megabytes at a time, so what a file's records have in common is sent once and not with every
+line.  Fields are split and typed column by column, so the cost of a record hardly depends on how
+many columns its schema has.  The rules are those of ``ledgerlane.sources.records``.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from collections.abc import Callable
 def line_parser(kept: list[str], columns: list[tuple[str, str | None]]) -> Callable:
     """A function for ``mapInArrow`` that adds the cells of ``columns`` to the ``kept`` columns of each line.
 
-    Its input also has ``line`` and ``declared``, the JSON text of the record's
-    ``schema_names`` and ``schema_types``.  ``columns`` are names, each with the declared
+    Its input also has ``declared``, the JSON text of the record's ``schema_names`` and
+    ``schema_types``, and either ``line`` or ``text``, a whole file, whose records are numbered in
+    ``record_no``, the last of the ``kept`` columns.  ``columns`` are names, each with the declared
     type whose values it holds as they are; fields of another declared type are left as text
     in ``other_fields``, with their types in ``other_types``.
     """
@@ -46,6 +48,58 @@ def line_parser(kept: list[str], columns: list[tuple[str, str | None]]) -> Calla
             return float(text) if re.fullmatch(number, text) else None
 
         rules = {"Integer": integer, "Double": double}
+        piece_bytes = 4 << 20
+
+        def line_end(text, begin):
+            """Where a piece of ``text`` from ``begin`` ends: after the last line break within reach."""
+            end = begin + piece_bytes
+            while end < len(text):
+                part = bytes(text[begin:end])
+                found = max(part.rfind(b"\n"), part.rfind(b"\r"))
+                if found >= 0:
+                    return begin + found + 1
+                end += len(part)
+            return len(text)
+
+        def file_lines(files):
+            """The record lines of ``files``, numbered for each file, in batches of a few megabytes."""
+            pieces, size, last, seen = [], 0, None, 0
+
+            def numbered():
+                """Lines of ``pieces``, without each file's first one and blank ones; the last file may go on in the next batch."""
+                nonlocal last, seen
+                owners, begins, texts = zip(*pieces)
+                text = pa.array([bytes(t) for t in texts], pa.binary()).cast(pa.string())
+                text = pc.replace_substring(pc.replace_substring(text, "\r\n", "\n"), "\r", "\n")
+                cut = pc.split_pattern(text, "\n")
+                starts, lines = cut.offsets.to_numpy(), cut.values
+                counts = pc.not_equal(pc.ascii_trim(lines, characters=" \t\f\v"), "").to_numpy(zero_copy_only=False)
+                counts[starts[:-1][np.array(begins) == 0]] = False
+                place = np.flatnonzero(counts)
+                owner = np.repeat(np.array(owners), np.diff(starts))[place]
+                number = np.arange(1, len(owner) + 1) - np.searchsorted(owner, owner)
+                number[owner == last] += seen
+                seen = int((owner == owners[-1]).sum()) + (seen if owners[-1] == last else 0)
+                last = owners[-1]
+                common = files.take(pa.array(owner))
+                return pa.RecordBatch.from_arrays(
+                    [*common.columns, pa.array(number, pa.int32()), lines.take(pa.array(place))], names=[*files.schema.names, "record_no", "line"]
+                )
+
+            texts = files.column("text")
+            files = files.select([c for c in files.schema.names if c != "text"])
+            files = files.set_column(files.schema.get_field_index("declared"), "declared", files.column("declared").dictionary_encode())
+            for row, text in enumerate(texts):
+                text, begin = memoryview(text.as_buffer() if text.is_valid else b""), 0
+                while begin < len(text):
+                    end = line_end(text, begin)
+                    pieces.append((row, begin, text[begin:end]))
+                    size, begin = size + end - begin, end
+                    if size >= piece_bytes:
+                        yield numbered()
+                        pieces, size = [], 0
+            if pieces:
+                yield numbered()
 
         def typed(fields, kind):
             """The values of ``fields``, null where one is missing or fails its type."""
@@ -107,11 +161,11 @@ def line_parser(kept: list[str], columns: list[tuple[str, str | None]]) -> Calla
             return [*out, pa.ListArray.from_arrays(steps, by_row), pa.ListArray.from_arrays(steps, kinds.take(pa.array(np.tile(np.arange(len(kinds)), n))))]
 
         added = [*(name for name, _ in columns), "n_fields", "n_schema", "bad_columns", "other_fields", "other_types"]
-        for batch in batches:
+        for batch in (part for b in batches for part in (file_lines(b) if "text" in b.schema.names else [b])):
             schemas = batch.column("declared").dictionary_encode()
             codes = schemas.indices.to_numpy()
-            for code, text in enumerate(schemas.dictionary.to_pylist()):
-                declared = json.loads(text)
+            for code in np.unique(codes):
+                declared = json.loads(schemas.dictionary[int(code)].as_py())
                 rows = batch if len(schemas.dictionary) == 1 else batch.take(pa.array(np.flatnonzero(codes == code)))
                 cells = cells_of(rows.column("line").cast(pa.string()), declared["schema_names"], declared["schema_types"])
                 yield pa.RecordBatch.from_arrays([*(rows.column(k) for k in kept), *cells], names=[*kept, *added])

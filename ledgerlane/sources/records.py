@@ -1,7 +1,7 @@
 """CSV records from stored file bytes, typed by the feed's declared schema.
 
-Files are cut into lines with Spark's built-in expressions; the lines' fields are
-split and typed in Arrow batches (``ledgerlane.sources.cells``):
+Spark decodes the files; their lines are cut, split into fields and typed in Arrow
+batches (``ledgerlane.sources.cells``):
 
 * bytes decode as UTF-8, invalid bytes becoming U+FFFD; ``.gz`` names are
   decompressed first;
@@ -100,18 +100,18 @@ def split_fields(line: Column) -> Column:
 
 
 def spread_files(files: DataFrame, key: str = "drop_id") -> DataFrame:
-    """Spread files over at least the cluster's parallelism before per-file work.
+    """Spread files evenly over the cluster's cores before per-file work.
 
     Call it on a plain scan (filters and projections, no exchange): its
-    partition count is then known from planning alone.  A scan of a few large
-    row groups yields fewer tasks than cores; large inputs already arrive in
-    many partitions and are left as they are.
+    partition count is then known from planning alone.  A row group is read by one task
+    however many partitions it spans, so a scan of few partitions leaves cores idle; large inputs
+    arrive in many partitions and are left as they are.
     """
     if files.isStreaming:
         return files
-    target = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < target:
-        return files.repartition(target, key)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < 2 * cores:
+        return files.repartition(3 * cores, key)
     return files
 
 
@@ -199,24 +199,30 @@ def parse_records(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -
     whose field is not empty and fails its type) and ``bad_value`` for the
     malformed-row judgement.
     """
-    return parse_lines(record_lines(with_declared(files)), output_schema)
+    text = decoded_text(F.col("content"), F.col("file_name"))
+    return _parse(with_declared(files.withColumn("text", text).drop("content")), output_schema)
 
 
 def parse_lines(lines: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -> DataFrame:
     """``parse_records`` from ``line``, one row for each record, instead of the files' bytes."""
-    if "declared" not in lines.columns:
-        lines = with_declared(lines)
-    kept = [c for c in lines.columns if c not in ("line", "declared")]
+    return _parse(lines if "declared" in lines.columns else with_declared(lines), output_schema)
+
+
+def _parse(source: DataFrame, output_schema: StructType) -> DataFrame:
+    """Typed records of ``source``, which has either the ``text`` of files or the ``line`` of each record."""
+    common = [c for c in source.columns if c not in ("text", "line", "declared")]
+    numbered = [StructField("record_no", IntegerType())] if "text" in source.columns else []
+    kept = [*common, *(f.name for f in numbered)]
     columns = [f for f in output_schema.fields if f.name != "fileName"]
     own = {f.name: next((n for n, kind in _OWN_TYPES.items() if kind == f.dataType), None) for f in columns}
     texts = ArrayType(StringType())
     schema = StructType([
-        *(lines.schema[c] for c in kept),
+        *(source.schema[c] for c in common), *numbered,
         *(StructField(f.name, f.dataType if own[f.name] else StringType()) for f in columns),
         StructField("n_fields", IntegerType()), StructField("n_schema", IntegerType()),
         *(StructField(c, texts) for c in ("bad_columns", "other_fields", "other_types")),
     ])
-    cells = lines.mapInArrow(line_parser(kept, list(own.items())), schema)
+    cells = source.mapInArrow(line_parser(kept, list(own.items())), schema)
 
     def typed(i: int, column: StructField) -> Column:
         # A field whose declared type is not that of the column is converted here.

@@ -153,3 +153,21 @@ def test_one_batch_of_lines_takes_several_schemas(spark):
         ("b", None, None, "100.0", 0.5, True, 4, ()),
         ("b", None, None, None, None, None, 3, ("carat", "depth", "certified")),
     }
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_files_reach_the_parser_whole_and_long_ones_are_cut_there(spark):
+    # Made up: one file longer than a piece of text, between two short ones with other line breaks.
+    long = b"h\n" + b"".join(b"%d,%s\n" % (i, b"x" * 90) for i in range(60_000))
+    files = spark.createDataFrame(
+        [("a.csv", b"h\r\n1,a\r\n \r\n2,b"), ("long.csv", long), ("z.csv", b"h\r7,y\r\r8,z\r")], "file_name string, content binary"
+    ).selectExpr("*", "array('_c0', 'carat') schema_names", "array('Integer', 'String') schema_types").coalesce(1)
+    records = parse_records(files)
+    assert "Generate" not in plan_of(records)
+    rows = [(r["file_name"], r["record_no"], r["_c0"]) for r in records.select("file_name", "record_no", "_c0").collect()]
+    assert rows[:2] == [("a.csv", 1, 1), ("a.csv", 2, 2)]
+    assert rows[2:-2] == [("long.csv", i + 1, i) for i in range(60_000)]
+    assert rows[-2:] == [("z.csv", 1, 7), ("z.csv", 2, 8)]
