@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlane.functions.compression import maybe_gunzip
 from ledgerlane.functions.names import is_hidden_name
 from ledgerlane.sources.landing import content_bytes, drops_with_feed, top_level_file_drops
 from ledgerlane.sources.records import (
     OUTPUT_SCHEMA,
     RECORD_COLUMNS,
     apart,
-    decoded_text,
     is_malformed,
     parse_records,
     split_fields,
@@ -131,9 +131,16 @@ def failfast_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+HEAD_BYTES = 4096
+
+
 def first_line(content: Column, name: Column) -> Column:
-    """A file's first line, without a byte-order mark."""
-    return F.regexp_replace(F.element_at(split_lines(decoded_text(content, name), 2), 1), "^\ufeff", "")
+    """A file's first line, without a byte-order mark; the rest of the file is decoded only when the line is very long."""
+    raw = maybe_gunzip(content, name.endswith(".gz"))
+    head = F.substring(raw, 1, HEAD_BYTES)
+    ends = F.contains(head, F.lit(b"\n")) | F.contains(head, F.lit(b"\r"))
+    text = F.make_valid_utf8(F.when(ends, head).otherwise(raw).cast("string"))
+    return F.regexp_replace(F.element_at(split_lines(text, 2), 1), "^\ufeff", "")
 
 
 def header_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:

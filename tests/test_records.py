@@ -171,3 +171,12 @@ def test_files_reach_the_parser_whole_and_long_ones_are_cut_there(spark):
     assert rows[:2] == [("a.csv", 1, 1), ("a.csv", 2, 2)]
     assert rows[2:-2] == [("long.csv", i + 1, i) for i in range(60_000)]
     assert rows[-2:] == [("z.csv", 1, 7), ("z.csv", 2, 8)]
+
+
+def test_first_lines_longer_than_the_head_stay_whole(spark):
+    from ledgerlane.plans.records import HEAD_BYTES, first_line
+
+    lines = ["﻿a,b", "é" * HEAD_BYTES, "x" * (HEAD_BYTES - 1)]
+    df = spark.createDataFrame([(i, "f.csv", f"{line}\r\nrest".encode()) for i, line in enumerate(lines)], "i int, name string, content binary")
+    got = [r[0] for r in df.orderBy("i").select(first_line(df.content, df.name)).collect()]
+    assert got == ["a,b", *lines[1:]]
