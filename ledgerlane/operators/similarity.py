@@ -85,27 +85,14 @@ def version_diff(counts: DataFrame, versions: DataFrame) -> DataFrame:
     ``versions``: drop_id, prev_drop_id (only pairs to compare).  ``counts``:
     ``record_value_counts(records, ["drop_id"])``.
     """
-    new = counts.join(versions.select("drop_id", "prev_drop_id"), "drop_id")
-    old = counts.withColumnRenamed("drop_id", "prev_drop_id").withColumnRenamed("n", "n_old")
-    old = old.join(versions.select("drop_id", "prev_drop_id"), "prev_drop_id")
     keys = ["drop_id", "prev_drop_id"]
-    joined = new.alias("d").join(
-        old.alias("p"),
-        (F.col("d.drop_id") == F.col("p.drop_id"))
-        & (F.col("d.prev_drop_id") == F.col("p.prev_drop_id"))
-        & _same_value(new.alias("d"), old.alias("p")),
-        "full_outer",
-    )
-    n_new = F.coalesce(F.col("d.n"), F.lit(0))
-    n_old = F.coalesce(F.col("p.n_old"), F.lit(0))
-    out = joined.select(
-        F.coalesce(F.col("d.drop_id"), F.col("p.drop_id")).alias("drop_id"),
-        F.coalesce(F.col("d.prev_drop_id"), F.col("p.prev_drop_id")).alias("prev_drop_id"),
-        F.greatest(n_new - n_old, F.lit(0)).alias("_add"),
-        F.greatest(n_old - n_new, F.lit(0)).alias("_rem"),
-    )
-    sums = out.groupBy(*keys).agg(
-        F.sum("_add").cast("bigint").alias("n_added"), F.sum("_rem").cast("bigint").alias("n_removed")
+    pairs = versions.select(*keys)
+    new = counts.join(pairs, "drop_id").select(*keys, *VALUE_COLUMNS, F.col("n").alias("change"))
+    old = counts.withColumnRenamed("drop_id", "prev_drop_id").join(pairs, "prev_drop_id").select(*keys, *VALUE_COLUMNS, (-F.col("n")).alias("change"))
+    changes = new.unionByName(old).groupBy(*keys, *VALUE_COLUMNS).agg(F.sum("change").alias("change"))
+    sums = changes.groupBy(*keys).agg(
+        F.sum(F.greatest("change", F.lit(0))).cast("bigint").alias("n_added"),
+        F.sum(F.greatest(-F.col("change"), F.lit(0))).cast("bigint").alias("n_removed"),
     )
     return versions.select(*keys).join(sums, keys, "left").select(
         *keys,

@@ -152,3 +152,17 @@ def test_record_diff_between_versions(spark, data_dir):
     got = {r["drop_id"]: (r["prev_drop_id"], r["rel_path"], r["n_added"], r["n_removed"])
            for r in comparisons.record_diff_between_versions(spark, data_dir).collect()}
     assert got == want
+
+
+def test_versions_are_compared_without_a_join_on_their_records(spark):
+    from ledgerlane.operators.similarity import VALUE_COLUMNS, version_diff
+
+    # Made up: nulls equal nulls and NaN equals NaN; 'b' occurs twice less, 'c' is new.
+    rows = [(1, "a", float("nan"), 2), (1, "b", None, 3), (2, "a", float("nan"), 2), (2, "b", None, 1), (2, "c", None, 1)]
+    kinds = {"carat": "carat", "x": "x"}
+    counts = spark.createDataFrame(rows, "drop_id long, carat string, x double, n long").selectExpr(
+        "drop_id", "n", *[kinds.get(c, f"cast(null as string) `{c}`") for c in VALUE_COLUMNS]
+    )
+    diff = version_diff(counts, spark.createDataFrame([(2, 1)], "drop_id long, prev_drop_id long"))
+    assert "FullOuter" not in diff._jdf.queryExecution().toString()
+    assert [tuple(r) for r in diff.collect()] == [(2, 1, 1, 2)]
