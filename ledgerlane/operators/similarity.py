@@ -2,8 +2,8 @@
 
 * Record multisets are reduced to (file, record value, count) first, so a
   record repeated inside a file is one row; pairs are then found by joining
-  on the record value (null-safe, NaN equal to NaN as Spark normalises it in
-  join keys), and each pair's overlap is summed.
+  on the record value (null equal to null, NaN to NaN), and each pair's overlap is summed.
+  Two versions of a file are compared by adding up one's counts and taking off the other's.
 * Near-duplicate files are found by MinHash bands within each feed: only sets
   of lines that agree on every min-hash of some band become candidates, and
   their Jaccard similarity is then computed exactly on the hashed lines.
@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +32,6 @@ def record_value_counts(records: DataFrame, key_cols: list[str]) -> DataFrame:
     return records.groupBy(*key_cols, *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _same_value(a: DataFrame, b: DataFrame):
-    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in VALUE_COLUMNS])
-
-
 def shared_records(records: DataFrame) -> DataFrame:
     """Per pair of files of one feed: size of the multiset intersection of their records.
 
@@ -48,25 +42,24 @@ def shared_records(records: DataFrame) -> DataFrame:
     then expanded to the files carrying each content.
     """
     per_file = materialize(record_value_counts(records, ["config_id", "content_key", "drop_id"]))
-    files = per_file.select("config_id", "content_key", "drop_id").distinct()
-    representative = files.groupBy("config_id", "content_key").agg(F.min("drop_id").alias("drop_id"))
-    counts = per_file.join(representative, ["config_id", "content_key", "drop_id"], "left_semi").drop("drop_id")
-    a = counts.alias("a")
-    b = counts.alias("b")
-    cond = (F.col("a.config_id") == F.col("b.config_id")) & (F.col("a.content_key") < F.col("b.content_key"))
-    by_content = a.join(b, cond & _same_value(a, b)).groupBy(
-        F.col("a.config_id").alias("config_id"),
-        F.col("a.content_key").alias("key_a"),
-        F.col("b.content_key").alias("key_b"),
-    ).agg(F.sum(F.least(F.col("a.n"), F.col("b.n"))).cast("bigint").alias("n_shared"))
-    totals = counts.groupBy("config_id", "content_key").agg(F.sum("n").cast("bigint").alias("n_shared"))
-    fa = files.select("config_id", F.col("content_key").alias("key_a"), F.col("drop_id").alias("d1"))
-    fb = files.select("config_id", F.col("content_key").alias("key_b"), F.col("drop_id").alias("d2"))
+    sent = per_file.select("config_id", "content_key", "drop_id").distinct()
+    # A content goes by the first file that carries it: a number is cheaper to count by than its key.
+    first = sent.groupBy("config_id", "content_key").agg(F.min("drop_id").alias("key"))
+    files = materialize(sent.join(first, ["config_id", "content_key"]).select("config_id", "key", "drop_id"))
+    counts = per_file.withColumnRenamed("drop_id", "key").join(files.select("config_id", "key").distinct(), ["config_id", "key"], "left_semi")
+    # Within a struct null equals null and NaN equals NaN.  The hash comes first, so that sorting seldom looks at the values.
+    hashed = counts.select("config_id", F.xxhash64(*VALUE_COLUMNS).alias("hash"), F.struct(*VALUE_COLUMNS).alias("record"), "key", "n")
+    a, b = (hashed.withColumnsRenamed({"key": f"key_{x}", "n": f"n_{x}"}) for x in "ab")
+    by_content = a.join(b, ["config_id", "hash", "record"]).where("key_a < key_b").groupBy("config_id", "key_a", "key_b").agg(
+        F.sum(F.least("n_a", "n_b")).cast("bigint").alias("n_shared")
+    )
+    totals = counts.groupBy("config_id", F.col("key").alias("key_a")).agg(F.sum("n").cast("bigint").alias("n_shared"))
+    fa, fb = (files.select("config_id", F.col("key").alias(f"key_{x}"), F.col("drop_id").alias(d)) for x, d in (("a", "d1"), ("b", "d2")))
     across = by_content.join(fa, ["config_id", "key_a"]).join(fb, ["config_id", "key_b"])
     same = (
         fa.join(fb.withColumnRenamed("key_b", "key_a"), ["config_id", "key_a"])
         .where(F.col("d1") < F.col("d2"))
-        .join(totals.withColumnRenamed("content_key", "key_a"), ["config_id", "key_a"])
+        .join(totals, ["config_id", "key_a"])
     )
     pairs = across.select("config_id", "d1", "d2", "n_shared").unionByName(
         same.select("config_id", "d1", "d2", "n_shared")

@@ -166,3 +166,16 @@ def test_versions_are_compared_without_a_join_on_their_records(spark):
     diff = version_diff(counts, spark.createDataFrame([(2, 1)], "drop_id long, prev_drop_id long"))
     assert "FullOuter" not in diff._jdf.queryExecution().toString()
     assert [tuple(r) for r in diff.collect()] == [(2, 1, 1, 2)]
+
+
+def test_shared_records_are_joined_by_the_whole_record(spark):
+    from ledgerlane.operators.similarity import VALUE_COLUMNS, shared_records
+
+    # Made up: files 1 and 2 are copies, file 3 shares one of their three equal records.
+    rows = [(d, k, float("nan")) for d, k, n in ((1, "k", 3), (2, "k", 3), (3, "j", 1)) for _ in range(n)]
+    records = spark.createDataFrame(rows, "drop_id long, content_key string, x double").selectExpr(
+        "1L config_id", "drop_id", "content_key", *["x" if c == "x" else f"cast(null as string) `{c}`" for c in VALUE_COLUMNS]
+    )
+    pairs = shared_records(records)
+    assert "<=>" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, pairs.collect())) == [(1, 1, 2, 3), (1, 1, 3, 1), (1, 2, 3, 1)]
