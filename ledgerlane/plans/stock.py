@@ -64,7 +64,7 @@ def count_stones(records: DataFrame) -> DataFrame:
     return by_file.groupBy("config_id", *STONE_COLUMNS).agg(
         F.max("n").alias("n_stones"),
         F.count(F.lit(1)).alias("n_files"),
-        F.min(F.struct("run_seq", "run_id"))["run_id"].alias("first_run_id"),
+        F.min_by("run_id", "run_seq").alias("first_run_id"),
     )
 
 

@@ -117,3 +117,12 @@ def test_estimates_of_odd_stones(spark):
     got = stock.estimate_prices(stones).collect()
     assert len(got) == 3 and all(0 < r.estimate < math.inf for r in got)
     assert stock.estimate_prices(stones.limit(0)).count() == 0
+
+
+def test_stones_are_counted_by_hashing_not_by_sorting(spark):
+    columns = ", ".join(f"'v' `{c}`" for c in stock.STONE_COLUMNS)
+    # Made up: the stone was there before the first run, and run 7 accepted it again.
+    seen = "VALUES (1L, 'a', -1L, CAST(NULL AS LONG)), (1L, 'b', 3L, 7L) AS t(config_id, file_name, run_seq, run_id)"
+    stones = stock.count_stones(spark.sql(f"SELECT *, {columns} FROM {seen}"))
+    assert "SortAggregate" not in stones._jdf.queryExecution().executedPlan().toString()
+    assert [(r["n_stones"], r["n_files"], r["first_run_id"]) for r in stones.collect()] == [(1, 2, None)]
