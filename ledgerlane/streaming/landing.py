@@ -35,6 +35,7 @@ from ledgerlane.sources.ledger import CsvLedger, FeedLedgers, TableLedger
 
 AUDIT_COLUMNS = ("drop_id", "run_id", "config_id", "File", "Cheksum", "outcome", "State", "Message", "size")
 
+KNOWN_SCHEMA = "config_id bigint, Cheksum string, rel_path string"
 
 COMPACT_EVERY = 20
 
@@ -69,10 +70,14 @@ class LandingStreamIngest:
         parts = [p for p in map(self._part, range(begin, batch_id)) if fsutil.exists(f"{p}/_SUCCESS")]
         if not parts:
             return None
+        name = F.when(F.col("outcome") == ACCEPTED, F.col("File"))
+        return self._rows(spark, *parts).select("config_id", "Cheksum", name.alias("rel_path"))
+
+    def _rows(self, spark: SparkSession, *parts: str) -> DataFrame:
+        """The audit rows in ``parts``; their schema is looked up once, not for every micro-batch."""
         if self._batch_schema is None:
             self._batch_schema = spark.read.parquet(parts[0]).schema
-        name = F.when(F.col("outcome") == ACCEPTED, F.col("File"))
-        return spark.read.schema(self._batch_schema).parquet(*parts).select("config_id", "Cheksum", name.alias("rel_path"))
+        return spark.read.schema(self._batch_schema).parquet(*parts)
 
     def _known(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """(config_id, Cheksum, rel_path): what is logged and taken before micro-batch ``batch_id``."""
@@ -83,33 +88,46 @@ class LandingStreamIngest:
             known, begin = self.stored_ledger.unionByName(self.stored_destination, allowMissingColumns=True), 0
             compact = True
         else:
-            known = spark.read.parquet(f"{root}/before={begin}")
+            known = spark.read.schema(KNOWN_SCHEMA).parquet(f"{root}/before={begin}")
             compact = batch_id - begin >= self.compact_every
         since = self._since(spark, begin, batch_id)
         if since is not None:
             known = known.unionByName(since)
         if compact:
             known.distinct().write.mode("overwrite").parquet(f"{root}/before={batch_id}")
-            known = spark.read.parquet(f"{root}/before={batch_id}")
+            known = spark.read.schema(KNOWN_SCHEMA).parquet(f"{root}/before={batch_id}")
         return known
 
-    def _log(self, spark: SparkSession, part: str, batch_id: int) -> None:
-        """Append the audit rows of one micro-batch to the ledger, once it is committed."""
-        if self.ledger is None or fsutil.exists(f"{part}/_LOGGED"):
+    def _settle(self, spark: SparkSession, part: str, batch_id: int, moves: bool) -> None:
+        """Move the accepted files of a committed micro-batch and append its audit rows to the ledger.
+
+        One job does both: the rows of accepted files come out of the moves, and the ledger
+        takes a job's rows only when all of it is done.
+        """
+        if fsutil.exists(f"{part}/_LOGGED") or (self.ledger is None and not moves):
             return
-        rows = spark.read.parquet(part)
+        rows = self._rows(spark, part)
         for column in ("source_path", "target_path", "modified"):
             if column not in rows.columns:
                 rows = rows.withColumn(column, F.lit(None).cast("timestamp" if column == "modified" else "string"))
-        rows = rows.select(
-            "config_id", "File", F.col("source_path").alias("Source"), F.col("target_path").alias("Destination"), "State", "Cheksum",
-            "Message", F.col("size").cast("string").alias("Size"), format_ledger_time(F.col("modified")).alias("LastModifiedDate"),
+        logged = rows.select(
+            "config_id", "File", "source_path", "target_path", "State", "Cheksum",
+            "Message", F.col("size").cast("string").alias("Size"), format_ledger_time(F.col("modified")).alias("LastModifiedDate"), "outcome",
         )
+        if moves:
+            accepted = F.col("outcome") == ACCEPTED
+            others = [c for c in logged.columns if c not in ("source_path", "target_path")]
+            moved = move_files(logged.where(accepted), keep=others)
+            if self.ledger is None:
+                moved.count()
+                return
+            logged = logged.where(~accepted).unionByName(moved.drop("move_result"))
+        logged = logged.withColumnsRenamed({"source_path": "Source", "target_path": "Destination"}).drop("outcome")
         if isinstance(self.ledger, FeedLedgers):
-            self.ledger.append(rows, f"batch {batch_id} of {self.state_dir}")
+            self.ledger.append(logged, f"batch {batch_id} of {self.state_dir}")
         else:
             self.ledger.init(spark)
-            self.ledger.append(rows.drop("config_id"))
+            self.ledger.append(logged.drop("config_id"))
         fsutil.touch(f"{part}/_LOGGED")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -140,10 +158,7 @@ class LandingStreamIngest:
                 *[F.when(accepted, F.col(c)).alias(c) if c == "content" else F.col(c) for c in extra],
             )
             rows.write.mode("overwrite").parquet(part)
-        if "source_path" in batch.columns:
-            done = spark.read.parquet(part).where(F.col("outcome") == ACCEPTED)
-            move_files(done.select("source_path", "target_path")).count()
-        self._log(spark, part, batch_id)
+        self._settle(spark, part, batch_id, moves="source_path" in batch.columns)
 
 
 def batch_run_order(batch: DataFrame) -> DataFrame:
@@ -180,7 +195,8 @@ def start_outcome_counts(spark: SparkSession, handler: LandingStreamIngest, coun
 
     The aggregation state lives in the query's checkpoint, so a restart
     neither loses nor double counts a row; each trigger replaces the
-    snapshot table in ``counts_dir``.
+    snapshot table in ``counts_dir``.  Each partition of the state is read and written by every
+    trigger, and the counts are few, so a new checkpoint gets no more partitions than there are cores.
     """
     schema = spark.read.parquet(handler.batches_dir).schema
     rows = spark.readStream.schema(schema).parquet(handler.batches_dir)
@@ -193,4 +209,9 @@ def start_outcome_counts(spark: SparkSession, handler: LandingStreamIngest, coun
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()  # the query keeps the settings that hold now
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -136,3 +136,21 @@ def test_stream_moves_and_logs_as_the_batch_ingest(spark):
         places.append({n: open(os.path.join(target, n)).read() for n in os.listdir(target)})
     assert ledgers[0] == ledgers[1] and len(ledgers[0]) == 6
     assert places[0] == places[1] == {"a.csv": "1", "b.csv": "2", "d.csv": "4"}
+
+
+def test_counts_keep_no_more_state_than_there_are_cores(spark):
+    area = tempfile.mkdtemp(prefix="ledgerlane-counts-")
+    nothing = spark.createDataFrame([], "config_id long, Cheksum string, rel_path string")
+    handler = LandingStreamIngest(os.path.join(area, "state"), nothing, nothing)
+    rows = spark.createDataFrame([(1, "ACCEPTED"), (1, "ACCEPTED"), (2, "NAME_EXISTS")], "config_id long, outcome string")
+    rows.write.parquet(f"{handler.batches_dir}/batch_id=0")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    try:
+        start_outcome_counts(spark, handler, os.path.join(area, "counts"), os.path.join(area, "checkpoint")).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, spark.read.parquet(os.path.join(area, "counts")).collect())) == [(1, "ACCEPTED", 2), (2, "NAME_EXISTS", 1)]
+    partitions = [d for d in os.listdir(os.path.join(area, "checkpoint", "state", "0")) if d.isdigit()]
+    assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
