@@ -19,6 +19,7 @@ from ledgerlane.sources.records import (
     RECORD_COLUMNS,
     apart,
     is_malformed,
+    null_counts,
     parse_records,
     split_fields,
     spread_files,
@@ -89,27 +90,22 @@ def malformed_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file and schema column: records and null values after permissive reading.
 
-    Null counts are aggregated per file first (one pass, map-side combined),
-    then unpivoted and restricted to the columns of the file's own schema.
+    Null counts are added up per file where it is parsed, then unpivoted and
+    restricted to the columns of the file's own schema.
     """
-    r = parsed_landing_records(spark, data_dir)
-    per_file = r.groupBy("drop_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null_{c}") for c in RECORD_COLUMNS],
-    )
-    t = Tables(spark, data_dir)
-    names = parseable_landing_files(t).select("drop_id", "schema_names")
+    files = parseable_landing_files(Tables(spark, data_dir))
+    per_file = null_counts(files)
     stacked = per_file.select(
         "drop_id",
         "n_records",
         F.explode(
             F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{c}").alias("n_null"))
+                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_null"))
                 for c in RECORD_COLUMNS
             ])
         ).alias("s"),
     ).select("drop_id", "n_records", "s.column_name", "s.n_null")
-    return stacked.join(names, "drop_id").where(
+    return stacked.join(files.select("drop_id", "schema_names"), "drop_id").where(
         F.array_contains(F.col("schema_names"), F.col("column_name"))
     ).select("drop_id", "column_name", "n_records", "n_null")
 

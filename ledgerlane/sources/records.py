@@ -26,7 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerlane.functions.compression import maybe_gunzip
 from ledgerlane.functions.names import encoded_stem
@@ -208,6 +208,19 @@ def parse_lines(lines: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) ->
     return _parse(lines if "declared" in lines.columns else with_declared(lines), output_schema)
 
 
+def null_counts(files: DataFrame, output_schema: StructType = OUTPUT_SCHEMA) -> DataFrame:
+    """For each ``drop_id`` among CSV ``files``: ``n_records``, and in each output column how many of its values are null.
+
+    The counts are taken where the lines are parsed, so only a few rows of each file leave its task.
+    """
+    text = decoded_text(F.col("content"), F.col("file_name"))
+    names = [f.name for f in output_schema.fields if f.name != "fileName"]
+    source = with_declared(files.select("drop_id", "file_name", "schema_names", "schema_types", text.alias("text"))).select("drop_id", "declared", "text")
+    schema = StructType([source.schema["drop_id"], *(StructField(c, LongType()) for c in ("n_records", *names))])
+    parts = source.mapInArrow(line_parser(["drop_id"], [(c, None) for c in names], count_nulls=True), schema)
+    return parts.groupBy("drop_id").agg(*[F.sum(c).alias(c) for c in ("n_records", *names)])
+
+
 def _parse(source: DataFrame, output_schema: StructType) -> DataFrame:
     """Typed records of ``source``, which has either the ``text`` of files or the ``line`` of each record."""
     common = [c for c in source.columns if c not in ("text", "line", "declared")]

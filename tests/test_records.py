@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlane.plans import records
-from ledgerlane.sources.records import RECORD_COLUMNS, is_malformed, parse_lines, parse_records
+from ledgerlane.sources.records import RECORD_COLUMNS, is_malformed, null_counts, parse_lines, parse_records
 from tests.brute import parseable_files, records_of
 from tests.conftest import data_root
 
@@ -180,3 +180,18 @@ def test_first_lines_longer_than_the_head_stay_whole(spark):
     df = spark.createDataFrame([(i, "f.csv", f"{line}\r\nrest".encode()) for i, line in enumerate(lines)], "i int, name string, content binary")
     got = [r[0] for r in df.orderBy("i").select(first_line(df.content, df.name)).collect()]
     assert got == ["a,b", *lines[1:]]
+
+
+def test_nulls_are_counted_where_lines_are_parsed(spark):
+    # made-up records: quotes around a comma, an open quote, missing, empty, extra and mistyped fields
+    text = 'n,name,x\n1,"a,b",2.5\nx,,\n"2",c"d,3\n4\n\n5,e,NaN,9\n'
+    files = spark.createDataFrame(
+        [(1, "a.csv", bytearray(text.encode()), ["_c0", "cut", "x"], ["Integer", "String", "Double"]),
+         (2, "b.csv", bytearray(b"head\n0.5,a\n"), ["_c0", "cut"], ["Double", "String"]),
+         (3, "c.csv", bytearray(b"head\n"), ["_c0"], ["Integer"])],
+        "drop_id long, file_name string, content binary, schema_names array<string>, schema_types array<string>",
+    )
+    got = {r["drop_id"]: (r["n_records"], r["_c0"], r["cut"], r["x"], r["lab"]) for r in null_counts(files).collect()}
+    assert got == {1: (5, 1, 2, 3, 5), 2: (1, 0, 0, 1, 1)}
+    cells = parse_records(files.where("drop_id = 1")).orderBy("record_no").select("_c0", "cut", "n_fields").collect()
+    assert [tuple(r) for r in cells] == [(1, "a,b", 3), (None, None, 3), (2, "cd,3", 2), (4, None, 1), (5, "e", 4)]
